@@ -76,3 +76,107 @@ def new_loan_migration(spark: SparkSession, data_dir: str, steps: int = 12) -> D
     events = inputs.parseable_events(spark, data_dir)
     new = events.agg(F.count_distinct("loan_id").alias("loans"))
     return migration.new_loan_migration(_matrix(spark, data_dir), new, steps)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from loanrisk.plans.inputs import EVENTS_CTES, TRANSITION_CTES  # noqa: E402
+
+
+def _matrix_power_sql(steps: int, matrix: str = "p") -> tuple[str, str]:
+    """CTEs m1..m{steps} (powers of ``matrix``) and a UNION of their entries by step."""
+    ctes = [f"m1 AS (SELECT from_state, to_state, prob FROM {matrix})"]
+    for k in range(2, steps + 1):
+        ctes.append(f"m{k} AS (SELECT a.from_state, b.to_state, SUM(a.prob * b.prob) AS prob "
+                    f"FROM m{k - 1} a JOIN {matrix} b ON a.to_state = b.from_state GROUP BY a.from_state, b.to_state)")
+    union = " UNION ALL ".join(
+        f"SELECT CAST({k} AS INTEGER) AS step, from_state, to_state, prob FROM m{k}" for k in range(1, steps + 1))
+    return ",\n".join(ctes), union
+
+
+def _vector_chain_sql(steps: int) -> tuple[str, str]:
+    """CTEs v1..v{steps} from a start vector ``v0(state, value)`` and a UNION by step."""
+    ctes = [f"v{k} AS (SELECT b.to_state AS state, SUM(a.value * b.prob) AS value "
+            f"FROM v{k - 1} a JOIN p b ON a.state = b.from_state GROUP BY b.to_state)" for k in range(1, steps + 1)]
+    union = " UNION ALL ".join(
+        f"SELECT CAST({k} AS INTEGER) AS step, state AS risk_state, value FROM v{k}" for k in range(0, steps + 1))
+    return ",\n".join(ctes), union
+
+
+LOAN_TRANSITIONS_SQL = f"WITH {TRANSITION_CTES} SELECT loan_id, from_month, to_month, from_state, to_state FROM transitions"
+
+RISK_MIGRATION_REPORT_SQL = f"WITH {TRANSITION_CTES} SELECT * FROM matrix"
+
+TRANSITION_MATRIX_WIDE_SQL = f"""
+WITH {TRANSITION_CTES}
+SELECT from_state,
+  MAX(CASE WHEN to_state = 'Current' THEN transition_probability END) AS "Current",
+  MAX(CASE WHEN to_state = '30 DPD' THEN transition_probability END) AS "30 DPD",
+  MAX(CASE WHEN to_state = '60 DPD' THEN transition_probability END) AS "60 DPD",
+  MAX(CASE WHEN to_state = '90+ DPD' THEN transition_probability END) AS "90+ DPD",
+  MAX(CASE WHEN to_state = 'Missing' THEN transition_probability END) AS "Missing"
+FROM matrix GROUP BY from_state ORDER BY from_state
+"""
+
+MONTHLY_ROLL_RATES_SQL = f"""
+WITH {TRANSITION_CTES}
+SELECT from_month, from_state, to_state, COUNT(*) AS transition_count,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY from_month, from_state) AS transition_probability
+FROM transitions GROUP BY from_month, from_state, to_state
+"""
+
+CURE_RATES_BY_SCORE_BAND_SQL = f"""
+WITH {TRANSITION_CTES}
+SELECT from_state, credit_score_band, COUNT(*) AS delinquent_transitions,
+       COUNT(*) FILTER (WHERE to_state = 'Current') AS cures,
+       COUNT(*) FILTER (WHERE to_state = 'Current') / COUNT(*) AS cure_rate
+FROM transitions WHERE from_state IN ('30 DPD', '60 DPD', '90+ DPD')
+GROUP BY from_state, credit_score_band
+"""
+
+REPORTING_GAPS_SQL = f"""
+WITH {TRANSITION_CTES}
+SELECT loan_id, from_month, to_month, CAST(date_diff('month', from_date, to_date) - 1 AS INTEGER) AS missing_months
+FROM transitions WHERE date_diff('month', from_date, to_date) > 1
+"""
+
+_POW12 = _matrix_power_sql(12)
+MULTI_STEP_MIGRATION_SQL = f"""
+WITH {TRANSITION_CTES},
+{_POW12[0]}
+SELECT step, from_state, to_state, prob AS probability FROM ({_POW12[1]})
+"""
+
+_LIFETIME = _matrix_power_sql(36, matrix="q")
+LIFETIME_DEFAULT_CURVE_SQL = f"""
+WITH {TRANSITION_CTES},
+q AS (
+  SELECT from_state, to_state,
+         CASE WHEN from_state = '90+ DPD' THEN (CASE WHEN to_state = '90+ DPD' THEN 1.0 ELSE 0.0 END) ELSE prob END
+           ::DOUBLE AS prob
+  FROM p
+),
+{_LIFETIME[0]}
+SELECT from_state AS start_state, step AS months, prob AS cumulative_default_probability
+FROM ({_LIFETIME[1]}) WHERE to_state = '90+ DPD' AND from_state <> '90+ DPD'
+"""
+
+_FORECAST = _vector_chain_sql(12)
+STATE_DISTRIBUTION_FORECAST_SQL = f"""
+WITH {TRANSITION_CTES},
+latest AS (SELECT risk_state, COUNT(*) AS n FROM panel
+           WHERE reporting_month = (SELECT MAX(reporting_month) FROM panel) GROUP BY risk_state),
+v0 AS (SELECT s.state, COALESCE(l.n, 0) / (SELECT SUM(n) FROM latest) AS value
+       FROM states s LEFT JOIN latest l ON l.risk_state = s.state),
+{_FORECAST[0]}
+SELECT step, risk_state, value AS share FROM ({_FORECAST[1]})
+"""
+
+NEW_LOAN_MIGRATION_SQL = f"""
+WITH {TRANSITION_CTES}, {EVENTS_CTES},
+v0 AS (SELECT s.state, CASE WHEN s.state = 'Current'
+              THEN (SELECT COUNT(DISTINCT loan_id) FROM events WHERE ok) ELSE 0 END::DOUBLE AS value
+       FROM states s),
+{_FORECAST[0]}
+SELECT step, risk_state, value AS expected_loans FROM ({_FORECAST[1]})
+"""

@@ -221,3 +221,38 @@ def scenario_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return rescore_under_scenarios(fitted, book, shocks)
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from loanrisk.plans.inputs import BASE_CTES  # noqa: E402
+
+_NORMALISED = ",\n".join(
+    f"CASE WHEN {c} IN ('NA', 'N/A', 'Unknown', '') THEN 'Missing' ELSE {c} END AS {c}" for c in CATEGORICAL_FEATURES)
+
+NORMALIZED_CATEGORIES_SQL = f"""WITH {BASE_CTES}
+SELECT loan_id, monthly_reporting_period, reporting_month, is_seriously_delinquent,
+{_NORMALISED}
+FROM base WHERE is_seriously_delinquent IS NOT NULL"""
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {BASE_CTES}
+SELECT is_seriously_delinquent, COUNT(*) AS count FROM base WHERE is_seriously_delinquent IS NOT NULL
+GROUP BY 1 ORDER BY 1"""
+
+_STACKED = " UNION ALL ".join(f"SELECT '{c}' AS feature, {c} AS value FROM normalised" for c in CATEGORICAL_FEATURES)
+
+CATEGORY_INDEX_SQL = f"""WITH {BASE_CTES},
+normalised AS ({NORMALIZED_CATEGORIES_SQL.split('WITH ', 1)[1].split(BASE_CTES, 1)[1]}),
+counts AS (SELECT feature, value, COUNT(*) AS frequency FROM ({_STACKED}) WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT feature, value, frequency,
+       CAST(ROW_NUMBER() OVER (PARTITION BY feature ORDER BY frequency DESC, value) - 1 AS INTEGER) AS index
+FROM counts"""
+
+_MEANS = " UNION ALL ".join(
+    (f"SELECT '{c}' AS feature, CAST(trunc(AVG({c})) AS DOUBLE) AS fill_value FROM base" if c in
+     ["original_loan_term", "loan_age", "remaining_months_to_maturity", "number_of_borrowers", "borrower_credit_score"]
+     else f"SELECT '{c}' AS feature, AVG({c}) FILTER (WHERE NOT isnan({c})) AS fill_value FROM base")
+    for c in NUMERIC_FEATURES)
+
+NUMERIC_IMPUTATION_SQL = f"""WITH {BASE_CTES}
+{_MEANS}"""

@@ -83,3 +83,72 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_loans_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.approx_distinct_loans_by_month(inputs.loan_panel(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from loanrisk.plans.inputs import BASE_CTES  # noqa: E402
+
+DELINQUENCY_COUNTS_SQL = f"""WITH {BASE_CTES}
+SELECT current_loan_delinquency, COUNT(*) AS count FROM base GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+RISK_STATE_BY_MONTH_SQL = f"""WITH {BASE_CTES}
+SELECT reporting_month, risk_state, COUNT(*) AS count FROM base GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2"""
+
+PORTFOLIO_BY_STATE_SQL = f"""WITH {BASE_CTES}
+SELECT property_state, COUNT(*) AS count FROM base GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST"""
+
+DELINQUENCY_BY_SCORE_BAND_SQL = f"""WITH {BASE_CTES}
+SELECT credit_score_band, COUNT(*) AS loan_records, AVG(is_seriously_delinquent) AS serious_delinquency_rate
+FROM base GROUP BY 1 ORDER BY 1"""
+
+DELINQUENCY_BY_LTV_BAND_SQL = f"""WITH {BASE_CTES}
+SELECT ltv_band, COUNT(*) AS loan_records, AVG(is_seriously_delinquent) AS serious_delinquency_rate
+FROM base GROUP BY 1 ORDER BY 1"""
+
+MONTHLY_PORTFOLIO_SUMMARY_REFERENCE_SQL = f"""WITH {BASE_CTES}
+SELECT reporting_month, COUNT(*) AS loan_records, SUM(current_actual_upb) AS total_current_upb,
+       AVG(borrower_credit_score) AS average_credit_score, AVG(original_ltv) AS average_original_ltv,
+       AVG(is_seriously_delinquent) AS serious_delinquency_rate
+FROM base GROUP BY 1 ORDER BY 1"""
+
+RISK_GRID_SCORE_LTV_SQL = f"""WITH {BASE_CTES}
+SELECT credit_score_band, ltv_band, COUNT(*) AS loan_records,
+       COALESCE(SUM(current_actual_upb), 0.0) AS total_current_upb,
+       AVG(is_seriously_delinquent) AS serious_delinquency_rate
+FROM base GROUP BY 1, 2"""
+
+SERVICER_CONCENTRATION_SQL = f"""WITH {BASE_CTES},
+per AS (SELECT reporting_month, servicer_name, COALESCE(SUM(current_actual_upb), 0.0) AS balance
+        FROM base WHERE reporting_month IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY reporting_month ORDER BY balance DESC, servicer_name ASC NULLS LAST)
+                AS rnk,
+             SUM(balance) OVER (PARTITION BY reporting_month) AS total
+      FROM per)
+SELECT reporting_month, CAST(rnk AS INTEGER) AS rank, servicer_name, balance,
+       CASE WHEN total <> 0 THEN balance / total END AS share
+FROM r WHERE rnk <= 10"""
+
+VINTAGE_DELINQUENCY_CURVE_SQL = f"""WITH {BASE_CTES},
+v AS (SELECT CASE WHEN regexp_full_match(origination_date, '(0[1-9]|1[0-2])[0-9]{{4}}')
+                  THEN CAST(substr(origination_date, 3, 4) AS INTEGER) END AS vintage_year,
+             loan_age, is_seriously_delinquent FROM base)
+SELECT vintage_year, loan_age, COUNT(*) AS loan_records,
+       COUNT(*) FILTER (WHERE is_seriously_delinquent = 1) AS seriously_delinquent,
+       COUNT(*) FILTER (WHERE is_seriously_delinquent = 1) / COUNT(*) AS serious_delinquency_rate
+FROM v GROUP BY 1, 2"""
+
+STATE_BALANCE_BY_MONTH_SQL = f"""WITH {BASE_CTES}
+SELECT reporting_month, property_state, COUNT(*) AS loan_records,
+       COALESCE(SUM(current_actual_upb), 0.0) AS total_current_upb,
+       COALESCE(SUM(current_actual_upb) FILTER (WHERE is_seriously_delinquent = 1), 0.0) AS delinquent_upb
+FROM base GROUP BY 1, 2"""
+
+RISK_STATE_BY_MONTH_WIDE_SQL = f"""WITH {BASE_CTES}
+SELECT reporting_month,
+  COUNT(*) FILTER (WHERE risk_state = 'Current') AS "Current",
+  COUNT(*) FILTER (WHERE risk_state = '30 DPD') AS "30 DPD",
+  COUNT(*) FILTER (WHERE risk_state = '60 DPD') AS "60 DPD",
+  COUNT(*) FILTER (WHERE risk_state = '90+ DPD') AS "90+ DPD",
+  COUNT(*) FILTER (WHERE risk_state = 'Missing') AS "Missing"
+FROM base GROUP BY 1 ORDER BY 1 NULLS FIRST"""

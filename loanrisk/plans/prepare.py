@@ -107,3 +107,114 @@ def panel_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivery, in order, to a new stored panel and return the stored table."""
     table = new_run_folder(spark, "panel_upsert")
     return deliveries.apply_deliveries(spark, table, tables.tape_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+from loanrisk.plans.inputs import BASE_CTES, MACRO_CTES, PANEL_CTES  # noqa: E402
+
+TAPE_PROFILE_SQL = """
+SELECT COUNT(*) AS row_count, CAST(108 AS INTEGER) AS column_count FROM loan_tape WHERE record <> ''
+"""
+
+LOAN_PANEL_SQL = f"WITH {PANEL_CTES} SELECT * FROM panel"
+
+MACRO_MONTHLY_SQL = f"WITH {MACRO_CTES} SELECT * FROM macro_monthly ORDER BY reporting_month"
+
+MACRO_ALIGN_SQL = f"""
+WITH {MACRO_CTES},
+s1 AS (SELECT date, value AS CPIAUCSL FROM macro_values WHERE series_id = 'CPIAUCSL'),
+s2 AS (SELECT date, value AS CSUSHPISA FROM macro_values WHERE series_id = 'CSUSHPISA'),
+s3 AS (SELECT date, value AS FEDFUNDS FROM macro_values WHERE series_id = 'FEDFUNDS'),
+s4 AS (SELECT date, value AS MORTGAGE30US FROM macro_values WHERE series_id = 'MORTGAGE30US'),
+s5 AS (SELECT date, value AS RGDPGR FROM macro_values WHERE series_id = 'RGDPGR'),
+s6 AS (SELECT date, value AS UNRATE FROM macro_values WHERE series_id = 'UNRATE')
+SELECT COALESCE(s1.date, s2.date, s3.date, s4.date, s5.date, s6.date) AS date,
+       CPIAUCSL, CSUSHPISA, FEDFUNDS, MORTGAGE30US, RGDPGR, UNRATE
+FROM s1
+FULL OUTER JOIN s2 ON s2.date = s1.date
+FULL OUTER JOIN s3 ON s3.date = COALESCE(s1.date, s2.date)
+FULL OUTER JOIN s4 ON s4.date = COALESCE(s1.date, s2.date, s3.date)
+FULL OUTER JOIN s5 ON s5.date = COALESCE(s1.date, s2.date, s3.date, s4.date)
+FULL OUTER JOIN s6 ON s6.date = COALESCE(s1.date, s2.date, s3.date, s4.date, s5.date)
+"""
+
+PREPARE_MODELLING_BASE_SQL = f"WITH {BASE_CTES} SELECT * FROM base"
+
+MACRO_GAP_REPORT_SQL = f"""
+WITH {BASE_CTES}
+SELECT reporting_month, COUNT(*) AS loan_records,
+  CAST(MAX((house_price_index IS NULL)::INT + (mortgage_rate_30yr IS NULL)::INT + (unemployment_rate IS NULL)::INT
+      + (cpi IS NULL)::INT + (fed_funds_rate IS NULL)::INT) AS INTEGER) AS missing_indicators,
+  MAX((house_price_index IS NULL)::INT + (mortgage_rate_30yr IS NULL)::INT + (unemployment_rate IS NULL)::INT
+      + (cpi IS NULL)::INT + (fed_funds_rate IS NULL)::INT) < 5 AS matched
+FROM base GROUP BY reporting_month
+"""
+
+DUPLICATE_RECORD_REPORT_SQL = f"""
+WITH {PANEL_CTES}
+SELECT loan_id, monthly_reporting_period, COUNT(*) AS line_count, COUNT(DISTINCT record) AS distinct_records,
+       list_sort(list_distinct(list(source_file))) AS source_files
+FROM panel_lines
+WHERE loan_id IS NOT NULL AND monthly_reporting_period IS NOT NULL
+GROUP BY loan_id, monthly_reporting_period
+HAVING COUNT(*) > 1
+"""
+
+DELIVERY_LATENESS_REPORT_SQL = f"""
+WITH {PANEL_CTES}, d AS (
+  SELECT source_file, reporting_date, reporting_month,
+         regexp_extract(source_file, '([0-9]{{4}}Q[1-4]S?)', 1) AS tok
+  FROM panel_lines
+)
+SELECT source_file, COUNT(*) AS line_count,
+  COUNT(*) FILTER (WHERE reporting_date IS NULL) AS undated_lines,
+  COUNT(*) FILTER (WHERE reporting_date IS NOT NULL AND tok <> '' AND reporting_month <
+      substr(tok, 1, 4) || '-' || lpad(CAST((CAST(substr(tok, 6, 1) AS INTEGER) - 1) * 3 + 1 AS VARCHAR), 2, '0'))
+    AS late_lines,
+  MIN(reporting_month) AS earliest_month, MAX(reporting_month) AS latest_month
+FROM d GROUP BY source_file
+"""
+
+DELIVERY_RANK_EXPR = """CASE regexp_extract(source_file, '([0-9]{4}Q[1-4]S?)', 1)
+  WHEN '2025Q1' THEN 1 WHEN '2025Q2' THEN 2 WHEN '2025Q3' THEN 3 WHEN '2025Q4' THEN 4 WHEN '2025Q4S' THEN 5
+  ELSE 0 END"""
+
+PANEL_COLUMN_LIST = ", ".join(PANEL_COLUMNS)
+
+LATEST_LOAN_SNAPSHOT_SQL = f"""
+WITH {PANEL_CTES}, ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY loan_id ORDER BY reporting_date DESC, {DELIVERY_RANK_EXPR} DESC,
+                                line_number DESC, source_file DESC) AS rn
+  FROM panel_lines WHERE loan_id IS NOT NULL AND reporting_date IS NOT NULL
+)
+SELECT {PANEL_COLUMN_LIST} FROM ranked WHERE rn = 1
+"""
+
+PANEL_MONTHLY_UPSERT_SQL = f"""
+WITH {PANEL_CTES}, ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY loan_id, reporting_month ORDER BY {DELIVERY_RANK_EXPR} DESC,
+                                line_number DESC, source_file DESC) AS rn
+  FROM panel_lines WHERE loan_id IS NOT NULL AND reporting_month IS NOT NULL
+)
+SELECT {PANEL_COLUMN_LIST} FROM ranked WHERE rn = 1
+"""
+
+TAPE_VALIDATION_QUARANTINE_SQL = """
+WITH l AS (SELECT source_file, line_number, record, string_split(record, '|') AS f FROM loan_tape),
+c AS (
+  SELECT source_file, line_number,
+    CASE WHEN record = '' THEN 'empty'
+         WHEN len(f) <> 109 THEN 'field_count'
+         WHEN NOT regexp_full_match(f[2], '[0-9]{12}') THEN 'bad_loan_id'
+         WHEN NOT regexp_full_match(f[3], '(0[1-9]|1[0-2])[0-9]{4}') THEN 'bad_period'
+         WHEN list_bool_or([f[i] <> '' AND NOT regexp_full_match(f[i], '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+                            FOR i IN [8, 9, 10, 12, 20, 21, 23]])
+           OR list_bool_or([f[i] <> '' AND NOT regexp_full_match(f[i], '[+-]?[0-9]+')
+                            FOR i IN [13, 16, 18, 22, 24]]) THEN 'bad_number'
+         WHEN NOT (f[40] = '' OR f[40] = 'XX' OR regexp_full_match(f[40], '[0-9]+')) THEN 'bad_delinquency'
+    END AS reason
+  FROM l
+)
+SELECT source_file, line_number, reason FROM c WHERE reason IS NOT NULL
+"""
