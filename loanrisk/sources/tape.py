@@ -62,11 +62,13 @@ def typed_fields(lines: DataFrame, record: str = "record", keep: list[str] | Non
     ``keep`` lists input columns (such as source_file) to carry along.
     """
     keep = keep or []
-    fields = split_record(record)
     cols = [F.col(c) for c in keep]
     cols += [typed_value(field(F.col(_FIELDS), pos), kind).alias(name) for pos, name, kind in TAPE_FIELDS]
+    # The split array comes out of a one-element generator. A filter on any
+    # typed column can then be pushed down only as far as the generator, so
+    # each line is split exactly once, after the lines are spread over tasks.
     return (lines.filter(F.col(record) != "")
-            .select(*keep, fields.alias(_FIELDS))
+            .select(*keep, F.explode(F.array(split_record(record))).alias(_FIELDS))
             .select(*cols))
 
 
@@ -111,15 +113,7 @@ INTEGER_FIELDS = [12, 15, 17, 21, 23]
 DELINQUENCY_FIELD = 39
 
 
-def validation_reason(record: Column | str = "record") -> Column:
-    """First failing check of a raw tape line, or NULL for a well-formed line.
-
-    Checks, in order: empty, field_count, bad_loan_id, bad_period, bad_number,
-    bad_delinquency. Text is checked as delivered, without trimming.
-    """
-    r = F.col(record) if isinstance(record, str) else record
-    f = split_record(r)
-
+def _reason_of_fields(r: Column, f: Column) -> Column:
     def raw(pos: int) -> Column:
         return F.try_element_at(f, F.lit(pos + 1))
 
@@ -142,6 +136,19 @@ def validation_reason(record: Column | str = "record") -> Column:
                   "bad_delinquency"))
 
 
+def validation_reason(record: Column | str = "record") -> Column:
+    """First failing check of a raw tape line, or NULL for a well-formed line.
+
+    Checks, in order: empty, field_count, bad_loan_id, bad_period, bad_number,
+    bad_delinquency. Text is checked as delivered, without trimming. The line
+    is split once and bound to a lambda variable, so the optimizer cannot copy
+    the split into every field check when it pushes a filter on the reason
+    down to the scan.
+    """
+    r = F.col(record) if isinstance(record, str) else record
+    return F.transform(F.array(split_record(r)), lambda f: _reason_of_fields(r, f)).getItem(0)
+
+
 def split_valid_lines(lines: DataFrame, record: str = "record") -> tuple[DataFrame, DataFrame]:
     """(passing lines, quarantined lines with their reason); one pass of the checks each."""
     checked = lines.withColumn("reason", validation_reason(record))
