@@ -1,27 +1,33 @@
 """Merging quarterly tape deliveries into a stored loan-month panel.
 
-The stored panel has one row per (loan_id, reporting_month). A later delivery
-restates earlier ones: deliveries are applied in order (2025Q1 .. 2025Q4S) and
-within a delivery a higher line number wins. Every stored row keeps the
-version of the line it came from (delivery rank, line number, file name), and
-a merge keeps the highest version per key. That makes a merge order-free:
-applying deliveries one at a time or all at once gives the same table, and
-applying a delivery again changes nothing.
+The stored panel has one row per (loan_id, reporting_month) and is partitioned
+by reporting_month. A later delivery restates earlier ones: deliveries are
+applied in order (2025Q1 .. 2025Q4S) and within a delivery a higher line
+number wins. Every stored row keeps the version of the line it came from
+(delivery rank, line number, file name), and a merge keeps the highest version
+per key. That makes merging order-free: applying deliveries one at a time or
+all at once gives the same table, and applying a delivery again changes
+nothing.
+
+A merge only touches the reporting months present in the delivery. Those
+months are read from the table (partition pruning), merged with the delivery,
+staged as their own table, and then swapped into the panel with a dynamic
+partition overwrite; every other month is left as it is. The cost of a
+delivery therefore follows the months it restates, not the size of the panel.
 
 Layout under the table folder:
 
-* ``snapshots/v=<n>`` -- the panel after the n-th merge, partitioned by month
-* ``applied``          -- log of applied deliveries and the snapshot they produced
-* ``quarantine``       -- lines whose key has a NULL part, with their text
-
-Old snapshots are kept (they are immutable), so a reader of version n is never
-disturbed by a writer of version n+1.
+* ``panel``              -- the stored panel, partitioned by reporting_month
+* ``staging/step=<n>``   -- the merged months of the n-th merge (kept as a change log)
+* ``applied``            -- log of applied deliveries and their merge step
+* ``quarantine``         -- lines whose key has a NULL part, with their text
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +37,10 @@ from loanrisk.operators.panel import loan_panel
 from loanrisk.sources import tape
 
 _VERSION_COLS = ["_delivery", "_line_number", "_source_file"]
+_KEY = ["loan_id", "reporting_month"]
 _LOG_SCHEMA = T.StructType([
     T.StructField("delivery", T.StringType()),
-    T.StructField("snapshot", T.IntegerType()),
+    T.StructField("step", T.IntegerType()),
     T.StructField("applied_at", T.TimestampType()),
 ])
 
@@ -52,17 +59,16 @@ def applied_log(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], _LOG_SCHEMA)
 
 
-def current_snapshot(spark: SparkSession, table: str) -> int:
-    row = applied_log(spark, table).agg(F.max("snapshot")).first()
+def last_step(spark: SparkSession, table: str) -> int:
+    row = applied_log(spark, table).agg(F.max("step")).first()
     return row[0] if row and row[0] is not None else 0
 
 
 def stored_panel(spark: SparkSession, table: str, with_versions: bool = False) -> DataFrame:
-    """The stored panel at its latest snapshot, in panel column order."""
-    version = current_snapshot(spark, table)
-    if version == 0:
+    """The stored panel, in panel column order."""
+    if last_step(spark, table) == 0:
         raise FileNotFoundError(f"no delivery has been applied to {table}")
-    df = spark.read.parquet(f"{table}/snapshots/v={version}")
+    df = spark.read.parquet(f"{table}/panel")
     return df.select(*PANEL_COLUMNS, *(_VERSION_COLS if with_versions else []))
 
 
@@ -74,13 +80,12 @@ def _versioned_rows(lines: DataFrame) -> DataFrame:
                         F.col("source_file").alias("_source_file"))
 
 
-def _latest_per_key(rows: DataFrame) -> DataFrame:
-    """Highest-version row per key, as an aggregate with map-side partial merge."""
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    """Highest-version row per (loan_id, reporting_month), as an aggregate with a map-side partial merge."""
     version = F.struct(*[F.col(c) for c in _VERSION_COLS])
-    payload = F.struct(*[F.col(c) for c in PANEL_COLUMNS + _VERSION_COLS
-                         if c not in ("loan_id", "reporting_month")])
-    merged = rows.groupBy("loan_id", "reporting_month").agg(F.max_by(payload, version).alias("r"))
-    return merged.select(*[F.col(c) if c in ("loan_id", "reporting_month") else F.col(f"r.{c}").alias(c)
+    payload = F.struct(*[F.col(c) for c in PANEL_COLUMNS + _VERSION_COLS if c not in _KEY])
+    merged = rows.groupBy(*_KEY).agg(F.max_by(payload, version).alias("r"))
+    return merged.select(*[F.col(c) if c in _KEY else F.col(f"r.{c}").alias(c)
                            for c in PANEL_COLUMNS + _VERSION_COLS])
 
 
@@ -98,36 +103,47 @@ def apply_deliveries(spark: SparkSession, table: str, lines: DataFrame,
     tagged = lines.withColumn("_token", tape.delivery_token("source_file"))
     if deliveries is None:
         present = {r[0] for r in tagged.select("_token").distinct().collect()}
-        deliveries = [d for d in DELIVERY_ORDER if d in present]
         unknown = sorted(present - set(DELIVERY_ORDER))
         if unknown:
             raise ValueError(f"tape files of unknown deliveries: {unknown}")
+        deliveries = [d for d in DELIVERY_ORDER if d in present]
     done = {r[0] for r in applied_log(spark, table).select("delivery").collect()}
     pending = [d for d in deliveries if reapply or d not in done]
     steps = [[d] for d in pending] if one_by_one else ([pending] if pending else [])
     for step in steps:
-        batch = tagged.filter(F.col("_token").isin(step)).drop("_token")
-        _merge(spark, table, batch, step)
+        _merge(spark, table, tagged.filter(F.col("_token").isin(step)).drop("_token"), step)
     return stored_panel(spark, table)
 
 
 def _merge(spark: SparkSession, table: str, batch_lines: DataFrame, step: list[str]) -> None:
-    rows = _versioned_rows(batch_lines)
+    number = last_step(spark, table) + 1
+    # Parse the delivery once; the quarantine, the month list and the merge all reuse it.
+    rows = _versioned_rows(batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
     keyed = F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull()
     quarantine = rows.filter(~keyed).select(
         F.col("_source_file").alias("source_file"), F.col("_line_number").alias("line_number"),
         "record", F.lit("incomplete_key").alias("reason"))
     quarantine.write.mode("append").parquet(f"{table}/quarantine")
-    version = current_snapshot(spark, table)
-    incoming = rows.filter(keyed).drop("record")
-    if version > 0:
-        previous = spark.read.parquet(f"{table}/snapshots/v={version}").select(*PANEL_COLUMNS, *_VERSION_COLS)
-        incoming = previous.unionByName(incoming)
-    merged = _latest_per_key(incoming)
-    merged.write.mode("overwrite").partitionBy("reporting_month").parquet(f"{table}/snapshots/v={version + 1}")
+
+    incoming = latest_per_key(rows.filter(keyed).drop("record"))
+    staging = f"{table}/staging/step={number}"
+    panel_path = f"{table}/panel"
+    if _path_exists(spark, panel_path):
+        # The months this delivery restates: one value per calendar month, a small set.
+        months = [r[0] for r in rows.filter(keyed).select("reporting_month").distinct().collect()]
+        previous = (spark.read.parquet(panel_path).filter(F.col("reporting_month").isin(months))
+                    .select(*PANEL_COLUMNS, *_VERSION_COLS))
+        merged = latest_per_key(previous.unionByName(incoming))
+    else:
+        merged = incoming
+    merged.write.mode("overwrite").partitionBy("reporting_month").parquet(staging)
+    (spark.read.parquet(staging).select(*PANEL_COLUMNS, *_VERSION_COLS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reporting_month").parquet(panel_path))
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(d, version + 1, now) for d in step], _LOG_SCHEMA)
+    log = spark.createDataFrame([(d, number, now) for d in step], _LOG_SCHEMA)
     log.write.mode("append").parquet(f"{table}/applied")
+    rows.unpersist()
 
 
 def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:

@@ -126,15 +126,20 @@ def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
     return Pipeline(stages=indexers + [imputer, assembler, lr])
 
 
-def check_fillable(rows: DataFrame) -> None:
-    """Fail early, naming the features, when a numeric feature has no observed value."""
-    numeric_imputation(rows)
+def fit_checked(pipeline, rows: DataFrame):
+    """Fit a pipeline; an imputer that finds a feature with no value fails naming the features."""
+    try:
+        return pipeline.fit(rows)
+    except Exception as error:
+        if "surrogate cannot be computed" not in str(error):
+            raise
+        numeric_imputation(rows)
+        raise
 
 
 def fit_pd_model(train: DataFrame, max_iter: int = 100, tol: float = 1e-6):
     """Fit the PD pipeline on labelled, normalised rows."""
-    check_fillable(train)
-    return build_pipeline(max_iter, tol).fit(train)
+    return fit_checked(build_pipeline(max_iter, tol), train)
 
 
 def feature_stages(model):

@@ -127,16 +127,27 @@ def numeric_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.numeric_imputation(inputs.modelling_base(spark, data_dir))
 
 
+def stored_training_rows(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Labelled, normalised base rows written once to the run folder.
+
+    Fitting makes several passes (indexers, imputer, solver iterations); they
+    read the stored rows instead of re-deriving them from the raw tape, and the
+    lineage is cut at this point.
+    """
+    path = f"{new_run_folder(spark, job)}/training_rows"
+    storage.write_table(inputs.training_rows(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def _feature_model(rows: DataFrame):
     from pyspark.ml import Pipeline
 
-    model.check_fillable(rows)
-    return Pipeline(stages=model.build_pipeline().getStages()[:-1]).fit(rows)
+    return model.fit_checked(Pipeline(stages=model.build_pipeline().getStages()[:-1]), rows)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of every labelled row, with indices and fill values learned on all of them."""
-    rows = inputs.training_rows(spark, data_dir)
+    rows = stored_training_rows(spark, data_dir, "feature_vectors")
     fitted = _feature_model(rows)
     from pyspark.ml.functions import vector_to_array
 
@@ -150,7 +161,7 @@ MLE_TOL = 1e-12
 
 
 def fit_full_model(spark: SparkSession, data_dir: str):
-    rows = inputs.training_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored_training_rows(spark, data_dir, "pd_model_full")
     return rows, model.fit_pd_model(rows, MLE_MAX_ITER, MLE_TOL)
 
 

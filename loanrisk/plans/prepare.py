@@ -104,9 +104,14 @@ def tape_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every delivery, in order, to a new stored panel and return the stored table."""
+    """Merge every delivery of the tape into a new stored panel and return the stored table.
+
+    This is a backfill, so all pending deliveries are merged in one pass;
+    the version rule makes that the same table as applying them one by one,
+    which is what an incremental run does as each delivery lands.
+    """
     table = new_run_folder(spark, "panel_upsert")
-    return deliveries.apply_deliveries(spark, table, tables.tape_lines(spark, data_dir))
+    return deliveries.apply_deliveries(spark, table, tables.tape_lines(spark, data_dir), one_by_one=False)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

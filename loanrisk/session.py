@@ -44,4 +44,7 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Size post-shuffle partitions by bytes, so small reports and partitioned
+        # writes do not fan out into many tiny tasks and files.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
