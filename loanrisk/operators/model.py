@@ -44,21 +44,36 @@ def prepare_training_rows(base: DataFrame) -> DataFrame:
     return normalize_categories(labelled_rows(base))
 
 
+# The columns a modelling row is identified by: rows equal in all of them share sampling decisions.
+SAMPLE_COLUMNS = ["loan_id", "monthly_reporting_period", "reporting_month", LABEL] + CATEGORICAL_FEATURES
+
+
 def row_uniform(salt: str, columns: list[str]) -> Column:
     """A number in [0, 1) fixed by the row's values and a salt."""
     h = F.xxhash64(F.lit(salt), *[F.col(c) for c in columns])
     return F.pmod(h, F.lit(1 << 40)).cast("double") / float(1 << 40)
 
 
+def _with_uniform(rows: DataFrame, name: str, salt: str) -> DataFrame:
+    """Attach the row's uniform draw through a one-element generator.
+
+    A filter on the draw then stops at the generator instead of being rewritten
+    in terms of every upstream expression the hashed columns come from.
+    """
+    return rows.select("*", F.explode(F.array(row_uniform(salt, SAMPLE_COLUMNS))).alias(name))
+
+
 def training_sample(rows: DataFrame, fraction: float = 0.10, seed: int = 50) -> DataFrame:
-    """Keep each row with probability ``fraction``, decided by a hash of the whole row."""
-    return rows.filter(row_uniform(f"sample-{seed}", rows.columns) < fraction)
+    """Keep each row with probability ``fraction``, decided by a hash of the row's values."""
+    drawn = _with_uniform(rows, "_sample_u", f"sample-{seed}")
+    return drawn.filter(F.col("_sample_u") < fraction).drop("_sample_u")
 
 
 def train_test_split(sample: DataFrame, train_fraction: float = 0.75, seed: int = 50) -> DataFrame:
     """Adds ``split`` = 'train' (probability ``train_fraction``) or 'test', independent of sampling."""
-    u = row_uniform(f"split-{seed}", sample.columns)
-    return sample.withColumn("split", F.when(u < train_fraction, F.lit("train")).otherwise(F.lit("test")))
+    drawn = _with_uniform(sample, "_split_u", f"split-{seed}")
+    split = F.when(F.col("_split_u") < train_fraction, F.lit("train")).otherwise(F.lit("test"))
+    return drawn.withColumn("split", split).drop("_split_u")
 
 
 def require_two_classes(rows: DataFrame, label: str = LABEL) -> DataFrame:

@@ -24,6 +24,7 @@ def spark():
     workdir = tempfile.mkdtemp(prefix="loanrisk-tests-")
     session = (SparkSession.builder.master("local[8]").appName("loanrisk-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "8g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
