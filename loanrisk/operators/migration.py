@@ -47,24 +47,25 @@ def transition_runs(panel: DataFrame, extras: list[str] | None = None) -> DataFr
 def weighted_transitions(panel: DataFrame, extras: list[str] | None = None) -> DataFrame:
     """Transitions in compressed form: identical transitions of a run share a row with a weight.
 
-    Columns: loan_id, from_date, to_date, from_month, to_month, from_state,
-    to_state, extras (of the from record)..., weight.
+    Each run yields up to two rows from one pass: n - 1 transitions to itself
+    and one to the next run. Columns: loan_id, from_date, to_date, from_month,
+    to_month, from_state, to_state, extras (of the from record)..., weight.
     """
     extras = extras or []
     runs = transition_runs(panel, extras)
-    within = (runs.filter(F.col("n") > 1)
-              .select("loan_id",
-                      F.col("reporting_date").alias("from_date"), F.col("reporting_date").alias("to_date"),
-                      F.col("reporting_month").alias("from_month"), F.col("reporting_month").alias("to_month"),
-                      F.col("risk_state").alias("from_state"), F.col("risk_state").alias("to_state"),
-                      *extras, (F.col("n") - 1).alias("weight")))
-    onward = (runs.filter(F.col("next_state").isNotNull())
-              .select("loan_id",
-                      F.col("reporting_date").alias("from_date"), F.col("next_date").alias("to_date"),
-                      F.col("reporting_month").alias("from_month"), F.col("next_month").alias("to_month"),
-                      F.col("risk_state").alias("from_state"), F.col("next_state").alias("to_state"),
-                      *extras, F.lit(1).cast("long").alias("weight")))
-    return within.unionByName(onward)
+    within = F.struct(F.col("reporting_date").alias("to_date"), F.col("reporting_month").alias("to_month"),
+                      F.col("risk_state").alias("to_state"), (F.col("n") - 1).alias("weight"))
+    onward = F.struct(F.col("next_date").alias("to_date"), F.col("next_month").alias("to_month"),
+                      F.col("next_state").alias("to_state"),
+                      F.when(F.col("next_state").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+                      .alias("weight"))
+    pairs = runs.select("loan_id", "reporting_date", "reporting_month", "risk_state", *extras,
+                        F.explode(F.array(within, onward)).alias("p"))
+    return (pairs.filter(F.col("p.weight") > 0)
+            .select("loan_id", F.col("reporting_date").alias("from_date"), F.col("p.to_date").alias("to_date"),
+                    F.col("reporting_month").alias("from_month"), F.col("p.to_month").alias("to_month"),
+                    F.col("risk_state").alias("from_state"), F.col("p.to_state").alias("to_state"),
+                    *extras, F.col("p.weight").alias("weight")))
 
 
 def expand_weights(df: DataFrame, weight: str = "weight", chunk: int = 100_000) -> DataFrame:

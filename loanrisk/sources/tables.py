@@ -24,25 +24,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, keys: list[str], min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan whose input has fewer splits than the session's parallelism.
 
     Parquet splits follow row groups, so a table written as one or two large
     row groups would otherwise be parsed by one or two tasks. A scan that
     already has enough splits (the normal case for a large table) is returned
     unchanged, so no shuffle is added where the input is already parallel.
-    Rows are hashed on ``keys`` (deterministic on retry, no sort needed).
+    Rows are dealt round-robin rather than hashed on a key: a group of copies
+    of one line, however large, is spread as evenly as distinct lines.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) read the table as it is split.
         return df
-    return df.repartition(target, *keys)
+    if current >= target:
+        return df
+    return df.repartition(target)
 
 
 def tape_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tape lines, spread over the cluster's cores: parsing a line is the CPU-heavy step."""
     lines = read_table(spark, data_dir, "loan_tape").select("source_file", "line_number", "record")
-    return spread(lines, ["source_file", "line_number"])
+    return spread(lines)
 
 
 def macro_observations(spark: SparkSession, data_dir: str) -> DataFrame:
