@@ -1,7 +1,7 @@
 """Probability-of-default model: preparation, sampling, features, fitting, scoring.
 
-The model is an MLlib ``Pipeline``: one ``StringIndexer`` per categorical
-feature (descending frequency, ties by value; NULL and unseen values share the
+The model is an MLlib ``Pipeline``: a ``StringIndexer`` over the categorical
+features (descending frequency, ties by value; NULL and unseen values share the
 next index), an ``Imputer`` (mean; integer features get the truncated mean),
 a ``VectorAssembler`` and an unpenalised binomial ``LogisticRegression``. The
 fitted ``PipelineModel`` is self-contained, so a stored model scores batch
@@ -128,8 +128,9 @@ def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="frequencyDesc") for c in CATEGORICAL_FEATURES]
+    # One multi-column indexer: a single counting pass for all categorical features.
+    indexers = [StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
+                              handleInvalid="keep", stringOrderType="frequencyDesc")]
     imputed = [f"{c}_imputed" for c in NUMERIC_FEATURES]
     imputer = Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="mean")
     assembler = VectorAssembler(inputCols=imputed + [f"{c}_idx" for c in CATEGORICAL_FEATURES],
@@ -152,8 +153,25 @@ def fit_checked(pipeline, rows: DataFrame):
         raise
 
 
-def fit_pd_model(train: DataFrame, max_iter: int = 100, tol: float = 1e-6):
+def sized_for_solver(rows: DataFrame, row_count: int, rows_per_partition: int = 500_000) -> DataFrame:
+    """Merge partitions so each holds about ``rows_per_partition`` rows (never more partitions than now).
+
+    Every solver iteration is one distributed aggregation; with a small
+    training set the per-task scheduling, not the arithmetic, dominates.
+    Narrowing is a coalesce, so no rows move through a shuffle.
+    """
+    target = max(1, -(-row_count // rows_per_partition))
+    try:
+        current = rows.rdd.getNumPartitions()
+    except Exception:
+        return rows
+    return rows.coalesce(target) if target < current else rows
+
+
+def fit_pd_model(train: DataFrame, max_iter: int = 100, tol: float = 1e-6, row_count: int | None = None):
     """Fit the PD pipeline on labelled, normalised rows."""
+    if row_count is not None:
+        train = sized_for_solver(train, row_count)
     return fit_checked(build_pipeline(max_iter, tol), train)
 
 

@@ -40,7 +40,7 @@ def pd_model_training_job(spark: SparkSession, base: DataFrame, out_dir: str, fr
     train = sample.filter(F.col("split") == "train").drop("split")
     test = sample.filter(F.col("split") == "test").drop("split")
     counts = {r["split"]: r["n"] for r in sample.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    fitted = model.fit_pd_model(train, max_iter, tol)
+    fitted = model.fit_pd_model(train, max_iter, tol, row_count=int(counts.get("train", 0)))
     test_classes = test.select(LABEL).distinct().count()
     evaluated_on = "test" if test_classes >= 2 else "sample"
     eval_rows = test if evaluated_on == "test" else sample.drop("split")
@@ -162,7 +162,7 @@ MLE_TOL = 1e-12
 
 def fit_full_model(spark: SparkSession, data_dir: str):
     rows = stored_training_rows(spark, data_dir, "pd_model_full")
-    return rows, model.fit_pd_model(rows, MLE_MAX_ITER, MLE_TOL)
+    return rows, model.fit_pd_model(rows, MLE_MAX_ITER, MLE_TOL, row_count=rows.count())
 
 
 def pd_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
