@@ -68,9 +68,16 @@ def _is_object() -> Column:
 
 
 def event_time(event_time_text: Column | str = "event_time") -> Column:
-    """Event time read as ``yyyy-MM-dd HH:mm:ss`` in the session time zone (UTC); other text is NULL."""
+    """Event time read as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone; other text is NULL."""
     c = F.col(event_time_text) if isinstance(event_time_text, str) else event_time_text
-    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
+    utc = F.concat(c, F.lit(" +0000"))
+    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(utc, F.lit(EVENT_TIME_FORMAT + " Z")))
+
+
+def event_month(event_time_text: Column | str = "event_time") -> Column:
+    """``yyyy-MM`` of a readable event time, taken from its UTC text."""
+    c = F.col(event_time_text) if isinstance(event_time_text, str) else event_time_text
+    return F.when(event_time(c).isNotNull(), F.substring(c, 1, 7))
 
 
 def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
@@ -84,7 +91,7 @@ def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | No
     fields = [F.when(_is_object(), _value(name, kind)).alias(name) for name, kind in EVENT_FIELDS]
     parsed = with_variant.select(*keep, *fields)
     return (parsed.withColumn("event_timestamp", event_time("event_time"))
-                  .withColumn("reporting_month", F.date_format("event_timestamp", "yyyy-MM")))
+                  .withColumn("reporting_month", event_month("event_time")))
 
 
 def quarantine_reason(payload: str = "payload") -> Column:
