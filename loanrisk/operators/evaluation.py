@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from loanrisk.config import LABEL
 
 
-def running_totals(df: DataFrame, order: str, sums: list[str], buckets: int = 64) -> DataFrame:
+def running_totals(df: DataFrame, order: str, sums: list[str], buckets: int | None = None) -> DataFrame:
     """Adds ``cum_<c>``: the sum of ``c`` over rows with ``order`` <= this row's, for each c.
 
     ``df`` must hold one row per distinct ``order`` value. Bucket boundaries are
-    approximate quantiles (at most ``buckets - 1`` numbers), so buckets stay
-    balanced whatever the score distribution.
+    approximate quantiles (at most ``buckets - 1`` numbers, by default four per
+    core of the cluster), so buckets stay balanced whatever the score
+    distribution and each bucket's ordered pass is one task's share.
     """
+    if buckets is None:
+        buckets = max(64, 4 * df.sparkSession.sparkContext.defaultParallelism)
     probs = [i / buckets for i in range(1, buckets)]
     row = df.select(F.percentile_approx(order, probs, 10000)).first()
     bounds = sorted({b for b in (row[0] or []) if b is not None})
