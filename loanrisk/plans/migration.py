@@ -19,8 +19,11 @@ def risk_migration_job(panel: DataFrame, out_dir: str) -> DataFrame:
     pair counts are computed once and persisted for the three outputs.
     """
     matrix = migration.transition_matrix(panel).persist()
-    storage.write_csv_report(migration.loan_transitions(panel).orderBy("from_state", "to_state"),
-                             f"{out_dir}/transitions", single_file=False)
+    # Sorted by state pair; the loan and months break ties so the range partitioning
+    # behind the sort can split the few, very unequal state pairs evenly.
+    transitions = migration.loan_transitions(panel).orderBy("from_state", "to_state", "loan_id", "from_month",
+                                                            "to_month")
+    storage.write_csv_report(transitions, f"{out_dir}/transitions", single_file=False)
     storage.write_csv_report(matrix.orderBy("from_state", "to_state"), f"{out_dir}/transition_matrix_long")
     storage.write_csv_report(migration.transition_matrix_wide(matrix), f"{out_dir}/transition_matrix_wide")
     return matrix

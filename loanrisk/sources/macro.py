@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from loanrisk.config import DEFAULT_MACRO_YEAR, MACRO_SERIES
 from loanrisk.functions.bands import month_key
 
+# Each series becomes one output column, so the series list is checked before it is gathered.
+MAX_SERIES = 1000
+
 
 def typed_observations(observations: DataFrame) -> DataFrame:
     """Distinct raw rows, typed: date from ``yyyy-MM-dd``; value as a number or NULL ('.', '')."""
@@ -50,7 +53,10 @@ def macro_align(observations: DataFrame, series: list[str] | None = None) -> Dat
     """
     typed = typed_observations(observations)
     if series is None:
-        series = sorted(r[0] for r in typed.select("series_id").distinct().collect())
+        ids = typed.select("series_id").distinct()
+        if ids.count() > MAX_SERIES:
+            raise ValueError(f"more than {MAX_SERIES} macro series; pass the series to align explicitly")
+        series = sorted(r[0] for r in ids.collect())
     grouped = typed.groupBy("date").agg(*[
         F.collect_list(F.when(F.col("series_id") == s, F.struct(F.col("value").alias("v")))).alias(s)
         for s in series
