@@ -58,19 +58,21 @@ def delivery_order_key() -> F.Column:
                     F.col("line_number"), F.col("source_file"))
 
 
-def latest_loan_snapshot(panel_with_lines: DataFrame) -> DataFrame:
+def latest_loan_snapshot(panel_with_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each loan's most recent record: the current state of the book.
 
     Latest reporting_date wins, then the line delivered last. Written as a
     ``max_by`` aggregation, so partial aggregation collapses a loan's rows
     before the shuffle and a loan with very many lines never lands whole in one
-    task.
+    task. ``columns`` (default: all panel columns) limits what the aggregate
+    carries; fields inside an aggregate buffer are not pruned by the optimizer.
     """
+    columns = [c for c in (columns or PANEL_COLUMNS) if c != "loan_id"]
     rows = panel_with_lines.filter(F.col("loan_id").isNotNull() & F.col("reporting_date").isNotNull())
     order = F.struct(F.col("reporting_date"), delivery_order_key().alias("d"))
-    payload = F.struct(*[F.col(c) for c in PANEL_COLUMNS if c != "loan_id"])
+    payload = F.struct(*[F.col(c) for c in columns])
     latest = rows.groupBy("loan_id").agg(F.max_by(payload, order).alias("r"))
-    return latest.select("loan_id", *[F.col(f"r.{c}").alias(c) for c in PANEL_COLUMNS if c != "loan_id"])
+    return latest.select("loan_id", *[F.col(f"r.{c}").alias(c) for c in columns])
 
 
 def duplicate_records(lines: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                              keep=["feed_offset", "batch_file", "arrived_at"])
 
 
-def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.latest_loan_snapshot(loan_panel(spark, data_dir, keep=["source_file", "line_number"]))
+def latest_snapshot(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return panel.latest_loan_snapshot(loan_panel(spark, data_dir, keep=["source_file", "line_number"]), columns)
 
 
 def parseable_events(spark: SparkSession, data_dir: str) -> DataFrame:

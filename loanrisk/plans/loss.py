@@ -90,7 +90,12 @@ def growth_adjusted_loss(book: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def growth_adjusted_portfolio_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    return growth_adjusted_loss(inputs.latest_snapshot(spark, data_dir), inputs.parseable_events(spark, data_dir))
+    book = inputs.latest_snapshot(spark, data_dir, columns=BOOK_COLUMNS)
+    return growth_adjusted_loss(book, inputs.parseable_events(spark, data_dir))
+
+
+# What scoring a loan needs: the scorecard inputs and the two balances.
+BOOK_COLUMNS = ["loan_id", "borrower_credit_score", "original_ltv", "current_actual_upb", "original_upb"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
