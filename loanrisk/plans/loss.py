@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from loanrisk.config import LABEL
 from loanrisk.operators import evaluation, loss
 from loanrisk.plans import inputs
+from loanrisk.plans.inputs import EVENTS_CTES, PANEL_CTES, SCORECARD_CTES, SCORED_TEMPLATE
+from loanrisk.plans.prepare import DELIVERY_RANK_EXPR
 
 
 def scorecard_pd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,6 @@ BOOK_COLUMNS = ["loan_id", "borrower_credit_score", "original_ltv", "current_act
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from loanrisk.plans.inputs import EVENTS_CTES, PANEL_CTES, SCORECARD_CTES, SCORED_TEMPLATE  # noqa: E402
-from loanrisk.plans.prepare import DELIVERY_RANK_EXPR  # noqa: E402
 
 SCORECARD_PD_SQL = f"""WITH {SCORECARD_CTES}
 SELECT loan_id, monthly_reporting_period, reporting_month, is_seriously_delinquent, pd, prediction, pd_band

@@ -9,6 +9,7 @@ from loanrisk.operators import migration
 from loanrisk.plans import inputs
 from loanrisk.session import new_run_folder
 from loanrisk.sources import storage
+from loanrisk.plans.inputs import EVENTS_CTES, TRANSITION_CTES
 
 
 def risk_migration_job(panel: DataFrame, out_dir: str) -> DataFrame:
@@ -83,7 +84,6 @@ def new_loan_migration(spark: SparkSession, data_dir: str, steps: int = 12) -> D
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from loanrisk.plans.inputs import EVENTS_CTES, TRANSITION_CTES  # noqa: E402
 
 
 def _matrix_power_sql(steps: int, matrix: str = "p") -> tuple[str, str]:

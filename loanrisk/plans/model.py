@@ -15,6 +15,7 @@ from loanrisk.operators import evaluation, loss, model, panel
 from loanrisk.plans import inputs
 from loanrisk.session import new_run_folder
 from loanrisk.sources import storage, tables
+from loanrisk.plans.inputs import BASE_CTES
 
 MODEL_TYPE = "Spark MLlib Logistic Regression"
 ROW_COLUMNS = ["loan_id", "monthly_reporting_period", "reporting_month", LABEL] + CATEGORICAL_FEATURES
@@ -236,7 +237,6 @@ def scenario_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from loanrisk.plans.inputs import BASE_CTES  # noqa: E402
 
 _NORMALISED = ",\n".join(
     f"CASE WHEN {c} IN ('NA', 'N/A', 'Unknown', '') THEN 'Missing' ELSE {c} END AS {c}" for c in CATEGORICAL_FEATURES)

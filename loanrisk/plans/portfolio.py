@@ -8,6 +8,7 @@ from loanrisk.config import RISK_STATES
 from loanrisk.operators import portfolio
 from loanrisk.plans import inputs
 from loanrisk.sources import storage
+from loanrisk.plans.inputs import BASE_CTES
 
 
 def portfolio_reports(base: DataFrame) -> dict[str, DataFrame]:
@@ -87,7 +88,6 @@ def approx_distinct_loans_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from loanrisk.plans.inputs import BASE_CTES  # noqa: E402
 
 DELINQUENCY_COUNTS_SQL = f"""WITH {BASE_CTES}
 SELECT current_loan_delinquency, COUNT(*) AS count FROM base GROUP BY 1 ORDER BY 1 NULLS FIRST"""

@@ -10,6 +10,7 @@ from loanrisk.operators import deliveries, panel
 from loanrisk.plans import inputs
 from loanrisk.session import new_run_folder
 from loanrisk.sources import macro, storage, tables, tape
+from loanrisk.plans.inputs import BASE_CTES, MACRO_CTES, PANEL_CTES
 
 
 def prepare_modelling_base_job(spark: SparkSession, lines: DataFrame, observations: DataFrame,
@@ -116,7 +117,6 @@ def panel_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-from loanrisk.plans.inputs import BASE_CTES, MACRO_CTES, PANEL_CTES  # noqa: E402
 
 TAPE_PROFILE_SQL = """
 SELECT COUNT(*) AS row_count, CAST(108 AS INTEGER) AS column_count FROM loan_tape WHERE record <> ''

@@ -6,8 +6,6 @@ import math
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from loanrisk.functions import bands, credit
 from loanrisk.operators.panel import loan_panel
 from loanrisk.sources import tape
