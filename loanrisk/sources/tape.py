@@ -98,7 +98,7 @@ def delivery_start_month(source_file: Column | str = "source_file") -> Column:
     """First month (yyyy-MM) of the quarter a delivery covers; a supplement belongs to its quarter."""
     token = delivery_token(source_file)
     year = F.substring(token, 1, 4)
-    quarter = F.substring(token, 6, 1).cast("int")
+    quarter = F.substring(token, 6, 1).try_cast("int")
     return F.when(token != "", F.concat(year, F.lit("-"), F.lpad(((quarter - 1) * 3 + 1).cast("string"), 2, "0")))
 
 
