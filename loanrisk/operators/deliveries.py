@@ -18,7 +18,7 @@ delivery therefore follows the months it restates, not the size of the panel.
 Layout under the table folder:
 
 * ``panel``              -- the stored panel, partitioned by reporting_month
-* ``staging/step=<n>``   -- the merged months of the n-th merge (kept as a change log)
+* ``staging/step=<n>``   -- the merged months of the n-th merge into an existing table (kept)
 * ``applied``            -- log of applied deliveries and their merge step
 * ``quarantine``         -- lines whose key has a NULL part, with their text
 """
@@ -134,12 +134,13 @@ def _merge(spark: SparkSession, table: str, batch_lines: DataFrame, step: list[s
         previous = (spark.read.parquet(panel_path).filter(F.col("reporting_month").isin(months))
                     .select(*PANEL_COLUMNS, *_VERSION_COLS))
         merged = latest_per_key(previous.unionByName(incoming))
+        merged.write.mode("overwrite").partitionBy("reporting_month").parquet(staging)
+        (spark.read.parquet(staging).select(*PANEL_COLUMNS, *_VERSION_COLS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("reporting_month").parquet(panel_path))
     else:
-        merged = incoming
-    merged.write.mode("overwrite").partitionBy("reporting_month").parquet(staging)
-    (spark.read.parquet(staging).select(*PANEL_COLUMNS, *_VERSION_COLS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reporting_month").parquet(panel_path))
+        # A new table: the merged delivery is the whole panel.
+        incoming.write.mode("overwrite").partitionBy("reporting_month").parquet(panel_path)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     log = spark.createDataFrame([(d, number, now) for d in step], _LOG_SCHEMA)
     log.write.mode("append").parquet(f"{table}/applied")
