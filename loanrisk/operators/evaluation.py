@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.config import LABEL
+from loanrisk.session import storage_root
 
 
 def running_totals(df: DataFrame, order: str, sums: list[str], buckets: int | None = None) -> DataFrame:
@@ -46,8 +47,16 @@ def running_totals(df: DataFrame, order: str, sums: list[str], buckets: int | No
 
 
 def _by_score(scored: DataFrame, score: str, label: str) -> DataFrame:
-    return (scored.groupBy(score)
-            .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    """Positives and negatives per distinct score, checkpointed.
+
+    The running totals read this aggregate several times (quantile bounds,
+    bucket totals, the ordered pass); a reliable checkpoint computes it once
+    and cuts the lineage back to the scored rows.
+    """
+    storage_root(scored.sparkSession)
+    by = (scored.groupBy(score)
+          .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+    return by.checkpoint()
 
 
 def roc_auc_exact(scored: DataFrame, score: str = "pd", label: str = LABEL) -> DataFrame:
