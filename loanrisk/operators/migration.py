@@ -88,9 +88,12 @@ def expand_weights(df: DataFrame, weight: str = "weight", chunk: int = 100_000)
 
 def loan_transitions(panel: DataFrame) -> DataFrame:
     """Every observed transition, one row per pair of consecutive records."""
-    pairs = weighted_transitions(panel).select(
-        "loan_id", "from_month", "to_month", "from_state", "to_state", "weight")
-    return expand_weights(pairs)
+    return transitions_from_pairs(weighted_transitions(panel))
+
+
+def transitions_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Expand weighted pairs (``weighted_transitions``) to one row per transition."""
+    return expand_weights(pairs.select("loan_id", "from_month", "to_month", "from_state", "to_state", "weight"))
 
 
 # ------------------------------------------------------------------ aggregates
@@ -101,8 +104,12 @@ def transition_matrix(panel: DataFrame) -> DataFrame:
     Pairs never seen are absent. from_state_total is a window sum over the
     aggregated pairs (at most 25 rows), which replaces the self-join.
     """
-    counts = (weighted_transitions(panel).groupBy("from_state", "to_state")
-              .agg(F.sum("weight").alias("transition_count")))
+    return matrix_from_pairs(weighted_transitions(panel))
+
+
+def matrix_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Pooled transition counts and probabilities from weighted pairs."""
+    counts = pairs.groupBy("from_state", "to_state").agg(F.sum("weight").alias("transition_count"))
     total = F.sum("transition_count").over(Window.partitionBy("from_state"))
     return (counts.withColumn("from_state_total", total)
             .withColumn("transition_probability", F.col("transition_count") / F.col("from_state_total"))

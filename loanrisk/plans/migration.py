@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +18,19 @@ def risk_migration_job(panel: DataFrame, out_dir: str) -> DataFrame:
 
     The transitions report is panel-sized and keeps its partitioning; the two
     matrix reports have at most 25 rows and are written as one file each. The
-    pair counts are computed once and persisted for the three outputs.
+    compressed pairs (one row per run of identical transitions) are computed
+    once and persisted while the three reports are written.
     """
-    matrix = migration.transition_matrix(panel).persist()
+    pairs = migration.weighted_transitions(panel).persist(StorageLevel.MEMORY_AND_DISK)
+    matrix = migration.matrix_from_pairs(pairs).persist()
     # Sorted by state pair; the loan and months break ties so the range partitioning
     # behind the sort can split the few, very unequal state pairs evenly.
-    transitions = migration.loan_transitions(panel).orderBy("from_state", "to_state", "loan_id", "from_month",
-                                                            "to_month")
+    transitions = migration.transitions_from_pairs(pairs).orderBy("from_state", "to_state", "loan_id",
+                                                                  "from_month", "to_month")
     storage.write_csv_report(transitions, f"{out_dir}/transitions", single_file=False)
     storage.write_csv_report(matrix.orderBy("from_state", "to_state"), f"{out_dir}/transition_matrix_long")
     storage.write_csv_report(migration.transition_matrix_wide(matrix), f"{out_dir}/transition_matrix_wide")
+    pairs.unpersist()
     return matrix
 
 
