@@ -1,6 +1,6 @@
 """Fixed vocabularies of the loan-risk domain.
 
-These values are part of the output contract of the reports (labels must
+These values are part of the output of the reports (labels must
 match character for character), so they live in one place.
 """
 
