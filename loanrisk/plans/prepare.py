@@ -79,6 +79,20 @@ def macro_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("matched", F.col("missing_indicators") < 5))
 
 
+def quarterly_macro_join(spark: SparkSession, data_dir: str, year: str = DEFAULT_MACRO_YEAR) -> DataFrame:
+    """Base rows with the quarterly GDP growth of their reporting quarter (the macro year only).
+
+    The quarterly table has at most four rows for one year, so it is broadcast.
+    """
+    base = inputs.modelling_base(spark, data_dir, year)
+    quarterly = (macro.macro_quarterly(tables.macro_observations(spark, data_dir))
+                 .filter(F.col("reporting_quarter").startswith(year)))
+    keyed = base.withColumn("reporting_quarter", macro.quarter_key("reporting_date"))
+    joined = keyed.join(F.broadcast(quarterly), "reporting_quarter", "left")
+    return joined.select("loan_id", "monthly_reporting_period", "reporting_month", "reporting_quarter",
+                         "gdp_growth")
+
+
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.duplicate_records(tables.tape_lines(spark, data_dir))
 
@@ -223,3 +237,20 @@ c AS (
 )
 SELECT source_file, line_number, reason FROM c WHERE reason IS NOT NULL
 """
+
+QUARTERLY_MACRO_JOIN_SQL = f"""
+WITH {BASE_CTES},
+q AS (
+  SELECT CAST(year(date) AS VARCHAR) || '-Q' || CAST(quarter(date) AS VARCHAR) AS reporting_quarter,
+         AVG(value) AS gdp_growth
+  FROM macro_values WHERE series_id = 'RGDPGR' GROUP BY 1
+)
+SELECT b.loan_id, b.monthly_reporting_period, b.reporting_month,
+       CAST(year(b.reporting_date) AS VARCHAR) || '-Q' || CAST(quarter(b.reporting_date) AS VARCHAR)
+         AS reporting_quarter,
+       q.gdp_growth
+FROM base b
+LEFT JOIN q ON q.reporting_quarter = CAST(year(b.reporting_date) AS VARCHAR) || '-Q'
+                                     || CAST(quarter(b.reporting_date) AS VARCHAR)
+           AND q.reporting_quarter LIKE '2025%'
+"""

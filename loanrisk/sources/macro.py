@@ -85,3 +85,17 @@ def macro_monthly(observations: DataFrame, series: dict[str, str] | None = None)
 def macro_for_year(monthly: DataFrame, year: str = DEFAULT_MACRO_YEAR) -> DataFrame:
     """Months whose key starts with the given year, in month order."""
     return monthly.filter(F.col("reporting_month").startswith(year)).orderBy("reporting_month")
+
+
+def quarter_key(date) -> F.Column:
+    """``yyyy-Qn`` of a date: the key that joins loans to quarterly series."""
+    d = F.col(date) if isinstance(date, str) else date
+    return F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
+
+
+def macro_quarterly(observations: DataFrame, series_id: str = "RGDPGR", name: str = "gdp_growth") -> DataFrame:
+    """Quarterly means of one series (identical raw rows once, non-numeric values NULL)."""
+    typed = typed_observations(observations).filter(F.col("series_id") == series_id)
+    return (typed.groupBy(quarter_key("date").alias("reporting_quarter"))
+            .agg(F.avg("value").alias(name))
+            .orderBy("reporting_quarter"))
