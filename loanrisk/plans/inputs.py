@@ -11,6 +11,7 @@ from loanrisk.sources import feed, macro, tables
 
 
 def loan_panel(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """The typed loan-month panel: one row per non-empty tape line, repeats kept."""
     return panel.loan_panel(tables.tape_lines(spark, data_dir), keep=keep)
 
 

@@ -17,53 +17,65 @@ from loanrisk.plans.prepare import DELIVERY_RANK_EXPR
 
 
 def scorecard_pd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every base record scored with the fixed scorecard: pd, prediction, pd_band."""
     return inputs.scorecard_rows(spark, data_dir).select(
         "loan_id", "monthly_reporting_period", "reporting_month", LABEL, "pd", "prediction", "pd_band")
 
 
 def scorecard_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every base record's EAD, LGD and expected loss under the scorecard PD."""
     return inputs.scorecard_rows(spark, data_dir).select(
         "loan_id", "monthly_reporting_period", "reporting_month", "pd", "pd_band", "ead", "lgd", "expected_loss")
 
 
 def expected_loss_by_month_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, mean PD, exposure and expected loss per month and PD band."""
     return loss.expected_loss_by_month_band(inputs.scorecard_rows(spark, data_dir))
 
 
 def stressed_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly expected loss under the base LGD and under the stressed LGD."""
     return loss.stressed_expected_loss(inputs.scorecard_rows(spark, data_dir))
 
 
 def pd_calibration_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted versus observed serious-delinquency rate per PD band."""
     return loss.pd_calibration_by_band(inputs.scorecard_rows(spark, data_dir))
 
 
 def population_stability_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PSI of each month's credit-score band mix against the first month's."""
     return loss.population_stability_index(inputs.modelling_base(spark, data_dir))
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kolmogorov-Smirnov separation of scorecard PD between the two label classes."""
     return evaluation.ks_statistic(inputs.scorecard_rows(spark, data_dir))
 
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact area under the ROC curve of scorecard PD, ties counting one half."""
     return evaluation.roc_auc_exact(inputs.scorecard_rows(spark, data_dir))
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve on at most 1,000 PD thresholds, as the training job reports it."""
     auc = evaluation.roc_auc_binned(inputs.scorecard_rows(spark, data_dir))
     return spark.createDataFrame([(auc,)], "area_under_curve double")
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of base records whose scorecard prediction equals the label."""
     return evaluation.accuracy(inputs.scorecard_rows(spark, data_dir))
 
 
 def model_weighted_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision of the scorecard prediction weighted by true class share."""
     return evaluation.weighted_precision(inputs.scorecard_rows(spark, data_dir))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per (label, scorecard prediction) pair."""
     return evaluation.confusion_matrix(inputs.scorecard_rows(spark, data_dir))
 
 
@@ -92,6 +104,7 @@ def growth_adjusted_loss(book: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def growth_adjusted_portfolio_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected loss by PD band of the book, of new originations not in it, and of both together."""
     book = inputs.latest_snapshot(spark, data_dir, columns=BOOK_COLUMNS)
     return growth_adjusted_loss(book, inputs.parseable_events(spark, data_dir))
 

@@ -30,15 +30,18 @@ def risk_migration_job(panel: DataFrame, out_dir: str) -> DataFrame:
     storage.write_csv_report(transitions, f"{out_dir}/transitions", single_file=False)
     storage.write_csv_report(matrix.orderBy("from_state", "to_state"), f"{out_dir}/transition_matrix_long")
     storage.write_csv_report(migration.transition_matrix_wide(matrix), f"{out_dir}/transition_matrix_wide")
+    matrix.unpersist()
     pairs.unpersist()
     return matrix
 
 
 def loan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a loan's consecutive dated records: the observed state transitions."""
     return migration.loan_transitions(inputs.loan_panel(spark, data_dir))
 
 
 def risk_migration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the migration job (transitions, long and wide CSV reports) and return the long matrix read back."""
     out = new_run_folder(spark, "risk_migration")
     risk_migration_job(inputs.loan_panel(spark, data_dir), out)
     schema = ("from_state string, to_state string, transition_count bigint, from_state_total bigint, "
@@ -47,18 +50,22 @@ def risk_migration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transition_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled transition probabilities as a from-state x to-state table."""
     return migration.transition_matrix_wide(migration.transition_matrix(inputs.loan_panel(spark, data_dir)))
 
 
 def monthly_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition counts and probabilities per starting month."""
     return migration.monthly_roll_rates(inputs.loan_panel(spark, data_dir))
 
 
 def cure_rates_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delinquent records return to Current, by state and credit-score band."""
     return migration.cure_rates_by_score_band(inputs.loan_panel(spark, data_dir))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitions between records more than one calendar month apart, with the months skipped."""
     return migration.reporting_gaps(inputs.loan_panel(spark, data_dir))
 
 
@@ -67,15 +74,18 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_step_migration(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
+    """Transition probabilities over 1..steps months: powers of the pooled matrix."""
     return migration.multi_step_migration(_matrix(spark, data_dir), steps)
 
 
 def state_distribution_forecast(spark: SparkSession, data_dir: str, steps: int = 12) -> DataFrame:
+    """The latest month's state mix projected month by month through the matrix."""
     panel = inputs.loan_panel(spark, data_dir)
     return migration.state_distribution_forecast(panel, migration.transition_matrix(panel), steps)
 
 
 def lifetime_default_curve(spark: SparkSession, data_dir: str, months: int = 36) -> DataFrame:
+    """Probability of reaching 90+ DPD within k months, by starting state."""
     return migration.lifetime_default_curve(_matrix(spark, data_dir), months)
 
 

@@ -37,7 +37,11 @@ def pd_model_training_job(spark: SparkSession, base: DataFrame, out_dir: str, fr
     rows = model.prepare_training_rows(base)
     sample = model.train_test_split(model.training_sample(rows, fraction, seed), train_fraction, seed)
     sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
-    model.require_two_classes(sample)
+    try:
+        model.require_two_classes(sample)
+    except ValueError:
+        sample.unpersist()
+        raise
     train = sample.filter(F.col("split") == "train").drop("split")
     test = sample.filter(F.col("split") == "test").drop("split")
     counts = {r["split"]: r["n"] for r in sample.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -79,6 +83,7 @@ def _train(spark: SparkSession, data_dir: str) -> dict:
 
 
 def pd_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate and store the PD model; return its metrics record."""
     out = _train(spark, data_dir)
     return spark.read.json(out["paths"]["metrics"], schema=(
         "model_type string, label string, train_rows bigint, test_rows bigint, area_under_curve double, "
@@ -86,6 +91,7 @@ def pd_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictions_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up-to-10,000 scored evaluation rows the training job exports, read back."""
     out = _train(spark, data_dir)
     schema = (f"loan_id string, reporting_month string, {LABEL} int, prediction double, pd double, "
               "pd_band string, expected_loss double")
@@ -104,27 +110,33 @@ def evaluation_set(spark: SparkSession, data_dir: str, fraction: float = 0.10,
 
 
 def normalized_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled base rows with placeholder category codes mapped to 'Missing'."""
     return inputs.training_rows(spark, data_dir).select(*ROW_COLUMNS)
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label value; fails when fewer than two label values occur."""
     return model.require_two_classes(inputs.training_rows(spark, data_dir))
 
 
 def training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeatable 10% modelling sample of the labelled rows."""
     return model.training_sample(inputs.training_rows(spark, data_dir)).select(*ROW_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling sample with its repeatable 75/25 train/test assignment."""
     sample = model.training_sample(inputs.training_rows(spark, data_dir))
     return model.train_test_split(sample).select(*ROW_COLUMNS, "split")
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index of every category value learned on all labelled rows."""
     return model.category_index(inputs.training_rows(spark, data_dir))
 
 
 def numeric_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill value (mean of observed values) of every numeric model feature."""
     return model.numeric_imputation(inputs.modelling_base(spark, data_dir))
 
 
@@ -162,16 +174,19 @@ MLE_TOL = 1e-12
 
 
 def fit_full_model(spark: SparkSession, data_dir: str):
+    """The PD pipeline fitted to convergence on all labelled rows, with those rows."""
     rows = stored_training_rows(spark, data_dir, "pd_model_full")
     return rows, model.fit_pd_model(rows, MLE_MAX_ITER, MLE_TOL, row_count=rows.count())
 
 
 def pd_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and coefficients of the PD model fitted on all labelled rows."""
     _, fitted = fit_full_model(spark, data_dir)
     return model.model_coefficients(fitted)
 
 
 def model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled row scored by the fully fitted model: margin, PD, prediction, band."""
     rows, fitted = fit_full_model(spark, data_dir)
     return model.score_with_model(fitted, rows).select(
         "loan_id", "monthly_reporting_period", LABEL, "raw_score", "pd", "prediction", "pd_band")

@@ -12,6 +12,7 @@ from loanrisk.plans.inputs import BASE_CTES
 
 
 def portfolio_reports(base: DataFrame) -> dict[str, DataFrame]:
+    """Every portfolio report of the base, by report name."""
     counts = portfolio.risk_state_by_month(base)
     return {
         "delinquency_counts": portfolio.delinquency_counts(base),
@@ -35,54 +36,67 @@ def _base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delinquency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base records per raw delinquency value, NULL first."""
     return portfolio.delinquency_counts(_base(spark, data_dir))
 
 
 def risk_state_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base records per reporting month and risk state."""
     return portfolio.risk_state_by_month(_base(spark, data_dir))
 
 
 def risk_state_by_month_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base records per month as a month x risk-state table, absent cells 0."""
     return portfolio.risk_state_by_month_wide(portfolio.risk_state_by_month(_base(spark, data_dir)), RISK_STATES)
 
 
 def portfolio_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base records per property state, largest first."""
     return portfolio.portfolio_by_state(_base(spark, data_dir))
 
 
 def delinquency_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and serious-delinquency rate per credit-score band."""
     return portfolio.delinquency_by_band(_base(spark, data_dir), "credit_score_band")
 
 
 def delinquency_by_ltv_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and serious-delinquency rate per LTV band."""
     return portfolio.delinquency_by_band(_base(spark, data_dir), "ltv_band")
 
 
 def monthly_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: records, balance, mean score, mean LTV, delinquency rate (through Spark SQL)."""
     return portfolio.monthly_portfolio_summary(_base(spark, data_dir))
 
 
 def risk_grid_score_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records, balance and delinquency rate for every score band x LTV band pair."""
     return portfolio.risk_grid(_base(spark, data_dir))
 
 
 def servicer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten servicers by balance per month with their share of the month's balance."""
     return portfolio.servicer_concentration(_base(spark, data_dir))
 
 
 def vintage_delinquency_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serious-delinquency rate by origination year and loan age."""
     return portfolio.vintage_delinquency_curve(_base(spark, data_dir))
 
 
 def state_balance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outstanding and seriously delinquent balance per property state and month."""
     return portfolio.state_balance_by_month(_base(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of score and LTV per month."""
     return portfolio.approx_score_quantiles(_base(spark, data_dir))
 
 
 def approx_distinct_loans_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records (exact) and distinct loans (HyperLogLog++) per reporting month."""
     return portfolio.approx_distinct_loans_by_month(inputs.loan_panel(spark, data_dir))
 
 

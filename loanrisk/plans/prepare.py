@@ -55,18 +55,22 @@ def prepare_modelling_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the tape as read (empty lines are not rows) and its declared width of 108 columns."""
     return tape.tape_profile(tables.tape_lines(spark, data_dir))
 
 
 def loan_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed loan-month panel: one row per non-empty tape line, repeats kept."""
     return inputs.loan_panel(spark, data_dir)
 
 
 def macro_align(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The macro series aligned on observation date, one value column per series id."""
     return macro.macro_align(tables.macro_observations(spark, data_dir))
 
 
 def macro_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of the five indicators, renamed for the loan panel."""
     return inputs.monthly_macro(spark, data_dir)
 
 
@@ -94,14 +98,17 @@ def quarterly_macro_join(spark: SparkSession, data_dir: str, year: str = DEFAULT
 
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan-months delivered on more than one line, with line and version counts and their files."""
     return panel.duplicate_records(tables.tape_lines(spark, data_dir))
 
 
 def delivery_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: lines, undated lines, lines older than the delivery's quarter, month range."""
     return panel.delivery_lateness(tables.tape_lines(spark, data_dir))
 
 
 def latest_loan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's most recent record (latest month, then the line delivered last)."""
     return inputs.latest_snapshot(spark, data_dir)
 
 
@@ -113,6 +120,7 @@ def validate_tape_job(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def tape_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed tape lines with their first failing check, written to a quarantine table and read back."""
     out = new_run_folder(spark, "tape_validation")
     validate_tape_job(tables.tape_lines(spark, data_dir), out)
     return spark.read.parquet(f"{out}/quarantine").select("source_file", "line_number", "reason")

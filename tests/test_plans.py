@@ -27,6 +27,7 @@ def test_each_line_is_split_once_even_under_filters(spark, sf0001):
 
 
 def test_transition_scan_reads_only_the_record(spark, sf0001):
+    spark.catalog.clearCache()
     plan = _physical(migration._matrix(spark, sf0001))
     assert "ReadSchema: struct<record:string>" in plan or "struct<record:string>" in plan
     assert plan.count("FileScan") == 1  # both kinds of pairs come from one pass
