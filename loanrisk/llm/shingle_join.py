@@ -6,7 +6,8 @@ segments hold the same subset: two sets link only if they share one of the
 subsets indexed for each. A set indexes as few subsets as that guarantee allows,
 and the cheapest: those with shingles that are rare in the corpus. A set whose
 shingles fall into too few segments indexes each subset with its one-deletion
-neighbourhood as well. Every candidate pair is then compared in full.
+neighbourhood as well. Candidate pairs whose sizes or sketches already prove too
+many differences fall away, and the others are compared in full.
 
 Copies are one set. The members of a subset's posting list are compared with
 one of them first; only members that this leaves in different components are
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.components import connected_components
@@ -34,6 +35,8 @@ from loanrisk.sources.tables import read_table
 WORDS = 5
 #: Linked sets share at least 4/5 of their union, so they differ in at most a quarter of either one's size.
 SIMILARITY = (4, 5)
+#: Bits of a set's sketch: which cells of the universe hold an odd number of its shingles.
+SKETCH_BITS = 11
 #: Bits of the table that counts shingles of the whole corpus.
 COUNT_BITS = 20
 _PRIME = 0x9E3779B97F4A7C15
@@ -138,27 +141,45 @@ def subset_keys(shingles: np.ndarray, common: np.ndarray, density: float = 0.5)
 
 
 def digest_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a digest of the set in two halves, and the set's ``keys``."""
+    """``doc_id``, ``n_shingles``, a digest of the set in two halves, its ``sketch`` and its ``keys``."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
-            sizes, first, second, keys = [], [], [], []
+            sizes, first, second, odd, keys = [], [], [], [], []
             for shingles in shingle_sets(part.column("text").to_pylist()):
                 sizes.append(len(shingles))
                 first.append(int(shingles.sum(dtype=np.uint64)))
                 second.append(int(_mix(shingles).sum(dtype=np.uint64)))
+                odd.append(np.bincount(shingles >> np.uint64(64 - SKETCH_BITS), minlength=1 << SKETCH_BITS) & 1)
                 keys.append(subset_keys(shingles, shared.value))
+            sketches = np.packbits(np.array(odd, np.uint8), axis=1).view(np.int64)
             offsets = np.cumsum([0, *map(len, keys)])
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(np.array(first, np.uint64).view(np.int64)),
                  pa.array(np.array(second, np.uint64).view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1) * sketches.shape[1], pa.int32()),
+                                          pa.array(sketches.ravel())),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                           pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))],
-                ["doc_id", "n_shingles", "first", "second", "keys"])
+                ["doc_id", "n_shingles", "first", "second", "sketch", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        digest, "doc_id long, n_shingles long, first long, second long, keys array<long>")
+        digest, "doc_id long, n_shingles long, first long, second long, sketch array<long>, keys array<long>")
+
+
+def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` that sizes and sketches don't rule out. Every cell that is odd in one of two
+    sets alone holds at least one difference, so no similar pair is lost."""
+    share, whole = SIMILARITY
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                       F.col("sketch").alias(f"sketch_{side}")), side)
+    odd = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
+                      F.lit(0).cast("long"), lambda total, n: total + n)
+    sizes, smaller = F.col("size_a") + F.col("size_b"), F.least("size_a", "size_b")
+    return pairs.where((smaller * whole >= F.greatest("size_a", "size_b") * share)
+                       & (odd * (whole + share) <= sizes * (whole - share))).select("a", "b").distinct()
 
 
 def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -194,10 +215,11 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
                     f"{folder}/copies")
     keys = sets.join(copies.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
         F.explode("keys").alias("key"), F.col("doc_id").alias("a"))
-    lists = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b <> last")
-    postings = stored(keys.join(lists.select("key", "b"), "key"), f"{folder}/postings")
-    tried = stored(postings.where("a <> b").select("a", "b").distinct(), f"{folder}/tried")
-    links = stored(similar(tried, docs), f"{folder}/links")
+    of_key = Window.partitionBy("key")
+    postings = stored(keys.select("key", "a", F.min("a").over(of_key).alias("b"), F.max("a").over(of_key).alias("last")
+                                  ).where("b <> last").drop("last"), f"{folder}/postings")
+    tried = postings.where("a <> b").select("a", "b").distinct()
+    links = stored(similar(stored(plausible(tried, sets), f"{folder}/tried"), docs), f"{folder}/links")
     found = stored(connected_components(links, f"{folder}/near"), f"{folder}/found")
 
     placed = postings.select("key", "a").join(found.withColumnRenamed("id", "a"), "a", "left").select(
@@ -206,7 +228,7 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
     open_lists = stored(placed.join(mixed.select("key"), "key", "left_semi"), f"{folder}/open")
     others = open_lists.select("key", F.col("a").alias("b"), F.col("component").alias("other"))
     rest = open_lists.join(others, "key").where("component <> other and b < a").select("a", "b").distinct()
-    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), f"{folder}/rest")
+    rest = stored(plausible(rest, sets), f"{folder}/rest")
     more = stored(similar(rest, docs), f"{folder}/more")
 
     exact = sets.where("n_shingles > 0").join(copies, ["first", "second"]).select(
