@@ -18,11 +18,12 @@ per member, not per pair, and no link between components is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.components import connected_components
@@ -37,6 +38,8 @@ WORDS = 5
 SIMILARITY = (4, 5)
 #: Bits of a set's sketch: which cells of the universe hold an odd number of its shingles.
 SKETCH_BITS = 11
+#: Residues of document ids that tell which texts a comparison may need.
+RESIDUES = 1 << 18
 #: Bits of the table that counts shingles of the whole corpus.
 COUNT_BITS = 20
 _PRIME = 0x9E3779B97F4A7C15
@@ -87,22 +90,29 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """About how often shingles occur in the corpus, by the top bits of their hash.
 
-    Each task counts all of its shingles in a table of fixed size and reports the
-    entries that stand out; what stands out nowhere is rare and counts as 0.
+    Each task counts all of its shingles in a table of fixed size; the tables are added up in slices.
     """
+    entries, slices = 1 << COUNT_BITS, 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        counts = np.zeros(entries, np.int64)
         for part in (part for batch in batches for part in text_slices(batch)):
             hashes, _ = shingle_hashes(part.column("text").to_pylist())
-            counts += np.bincount(hashes >> np.uint64(64 - COUNT_BITS), minlength=1 << COUNT_BITS)
-        found = np.flatnonzero(counts > 16 + 4 * counts.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["entry", "n"])
+            counts += np.bincount(hashes >> np.uint64(64 - COUNT_BITS), minlength=entries)
+        yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int64()), pa.array(
+            [part.astype("<i8").tobytes() for part in np.split(counts, slices)])], ["slice", "counts"])
 
-    table = np.zeros(1 << COUNT_BITS, np.int64)
-    for entry, n in docs.select("text").mapInArrow(count, "entry long, n long").groupBy("entry").sum("n").collect():
-        table[entry] = n
-    return table
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            sums[row["slice"]] = sums.get(row["slice"], 0) + np.frombuffer(row["counts"], "<i8")
+        for number, counts in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([counts.tobytes()])], ["slice", "counts"])
+
+    layout, table = "slice long, counts binary", np.zeros((slices, entries // slices), np.int64)
+    for row in docs.select("text").mapInArrow(count, layout).repartition("slice").mapInArrow(add, layout).collect():
+        table[row.slice] = np.frombuffer(row.counts, "<i8")
+    return table.ravel()
 
 
 def subset_keys(shingles: np.ndarray, common: np.ndarray, density: float = 0.5) -> np.ndarray:
@@ -168,6 +178,16 @@ def digest_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
         digest, "doc_id long, n_shingles long, first long, second long, sketch array<long>, keys array<long>")
 
 
+def _odd_cells(sketch: str, other: str, size: int) -> Column:
+    return reduce(Column.__add__, (F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other)[i])) for i in range(size)))
+
+
+def _short(sketch: str, size: int = 4) -> Column:
+    """The sketch over fewer, larger cells."""
+    whole = (1 << SKETCH_BITS) // 64
+    return F.array(*(reduce(Column.bitwiseXOR, (F.col(sketch)[i] for i in range(k, whole, size))) for k in range(size)))
+
+
 def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` that sizes and sketches don't rule out. Every cell that is odd in one of two
     sets alone holds at least one difference, so no similar pair is lost."""
@@ -175,8 +195,7 @@ def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"),
                                        F.col("sketch").alias(f"sketch_{side}")), side)
-    odd = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)).cast("long")),
-                      F.lit(0).cast("long"), lambda total, n: total + n)
+    odd = _odd_cells("sketch_a", "sketch_b", (1 << SKETCH_BITS) // 64)
     sizes, smaller = F.col("size_a") + F.col("size_b"), F.least("size_a", "size_b")
     return pairs.where((smaller * whole >= F.greatest("size_a", "size_b") * share)
                        & (odd * (whole + share) <= sizes * (whole - share))).select("a", "b").distinct()
@@ -198,7 +217,10 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 links.append(both > 0 and whole * both >= share * (len(ours) + len(known) - both))
             yield part.select(["a", "b"]).filter(pa.array(links, pa.bool_()))
 
+    # Few texts take part as a rule. Most others are told by their id's residue, of which there is a fixed number.
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.pmod("id", F.lit(RESIDUES)).alias("residue"))
+    texts = texts.join(F.broadcast(wanted.distinct()), F.pmod("id", F.lit(RESIDUES)) == F.col("residue"), "left_semi")
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
@@ -214,20 +236,25 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
     copies = stored(sets.where("n_shingles > 0").groupBy("first", "second").agg(F.min("doc_id").alias("set_id")),
                     f"{folder}/copies")
     keys = sets.join(copies.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
-        F.explode("keys").alias("key"), F.col("doc_id").alias("a"))
+        F.explode("keys").alias("key"), F.col("doc_id").alias("a"), F.col("n_shingles").cast("int").alias("size"))
     of_key = Window.partitionBy("key")
-    postings = stored(keys.select("key", "a", F.min("a").over(of_key).alias("b"), F.max("a").over(of_key).alias("last")
+    postings = stored(keys.select("key", "a", "size", F.min("a").over(of_key).alias("b"), F.max("a").over(of_key).alias("last")
                                   ).where("b <> last").drop("last"), f"{folder}/postings")
     tried = postings.where("a <> b").select("a", "b").distinct()
     links = stored(similar(stored(plausible(tried, sets), f"{folder}/tried"), docs), f"{folder}/links")
     found = stored(connected_components(links, f"{folder}/near"), f"{folder}/found")
 
-    placed = postings.select("key", "a").join(found.withColumnRenamed("id", "a"), "a", "left").select(
-        "key", "a", F.coalesce("component", "a").alias("component"))
+    placed = postings.select("key", "a", "size").join(found.withColumnRenamed("id", "a"), "a", "left").select(
+        "key", "a", "size", F.coalesce("component", "a").alias("component"))
+    sketches = sets.select(F.col("doc_id").alias("a"), _short("sketch").alias("sketch"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_lists = stored(placed.join(mixed.select("key"), "key", "left_semi"), f"{folder}/open")
-    others = open_lists.select("key", F.col("a").alias("b"), F.col("component").alias("other"))
-    rest = open_lists.join(others, "key").where("component <> other and b < a").select("a", "b").distinct()
+    open_lists = stored(placed.join(mixed.select("key"), "key", "left_semi").join(sketches, "a"), f"{folder}/open")
+    others = open_lists.select("key", F.col("a").alias("b"), F.col("component").alias("other"),
+                               F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
+    share, whole = SIMILARITY
+    near = (F.least("size", "other_size") * whole >= F.greatest("size", "other_size") * share) & (
+        _odd_cells("sketch", "other_sketch", 4) * (whole + share) <= (F.col("size") + F.col("other_size")) * (whole - share))
+    rest = open_lists.join(others, "key").where("component <> other and b < a").where(near).select("a", "b").distinct()
     rest = stored(plausible(rest, sets), f"{folder}/rest")
     more = stored(similar(rest, docs), f"{folder}/more")
 
