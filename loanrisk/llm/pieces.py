@@ -25,6 +25,8 @@ from loanrisk.llm.word_ids import KnownWords, close_texts
 from loanrisk.sources.tables import read_table
 
 MARK = "▁"
+#: Bytes of text encoded at a time: every byte keeps its source position meanwhile.
+SLICE = 1 << 20
 #: A run of marks with the word behind it.
 WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
@@ -175,7 +177,7 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _model(model)
         end = pieces.library.eos_id()
-        for part in (part for batch in batches for part in text_slices(batch)):
+        for part in (part for batch in batches for part in text_slices(batch, limit=SLICE)):
             texts = [text or "" for text in part.column("text").to_pylist()]
             ids, starts, ends, per_text = pieces.encode(texts)
             offsets = pa.array(np.concatenate([[0], np.cumsum(per_text + 1)]), pa.int32())

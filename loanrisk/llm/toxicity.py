@@ -25,6 +25,8 @@ from loanrisk.sources.tables import read_table
 #: Labelled documents the chain is fitted on, and word features it looks at, at most.
 MAX_ROWS, CANDIDATES, FEATURES = 20_000, 8192, 256
 FOLDS = 3
+#: Chi-square that one feature in a thousand exceeds by chance.
+CHANCE = 10.83
 #: Terms that tell the category of a document labelled toxic.
 CATEGORY_TERMS = {"insult": ["idiot", "moron", "loser", "clown", "scum"],
                   "contempt": ["stupid", "pathetic", "worthless", "trash", "disgusting"]}
@@ -60,7 +62,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit_linear(rows: np.ndarray, labels: np.ndarray, penalty: float = 1.0, steps: int = 8) -> np.ndarray:
+def _fit_linear(rows: np.ndarray, labels: np.ndarray, penalty: float = 0.1, steps: int = 12) -> np.ndarray:
     """Weights (the last is the intercept) of a ridge logistic model, by Newton's method."""
     rows = np.column_stack([rows, np.ones(len(rows))]).astype(np.float32)
     ridge = np.full(rows.shape[1], penalty)
@@ -130,11 +132,13 @@ def fit_chain(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> T
 
 
 def _most_telling(table: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The features whose presence depends most on the label (by chi-square)."""
+    """The features that speak most for the label (by chi-square), without those that chance explains."""
     with_label, total = table[labels == 1].sum(0), table.sum(0)
     expected = total * labels.mean()
     chi = (with_label - expected) ** 2 / np.maximum(expected * (1 - total / len(table)), 1e-9)
-    return np.sort(np.argsort(-np.where(with_label > expected, chi, 0), kind="stable")[:FEATURES])
+    chi = np.where(with_label > expected, chi, 0)
+    best = np.argsort(-chi, kind="stable")[:FEATURES]
+    return np.sort(best[chi[best] > CHANCE])
 
 
 def _fit_links(rows: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:

@@ -10,10 +10,6 @@ from itertools import chain
 
 import numpy as np
 
-#: Distinct words a worker remembers before it starts afresh.
-MAX_WORDS = 1_200_000
-
-
 class _Index(dict):
     """Numbers words in order of first sight; ``fresh`` lists those without ids yet."""
 
@@ -30,9 +26,10 @@ class KnownWords:
     """Codes of words, each made once. Subclasses say how words are coded."""
 
     dtype = np.uint32
+    #: Distinct words a worker remembers before it starts afresh.
+    max_words = 400_000
 
-    def __init__(self, max_words: int = MAX_WORDS) -> None:
-        self.max_words = max_words
+    def __init__(self) -> None:
         self._forget()
 
     def _forget(self) -> None:
@@ -83,6 +80,8 @@ def _units(word: str) -> int:
 class WordIds(KnownWords):
     """Encodes texts with the tokenizer in ``path``; exact for tokenizers that drop white space."""
 
+    max_words = 900_000  # these take longest to code
+
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
