@@ -30,7 +30,7 @@ MANIFEST = "file string, first_doc_id long, documents long, tokens long"
 READ_IDS = 4 << 20
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` so that no part with several rows holds over ``limit`` bytes of text."""
     sizes = np.diff(np.frombuffer(batch.column(column).cast(pa.large_string()).buffers()[1], np.int64,
                                   len(batch) + 1)) if len(batch) else np.zeros(0, np.int64)

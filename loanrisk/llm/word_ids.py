@@ -27,7 +27,7 @@ class KnownWords:
 
     dtype = np.uint32
     #: Distinct words a worker remembers before it starts afresh.
-    max_words = 400_000
+    max_words = 200_000
 
     def __init__(self) -> None:
         self._forget()
@@ -80,7 +80,7 @@ def _units(word: str) -> int:
 class WordIds(KnownWords):
     """Encodes texts with the tokenizer in ``path``; exact for tokenizers that drop white space."""
 
-    max_words = 900_000  # these take longest to code
+    max_words = 700_000  # these take longest to code
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer

@@ -72,7 +72,7 @@ def test_benchmark_words_are_hit_wherever_a_window_occurs(spark, folder):
         hit, names = set(), set()
         for start in range(len(words)):
             for size in {len(w) for w in windows}:
-                if tuple(words[start:start + size]) in windows:
+                if start + size <= len(words) and tuple(words[start:start + size]) in windows:
                     hit |= set(range(start, start + size))
                     names |= windows[tuple(words[start:start + size])]
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(hit), sorted(names))
