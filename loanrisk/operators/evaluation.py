@@ -76,7 +76,7 @@ def ks_statistic(scored: DataFrame, score: str = "pd", label: str = LABEL) -> Da
     cum = running_totals(by, score, ["pos", "neg"])
     totals = by.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     p, n = totals.select("P").scalar(), totals.select("N").scalar()
-    gap = F.abs(F.col("cum_pos") / p - F.col("cum_neg") / n)
+    gap = F.abs(F.try_divide("cum_pos", p) - F.try_divide("cum_neg", n))
     agg = cum.agg(F.max(gap).alias("_ks"), F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     ks = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_ks"))
     return agg.select(ks.alias("ks"), F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),

@@ -19,8 +19,8 @@ def portfolio_reports(base: DataFrame) -> dict[str, DataFrame]:
         "risk_state_by_month": counts,
         "risk_state_by_month_wide": portfolio.risk_state_by_month_wide(counts, RISK_STATES),
         "portfolio_by_state": portfolio.portfolio_by_state(base),
-        "credit_score_band_delinquency": portfolio.delinquency_by_band(base, "credit_score_band"),
-        "ltv_band_delinquency": portfolio.delinquency_by_band(base, "ltv_band"),
+        "delinquency_by_score_band": portfolio.delinquency_by_band(base, "credit_score_band"),
+        "delinquency_by_ltv_band": portfolio.delinquency_by_band(base, "ltv_band"),
         "monthly_portfolio_summary": portfolio.monthly_portfolio_summary(base),
     }
 
@@ -121,7 +121,7 @@ SELECT ltv_band, COUNT(*) AS loan_records, AVG(is_seriously_delinquent) AS serio
 FROM base GROUP BY 1 ORDER BY 1"""
 
 MONTHLY_PORTFOLIO_SUMMARY_REFERENCE_SQL = f"""WITH {BASE_CTES}
-SELECT reporting_month, COUNT(*) AS loan_records, SUM(current_actual_upb) AS total_current_upb,
+SELECT reporting_month, COUNT(*) AS loan_records, COALESCE(SUM(current_actual_upb), 0.0) AS total_current_upb,
        AVG(borrower_credit_score) AS average_credit_score, AVG(original_ltv) AS average_original_ltv,
        AVG(is_seriously_delinquent) AS serious_delinquency_rate
 FROM base GROUP BY 1 ORDER BY 1"""

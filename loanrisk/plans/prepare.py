@@ -157,7 +157,7 @@ s4 AS (SELECT date, value AS MORTGAGE30US FROM macro_values WHERE series_id = 'M
 s5 AS (SELECT date, value AS RGDPGR FROM macro_values WHERE series_id = 'RGDPGR'),
 s6 AS (SELECT date, value AS UNRATE FROM macro_values WHERE series_id = 'UNRATE')
 SELECT COALESCE(s1.date, s2.date, s3.date, s4.date, s5.date, s6.date) AS date,
-       CPIAUCSL, CSUSHPISA, FEDFUNDS, MORTGAGE30US, RGDPGR, UNRATE
+       CSUSHPISA, CPIAUCSL, FEDFUNDS, MORTGAGE30US, RGDPGR, UNRATE
 FROM s1
 FULL OUTER JOIN s2 ON s2.date = s1.date
 FULL OUTER JOIN s3 ON s3.date = COALESCE(s1.date, s2.date)

@@ -16,6 +16,8 @@ from loanrisk.functions.bands import month_key
 
 # Each series becomes one output column, so the series list is checked before it is gathered.
 MAX_SERIES = 1000
+# The aligned table starts with these columns; other series follow in order of their ids.
+ALIGNED_SERIES = ["CSUSHPISA", "CPIAUCSL", "FEDFUNDS", "MORTGAGE30US", "RGDPGR", "UNRATE"]
 
 
 def typed_observations(observations: DataFrame) -> DataFrame:
@@ -49,14 +51,15 @@ def macro_align(observations: DataFrame, series: list[str] | None = None) -> Dat
     Equivalent to full-outer-joining the per-series tables on date: identical
     raw rows count once, and a series with several values on one date yields one
     row per combination. Done as one grouping on date instead of a chain of
-    joins; ``series`` fixes the columns (default: the ids present, sorted).
+    joins; ``series`` fixes the columns (default: the ids present, the usual ones first).
     """
     typed = typed_observations(observations)
     if series is None:
         ids = typed.select("series_id").distinct()
         if ids.count() > MAX_SERIES:
             raise ValueError(f"more than {MAX_SERIES} macro series; pass the series to align explicitly")
-        series = sorted(r[0] for r in ids.collect())
+        found = {r[0] for r in ids.collect()}
+        series = [s for s in ALIGNED_SERIES if s in found] + sorted(found - set(ALIGNED_SERIES))
     grouped = typed.groupBy("date").agg(*[
         F.collect_list(F.when(F.col("series_id") == s, F.struct(F.col("value").alias("v")))).alias(s)
         for s in series
@@ -71,10 +74,11 @@ def macro_monthly(observations: DataFrame, series: dict[str, str] | None = None)
     """Monthly means of each series, renamed to loan-panel indicator names.
 
     One row per month in which any of the chosen series has a row; a month
-    without values of a series gets NULL for it. Other series are ignored.
+    without values of a series gets NULL for it. Other series and rows without a
+    readable date are ignored.
     """
     series = series or MACRO_SERIES
-    typed = typed_observations(observations).filter(F.col("series_id").isin(list(series)))
+    typed = typed_observations(observations).filter(F.col("series_id").isin(list(series)) & F.col("date").isNotNull())
     return (typed.withColumn("reporting_month", month_key("date"))
             .groupBy("reporting_month")
             .agg(*[F.avg(F.when(F.col("series_id") == sid, F.col("value"))).alias(name)

@@ -21,7 +21,7 @@ def csv_snapshot_writer(out_dir: str, flatten: bool = True):
     """foreachBatch function: one CSV folder (with header) per batch id."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = flatten_window(batch) if flatten else batch
-        out.coalesce(1).write.mode("overwrite").option("header", "true").csv(batch_folder(out_dir, batch_id))
+        out.write.mode("overwrite").option("header", "true").csv(batch_folder(out_dir, batch_id))
     return write
 
 
