@@ -124,16 +124,25 @@ def fit_chain(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> T
         encode, f"text binary, {kinds}").toArrow() if features else None
     if not found:
         return ToxicityChain([], [np.zeros(i + 1) for i in range(len(CATEGORIES))])
-    table = np.unpackbits(np.array([np.frombuffer(x, np.uint8) for x in found.column("text").to_pylist()]), axis=1,
-                          count=len(features)).view(bool)
+    # The driver keeps the table packed: a bit for each document and feature.
+    table = np.frombuffer(b"".join(found.column("text").to_pylist()), np.uint8).reshape(found.num_rows, -1)
     truth = np.column_stack([found.column(c).to_numpy() for c in CATEGORIES])
-    chosen = _most_telling(table, truth[:, -1])
-    return ToxicityChain([features[i] for i in chosen], _fit_links(table[:, chosen], truth))
+    chosen = _most_telling(table, truth[:, -1], len(features))
+    rows = table[:, chosen >> 3] >> (7 - (chosen & 7)).astype(np.uint8) & 1
+    return ToxicityChain([features[i] for i in chosen], _fit_links(rows, truth))
 
 
-def _most_telling(table: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _occurrences(table: np.ndarray, features: int) -> np.ndarray:
+    """How many rows of the packed ``table`` have each feature."""
+    counts = np.zeros(features, np.int64)
+    for start in range(0, len(table), 1024):
+        counts += np.unpackbits(table[start:start + 1024], axis=1, count=features).sum(0, dtype=np.int64)
+    return counts
+
+
+def _most_telling(table: np.ndarray, labels: np.ndarray, features: int) -> np.ndarray:
     """The features that speak most for the label (by chi-square), without those that chance explains."""
-    with_label, total = table[labels == 1].sum(0), table.sum(0)
+    with_label, total = _occurrences(table[labels == 1], features), _occurrences(table, features)
     expected = total * labels.mean()
     chi = (with_label - expected) ** 2 / np.maximum(expected * (1 - total / len(table)), 1e-9)
     chi = np.where(with_label > expected, chi, 0)
