@@ -48,9 +48,6 @@ DERIVED_COLUMNS = [
 ]
 PANEL_COLUMNS = TYPED_COLUMNS + DERIVED_COLUMNS
 
-# Delivery tokens in the order they are applied.
-DELIVERY_ORDER = ["2025Q1", "2025Q2", "2025Q3", "2025Q4", "2025Q4S"]
-
 # Delinquency states, in matrix order.
 RISK_STATES = ["Current", "30 DPD", "60 DPD", "90+ DPD", "Missing"]
 DEFAULT_STATE = "90+ DPD"

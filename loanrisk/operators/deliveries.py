@@ -2,7 +2,7 @@
 
 The stored panel has one row per (loan_id, reporting_month) and is partitioned
 by reporting_month. A later delivery restates earlier ones: deliveries are
-applied in order (2025Q1 .. 2025Q4S) and within a delivery a higher line
+applied in order of year, quarter and supplement, and within a delivery a higher line
 number wins. Every stored row keeps the version of the line it came from
 (delivery rank, line number, file name), and a merge keeps the highest version
 per key. That makes merging order-free: applying deliveries one at a time or
@@ -32,12 +32,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanrisk.config import DELIVERY_ORDER, PANEL_COLUMNS
+from loanrisk.config import PANEL_COLUMNS
 from loanrisk.operators.panel import loan_panel
 from loanrisk.sources import tape
 
 _VERSION_COLS = ["_delivery", "_line_number", "_source_file"]
 _KEY = ["loan_id", "reporting_month"]
+_QUARANTINE_SCHEMA = "source_file string, line_number long, record string, reason string, delivery string"
 _LOG_SCHEMA = T.StructType([
     T.StructField("delivery", T.StringType()),
     T.StructField("step", T.IntegerType()),
@@ -103,10 +104,9 @@ def apply_deliveries(spark: SparkSession, table: str, lines: DataFrame,
     tagged = lines.withColumn("_token", tape.delivery_token("source_file"))
     if deliveries is None:
         present = {r[0] for r in tagged.select("_token").distinct().collect()}
-        unknown = sorted(present - set(DELIVERY_ORDER))
-        if unknown:
-            raise ValueError(f"tape files of unknown deliveries: {unknown}")
-        deliveries = [d for d in DELIVERY_ORDER if d in present]
+        if present & {"", None}:
+            raise ValueError("some tape files name no delivery")
+        deliveries = sorted(present)  # year, quarter, then the quarter's supplement
     done = {r[0] for r in applied_log(spark, table).select("delivery").collect()}
     pending = [d for d in deliveries if reapply or d not in done]
     steps = [[d] for d in pending] if one_by_one else ([pending] if pending else [])
@@ -122,8 +122,10 @@ def _merge(spark: SparkSession, table: str, batch_lines: DataFrame, step: list[s
     keyed = F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull()
     quarantine = rows.filter(~keyed).select(
         F.col("_source_file").alias("source_file"), F.col("_line_number").alias("line_number"),
-        "record", F.lit("incomplete_key").alias("reason"))
-    quarantine.write.mode("append").parquet(f"{table}/quarantine")
+        "record", F.lit("incomplete_key").alias("reason"), tape.delivery_token("_source_file").alias("delivery"))
+    # A delivery applied again replaces its own quarantined lines.
+    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("delivery").parquet(f"{table}/quarantine"))
 
     incoming = latest_per_key(rows.filter(keyed).drop("record"))
     staging = f"{table}/staging/step={number}"
@@ -148,4 +150,4 @@ def _merge(spark: SparkSession, table: str, batch_lines: DataFrame, step: list[s
 
 
 def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(f"{table}/quarantine")
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(f"{table}/quarantine").drop("delivery")

@@ -10,6 +10,9 @@ totals).
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +32,12 @@ def running_totals(df: DataFrame, order: str, sums: list[str], buckets: int | No
         buckets = max(64, 4 * df.sparkSession.sparkContext.defaultParallelism)
     probs = [i / buckets for i in range(1, buckets)]
     row = df.select(F.percentile_approx(order, probs, 10000)).first()
-    bounds = sorted({b for b in (row[0] or []) if b is not None})
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col(order) > F.lit(b), 1).otherwise(0)
-    tagged = df.withColumn("_bucket", bucket)
+    bounds = {float(b) for b in row[0] or [] if b is not None and math.isfinite(b)}
+    # Looks each row's bucket up by binary search; NaN goes last, NULL first.
+    splits = [-math.inf, *sorted(bounds or {0.0}), math.inf]
+    tagged = Bucketizer(splits=splits, inputCol="_order", outputCol="_bucket", handleInvalid="keep").transform(
+        df.withColumn("_order", F.col(order).cast("double")))
+    tagged = tagged.withColumn("_bucket", F.when(F.col("_order").isNull(), -1.0).otherwise(F.col("_bucket"))).drop("_order")
     totals = tagged.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")

@@ -85,7 +85,7 @@ def duplicate_records(lines: DataFrame) -> DataFrame:
     keyed = typed.filter(F.col("loan_id").isNotNull() & F.col("monthly_reporting_period").isNotNull())
     return (keyed.groupBy("loan_id", "monthly_reporting_period")
             .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.count_distinct("record").alias("distinct_records"),
+                 F.count_distinct(F.unhex(F.sha2("record", 256))).alias("distinct_records"),
                  F.array_sort(F.collect_set("source_file")).alias("source_files"))
             .filter(F.col("line_count") > 1))
 

@@ -203,9 +203,8 @@ SELECT source_file, COUNT(*) AS line_count,
 FROM d GROUP BY source_file
 """
 
-DELIVERY_RANK_EXPR = """CASE regexp_extract(source_file, '([0-9]{4}Q[1-4]S?)', 1)
-  WHEN '2025Q1' THEN 1 WHEN '2025Q2' THEN 2 WHEN '2025Q3' THEN 3 WHEN '2025Q4' THEN 4 WHEN '2025Q4S' THEN 5
-  ELSE 0 END"""
+# The names of deliveries sort in the order of their arrival.
+DELIVERY_RANK_EXPR = "regexp_extract(source_file, '([0-9]{4}Q[1-4]S?)', 1)"
 
 PANEL_COLUMN_LIST = ", ".join(PANEL_COLUMNS)
 

@@ -116,7 +116,8 @@ def quarantine_reason(payload: str = "payload") -> Column:
 
 
 def with_payload_variant(feed: DataFrame, payload: str = "payload") -> DataFrame:
-    return feed.withColumn(_V, F.expr(f"try_parse_json({payload})"))
+    # Out of a one-element generator, so that a filter on parsed values can't repeat the parse.
+    return feed.select("*", F.explode(F.array(F.expr(f"try_parse_json({payload})"))).alias(_V))
 
 
 def quarantine_events(feed: DataFrame, payload: str = "payload") -> DataFrame:

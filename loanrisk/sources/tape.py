@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk.config import (
-    DELIVERY_ORDER, TAPE_DECLARED_WIDTH, TAPE_FIELD_COUNT, TAPE_FIELDS,
+    TAPE_DECLARED_WIDTH, TAPE_FIELD_COUNT, TAPE_FIELDS,
 )
 
 _FIELDS = "_fields"
@@ -86,12 +86,11 @@ def delivery_token(source_file: Column | str = "source_file") -> Column:
 
 
 def delivery_rank(source_file: Column | str = "source_file") -> Column:
-    """Position of a file's delivery in application order (unknown deliveries first)."""
+    """Number that orders files by their delivery's year, quarter and supplement (0: no delivery named)."""
     token = delivery_token(source_file)
-    rank = F.lit(0)
-    for i, name in enumerate(DELIVERY_ORDER, start=1):
-        rank = F.when(token == name, F.lit(i)).otherwise(rank)
-    return rank
+    supplement = F.when(token.endswith("S"), "1").otherwise("0")
+    number = F.concat(F.substring(token, 1, 4), F.substring(token, 6, 1), supplement)
+    return F.when(token != "", number.cast("int")).otherwise(0)
 
 
 def delivery_start_month(source_file: Column | str = "source_file") -> Column:

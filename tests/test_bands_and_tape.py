@@ -116,8 +116,10 @@ def test_tape_files_round_trip(spark):
 
 
 def test_delivery_tokens(spark):
-    df = spark.createDataFrame([("loan_perf_2025Q1_000.psv",), ("loan_perf_2025Q4S_001.psv",), ("other.psv",)],
+    df = spark.createDataFrame([("loan_perf_2025Q1_000.psv",), ("loan_perf_2025Q4S_001.psv",),
+                                ("loan_perf_2026Q1_000.psv",), ("other.psv",)],
                                "source_file string")
     out = df.select(tape.delivery_token("source_file"), tape.delivery_rank("source_file"),
                     tape.delivery_start_month("source_file")).collect()
-    assert [tuple(r) for r in out] == [("2025Q1", 1, "2025-01"), ("2025Q4S", 5, "2025-10"), ("", 0, None)]
+    assert [tuple(r) for r in out] == [("2025Q1", 202510, "2025-01"), ("2025Q4S", 202541, "2025-10"),
+                                       ("2026Q1", 202610, "2026-01"), ("", 0, None)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from loanrisk.operators import evaluation, loss
 
 
@@ -44,11 +46,12 @@ def test_rank_metrics_match_brute_force_with_ties(spark):
     assert abs(evaluation.roc_auc_binned(df) - auc) < 0.01
 
 
-def test_running_totals_against_prefix_sums(spark):
+@pytest.mark.parametrize("buckets", [16, 4000])
+def test_running_totals_against_prefix_sums(spark, buckets):
     rng = random.Random(3)
     values = sorted({rng.random() for _ in range(2000)})
     df = spark.createDataFrame([(v, rng.randint(0, 5)) for v in values], "v double, w long")
-    rows = evaluation.running_totals(df, "v", ["w"], buckets=16).orderBy("v").collect()
+    rows = evaluation.running_totals(df, "v", ["w"], buckets=buckets).orderBy("v").collect()
     total = 0
     for r in rows:
         total += r.w

@@ -86,4 +86,12 @@ def test_upsert_is_order_free_and_idempotent(spark):
     applied = [r.delivery for r in deliveries.applied_log(spark, one).orderBy("step").collect()]
     assert applied[:4] == ["2025Q1", "2025Q2", "2025Q4", "2025Q4S"]
     quarantine = deliveries.quarantined_lines(spark, one).filter(F.col("line_number") == 3).collect()
-    assert any(r.source_file == "loan_perf_2025Q1_000.psv" for r in quarantine)
+    assert [r.source_file for r in quarantine] == ["loan_perf_2025Q1_000.psv"]  # once, though applied twice
+
+
+def test_next_year_follows_the_supplement(spark):
+    newer = spark.createDataFrame([("loan_perf_2026Q1_000.psv", 1, _line("000000000002", "042025", "00"))],
+                                  "source_file string, line_number bigint, record string")
+    table = new_run_folder(spark, "upsert-test")
+    panel = deliveries.apply_deliveries(spark, table, _tape(spark).union(newer), one_by_one=False)
+    assert ("000000000002", "2025-04", 0) in _as_set(panel)
