@@ -70,13 +70,17 @@ def with_features(findings: DataFrame) -> DataFrame:
         "quoted": flag(F.col("before"), "[\"']$")})
 
 
-def rule_labels(findings: DataFrame) -> DataFrame:
-    """Findings that rules can tell, with ``label`` 1 (an issuer's format, or assigned to a
-    secret-sounding name) or 0 (numbers, ids and plain names)."""
+def rule_label() -> Column:
+    """1 for an issuer's format or a value assigned to a secret-sounding name, 0 for numbers, ids and
+    plain names, NULL for findings that rules can't tell."""
     harmless = F.col("candidate").rlike(HARMLESS)
     named = F.col("before").rlike(rf"(?i)(?:{SECRET_NAMES})[\"']?\s?[=:]\s?[\"']?$")
-    label = F.when(F.col("candidate").rlike(ISSUED), 1).when(harmless, 0).when(named, 1)
-    return findings.withColumn("label", label).where("label is not null")
+    return F.when(F.col("candidate").rlike(ISSUED), 1).when(harmless, 0).when(named, 1)
+
+
+def rule_labels(findings: DataFrame) -> DataFrame:
+    """Findings that rules can tell, with their ``label``."""
+    return findings.withColumn("label", rule_label()).where("label is not null")
 
 
 def _assembled(findings: DataFrame) -> DataFrame:
@@ -95,9 +99,10 @@ def fit_forest(labelled: DataFrame, max_rows: int = MAX_ROWS) -> RandomForestCla
 
 
 def judge(findings: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """``findings`` with the ``probability`` of being a secret; without a forest nothing is removed."""
+    """``findings`` with the ``probability`` of being a secret. Without a forest the rules decide, and
+    what they can't tell gets 0.5, which still counts as a secret."""
     if forest is None:
-        return findings.withColumn("probability", F.lit(1.0))
+        return findings.withColumn("probability", F.coalesce(rule_label().cast("double"), F.lit(0.5)))
     scored = forest.transform(_assembled(findings))
     return scored.select(*findings.columns, vector_to_array("probability")[1].alias("probability"))
 
