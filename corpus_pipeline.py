@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanrisk.llm import decontamination, pieces, secrets, shingle_join, toxicity
 from loanrisk.llm.storage import stored
@@ -14,10 +13,10 @@ from loanrisk.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier chain finds toxic."""
+    """Drop the documents that the classifier chain finds toxic; none if the labels are too few to fit it."""
     chain = toxicity.fitted_chain(spark, docs, sf_dir)
     scored = toxicity.with_toxicity(docs, chain, "toxicity_chances")
-    return scored.where(F.element_at("toxicity_chances", -1) < 0.5).select(*docs.columns)
+    return scored.where(~toxicity.is_toxic(chain, "toxicity_chances")).select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -188,6 +188,12 @@ def with_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicity
     return docs.withColumn(column, score.asNondeterministic()("text"))
 
 
+def is_toxic(chain: ToxicityChain, column: str = "toxicity") -> Column:
+    """Whether the probabilities in ``column`` mark a document as toxic. A chain without features can't
+    tell documents apart, so it marks none."""
+    return F.lit(bool(chain.features)) & (F.element_at(column, -1) >= 0.5)
+
+
 def fitted_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityChain:
     """The chain fitted on the data folder's labels for ``docs``."""
     return fit_chain(docs, categorised(docs, read_table(spark, data_dir, "labels")))
@@ -196,6 +202,7 @@ def fitted_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxicit
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of each category for every document, and whether it is toxic."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = with_toxicity(docs, fitted_chain(spark, docs, data_dir))
+    chain = fitted_chain(spark, docs, data_dir)
+    scored = with_toxicity(docs, chain)
     return scored.select("doc_id", *(F.col("toxicity")[i].alias(f"{c}_probability") for i, c in enumerate(CATEGORIES)),
-                         (F.col("toxicity")[len(CATEGORIES) - 1] >= 0.5).alias("toxic"))
+                         is_toxic(chain).alias("toxic"))
