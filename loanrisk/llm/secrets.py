@@ -41,16 +41,42 @@ def candidates(text: Column) -> Column:
     return F.coalesce(F.filter(found, lambda c: c != REDACTED), F.array().cast("array<string>"))
 
 
+def _running_totals(numbers: Column) -> Column:
+    """The sum of ``numbers`` up to each place, in steps that double their reach."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int")), lambda i: F.pow(F.lit(2), i).cast("int"))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(
+        sums, lambda total, i: total + F.when(i >= step, F.get(sums, i - step)).otherwise(0)))
+
+
+def _places(text: Column, pattern: str, group: int) -> Column:
+    """Where ``group``, which ends each match of ``pattern``, stands in ``text``: its position (from 1)
+    in the upper half of a number and its length in the lower."""
+    matches, found = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
+    between = F.slice(F.split(text, pattern), 1, F.size(matches))
+    ends = _running_totals(F.zip_with(between, matches, lambda gap, match: (F.length(gap) + F.length(match)).cast("long")))
+    places = F.zip_with(ends, found, lambda end, part: F.shiftleft(end - F.length(part) + 1, 32) + F.length(part))
+    return F.when(F.regexp_like(text, F.lit(pattern)), places).otherwise(F.array().cast("array<long>"))
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """One row per document and candidate: ``doc_id``, ``path``, ``candidate``, its first ``position``
+    """One row per occurrence of a candidate: ``doc_id``, ``path``, ``candidate``, its ``position``
     (from 1) and the text ``before`` and ``after`` it. ``docs`` has ``doc_id``, ``text`` and ``source``."""
-    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), "text",
-                       F.explode(candidates(F.col("text"))).alias("candidate"))
-    position = F.expr("instr(text, candidate)")
-    after = position + F.length("candidate")
-    return rows.select("doc_id", "path", "candidate", position.alias("position"),
-                       F.substring("text", F.greatest(position - 40, F.lit(1)), F.least(position - 1, F.lit(40))).alias("before"),
-                       F.substring("text", after, F.lit(40)).alias("after"))
+    text = F.col("text")
+
+    def with_surroundings(place: Column) -> Column:
+        position, size = F.shiftright(place, 32).cast("int"), place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        lead = F.least(position - 1, F.lit(40))
+        return F.struct(position.alias("position"), size.alias("size"), lead.alias("lead"),
+                        F.substring(text, position - lead, lead + size + 40).alias("passage"))
+
+    # A string that both patterns find in one place counts once.
+    places = F.array_union(_places(text, LONG_STRING, 0), _places(text, ASSIGNED, 1))
+    rows = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"),
+                       F.inline(F.transform(places, with_surroundings)))
+    return rows.select("doc_id", "path", F.substring("passage", F.col("lead") + 1, F.col("size")).alias("candidate"), "position",
+                       F.substring("passage", F.lit(1), F.col("lead")).alias("before"),
+                       F.substring("passage", F.col("lead") + F.col("size") + 1, F.lit(40)).alias("after")
+                       ).where(F.col("candidate") != REDACTED)
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -128,7 +154,7 @@ def redact_secrets(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate in the documents, with its place, its probability and whether it is a secret."""
+    """Every occurrence of a candidate in the documents, with its place, its probability and whether it is a secret."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     judged = judged_findings(docs, new_run_folder(spark, "secret-findings"))
     return judged.select("doc_id", "position", "candidate", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
