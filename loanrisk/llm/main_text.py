@@ -4,7 +4,8 @@ Paragraphs pass points for their length and commas to the elements around them,
 and an element's points are discounted by the share of its text that is links.
 The best element and its siblings that also read like text are kept. Menus,
 headers, footers, sidebars, notices, adverts, forms and reader comments are
-told by tag or by the words of class, id and role, and never count.
+told by tag or by the words of class, id and role. They don't count, unless such
+an element holds most of the page's paragraph text and so must be a wrapper.
 """
 
 from __future__ import annotations
@@ -31,21 +32,29 @@ PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre blockquote figcaption c
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Opening one of these ends an open element of the listed kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
-DROPPED_TAGS = set("nav header footer aside form button select menu dialog head".split())
+DROPPED_TAGS = set("nav header footer aside form menu dialog".split())
+CONTROLS = set("button select head".split())
 COMMENTS = set("comment comments commentlist disqus respond replies reply".split())
 DROPPED_NAMES = COMMENTS | set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice notices alert "
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar aside complementary contentinfo footer header masthead "
     "share sharing social related recommended newsletter subscribe signup popup modal widget toolbar pagination pager "
     "login search".split())
+#: Names of parts that can be longer than the article, as comments are.
+ADDED_NAMES = COMMENTS | set("cookie cookies consent notice notices popup modal newsletter".split())
+#: "no-sidebar" or "has-menu" on an element says that it isn't one.
+MODIFIED = re.compile(r"\b(?:no|has|with|without)[-_]+[a-z]+")
+#: The share of the page's paragraph text above which a suspected element is a wrapper: for tags and
+#: added parts, and then for other names.
+WRAPPER_SHARES = {2: 0.95, 1: 0.5}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "dropped", "suspicion", "points", "size", "linked", "prose", "headed")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points, self.size, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, suspicion: int = 0) -> None:
+        self.tag, self.parent, self.dropped, self.suspicion = tag, parent, dropped, suspicion
+        self.points, self.size, self.linked, self.prose, self.headed = 0.0, 0, 0, 0, False
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
@@ -57,17 +66,20 @@ class _Element:
             element = element.parent
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
+def _suspicion(tag: str, attributes: str) -> int:
+    """How surely an element is boilerplate: a key of ``WRAPPER_SHARES``, or 0."""
     if tag in DROPPED_TAGS:
-        return True
+        return 2
     if not attributes or tag in ("html", "body", "main"):
-        return False
-    names = {word for value in NAMED.findall(attributes) for word in re.findall("[a-z]+", value.lower())}
-    return bool(names & (COMMENTS if tag == "article" else DROPPED_NAMES))
+        return 0
+    names = {word for value in NAMED.findall(attributes) for word in re.findall("[a-z]+", MODIFIED.sub("", value.lower()))}
+    if names & (COMMENTS if tag == "article" else ADDED_NAMES):
+        return 2
+    return int(tag != "article" and bool(names & DROPPED_NAMES))
 
 
-def _blocks(page: str) -> list[tuple[_Element, str]]:
-    """The page's visible blocks of text in order, each with its element; sizes are counted on the way."""
+def _blocks(page: str) -> list[tuple[_Element, str, int]]:
+    """The page's visible blocks of text in order, each with its element and the length of its links."""
     at = _Element("", None, False)
     blocks, text, linked, last = [], [], 0, 0
 
@@ -77,10 +89,7 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
         text.clear()
         if block:
             home = next(e for e in at.lineage() if e.tag not in INLINE)
-            blocks.append((home, block))
-            for element in home.lineage():
-                element.size += len(block)
-                element.linked += min(linked, len(block))
+            blocks.append((home, block, min(linked, len(block))))
         linked = 0
 
     page = HIDDEN.sub("", page)
@@ -111,44 +120,80 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
                 break
             if element.tag not in INLINE and element.tag not in PARAGRAPHS:
                 break
-        at = _Element(tag, at, at.dropped or _is_boilerplate(tag, match[3]))
+        suspicion = _suspicion(tag, match[3])
+        at = _Element(tag, at, at.dropped or tag in CONTROLS or tag in INLINE and suspicion > 0, suspicion)
     if not at.dropped:
         text.append(re.sub(r"<[^<]*\Z", "", page[last:]))  # a tag cut off at the end isn't text
     close_block()
     return blocks
 
 
+def _prose(home: _Element, block: str, linked: int) -> int:
+    """The length of a block that reads like a paragraph, 0 for others."""
+    return len(block) if linked < 0.25 * len(block) and (home.tag == "p" or len(block) > 80) else 0
+
+
+def _without_boilerplate(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    for level, share in WRAPPER_SHARES.items():
+        total, held, suspects = 0, {}, []
+        for home, block, linked in blocks:
+            prose = _prose(home, block, linked)
+            total += prose
+            suspects.append([e for e in home.lineage() if e.suspicion == level])
+            for element in suspects[-1]:
+                held[element] = held.get(element, 0) + prose
+        blocks = [block for block, around in zip(blocks, suspects) if all(held[e] > share * total for e in around)]
+    return blocks
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one per line, with character references decoded."""
-    blocks = _blocks(page or "")
+    blocks = _without_boilerplate(_blocks(page or ""))
     if not blocks:
         return ""
     scored: dict[int, _Element] = {}
-    for home, block in blocks:
+    for home, block, linked in blocks:
+        prose = _prose(home, block, linked)
+        for element in home.lineage():
+            element.size += len(block)
+            element.linked += linked
+            element.prose += prose
+            element.headed |= home.tag in HEADINGS
         points = 1 + block.count(",") + min(len(block) / 100, 3)
         around = home.parent if home.tag in PARAGRAPHS and home.parent else home
-        for share, element in zip((1, 0.5), around.lineage()):
-            element.points += share * points
+        for element in around.lineage():
+            element.points += points
             scored[id(element)] = element
+            points /= 2
     best = max(scored.values(), key=_Element.score)
-    best = next((e for e in best.lineage() if e.tag in ("article", "main")), best)
+    marked = next((e for e in best.lineage() if e.tag in ("article", "main")), None)
+    best = marked or best
+    while not marked and best.parent and best.parent.size == best.size:
+        best = best.parent
     least = max(10, 0.2 * best.score())
+    above = {id(e) for e in best.lineage()} - {id(best)}
 
     def kept(home: _Element, block: str) -> bool:
-        branch = home
+        branch = None
         for element in home.lineage():
             if element is best:
                 return True
-            if element is best.parent:
+            if id(element) in above:
                 break
             branch = element
-        else:
+        beside = element is best.parent
+        if branch is None or marked and not beside:
             return False
         if branch is home and home.tag in PARAGRAPHS:
-            return home.tag in HEADINGS or len(block) > 80 and home.linked < 0.25 * home.size
-        return branch is not best.parent and branch.score() >= least
-
-    return "\n".join(block for home, block in blocks if kept(home, block))
+            return beside and (home.tag in HEADINGS or len(block) > 80 and home.linked < 0.25 * home.size)
+        if marked:
+            return branch.score() >= least
+        # Without a marked article, its other sections are told by their paragraphs.
+        own = branch.prose > 80 or branch.headed and branch.prose > 0
+        return branch.linked < 0.25 * branch.size and (beside and own or branch.prose > 0.2 * best.prose) or (
+            beside and branch.score() >= least)
+
+    return "\n".join(block for home, block, _ in blocks if kept(home, block))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
