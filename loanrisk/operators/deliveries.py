@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from loanrisk.config import PANEL_COLUMNS
 from loanrisk.operators.panel import loan_panel
 from loanrisk.sources import tape
+from loanrisk.sources.storage import path_exists
 
 _VERSION_COLS = ["_delivery", "_line_number", "_source_file"]
 _KEY = ["loan_id", "reporting_month"]
@@ -46,16 +47,9 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def applied_log(spark: SparkSession, table: str) -> DataFrame:
     path = f"{table}/applied"
-    if _path_exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(_LOG_SCHEMA).parquet(path)
     return spark.createDataFrame([], _LOG_SCHEMA)
 
@@ -81,13 +75,18 @@ def _versioned_rows(lines: DataFrame) -> DataFrame:
                         F.col("source_file").alias("_source_file"))
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
+def latest_per_key(rows: DataFrame, columns: list[str] = PANEL_COLUMNS + _VERSION_COLS) -> DataFrame:
     """Highest-version row per (loan_id, reporting_month), as an aggregate with a map-side partial merge."""
     version = F.struct(*[F.col(c) for c in _VERSION_COLS])
-    payload = F.struct(*[F.col(c) for c in PANEL_COLUMNS + _VERSION_COLS if c not in _KEY])
+    payload = F.struct(*[F.col(c) for c in columns if c not in _KEY])
     merged = rows.groupBy(*_KEY).agg(F.max_by(payload, version).alias("r"))
-    return merged.select(*[F.col(c) if c in _KEY else F.col(f"r.{c}").alias(c)
-                           for c in PANEL_COLUMNS + _VERSION_COLS])
+    return merged.select(*[F.col(c) if c in _KEY else F.col(f"r.{c}").alias(c) for c in columns])
+
+
+def monthly_records(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows that the stored panel holds once all deliveries are applied: one per loan and month."""
+    rows = _versioned_rows(lines).where(F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull())
+    return latest_per_key(rows, columns)
 
 
 def apply_deliveries(spark: SparkSession, table: str, lines: DataFrame,
@@ -130,7 +129,7 @@ def _merge(spark: SparkSession, table: str, batch_lines: DataFrame, step: list[s
     incoming = latest_per_key(rows.filter(keyed).drop("record"))
     staging = f"{table}/staging/step={number}"
     panel_path = f"{table}/panel"
-    if _path_exists(spark, panel_path):
+    if path_exists(spark, panel_path):
         # The months this delivery restates: one value per calendar month, a small set.
         months = [r[0] for r in rows.filter(keyed).select("reporting_month").distinct().collect()]
         previous = (spark.read.parquet(panel_path).filter(F.col("reporting_month").isin(months))

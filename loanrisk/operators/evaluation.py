@@ -74,6 +74,28 @@ def roc_auc_exact(scored: DataFrame, score: str = "pd", label: str = LABEL) -> D
                       F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"))
 
 
+def roc_auc_by_group(scored: DataFrame, group: str, score: str = "pd", label: str = LABEL) -> DataFrame:
+    """``area_under_curve`` as in ``roc_auc_exact``, for each value of ``group``; NULL for groups of one class.
+
+    Rows are counted per group and score, and the counts dealt over tasks in ranges of both. Running totals are
+    taken within each range and start from the totals of the group's ranges before it, so no task holds a whole group.
+    """
+    storage_root(scored.sparkSession)
+    counts = scored.groupBy(group, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
+                                              F.count_if(F.col(label) == 0).alias("neg"))
+    ranges = counts.repartitionByRange(group, score).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy(group, "_range").agg(F.sum("neg").alias("_n")).select(
+        F.col(group).alias("_group"), F.col("_range").alias("_start"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(group, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
+    lower = F.col("_before") + F.sum("neg").over(within) - F.col("neg") * 0.5
+    placed = ranges.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_start")))
+    sums = placed.select(group, "pos", "neg", (F.col("pos") * lower).alias("_u")).groupBy(group).agg(
+        F.sum("_u").alias("_u"), F.sum("pos").alias("_p"), F.sum("neg").alias("_q"))
+    return sums.select(group, F.try_divide("_u", F.col("_p").cast("double") * F.col("_q")).alias("area_under_curve"))
+
+
 def ks_statistic(scored: DataFrame, score: str = "pd", label: str = LABEL) -> DataFrame:
     """Largest gap between the score distributions of positives and negatives."""
     by = _by_score(scored, score, label)

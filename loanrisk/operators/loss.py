@@ -23,6 +23,13 @@ def with_expected_loss(scored: DataFrame) -> DataFrame:
                   .withColumn("expected_loss", credit.expected_loss()))
 
 
+def new_originations(events: DataFrame, book: DataFrame) -> DataFrame:
+    """The first event (by feed offset) of each loan that isn't in ``book``; events without a loan id don't count."""
+    others = F.struct(*[F.col(c) for c in events.columns if c != "loan_id"])
+    first = events.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(F.min_by(others, "feed_offset").alias("e"))
+    return first.select("loan_id", "e.*").join(book.select("loan_id"), "loan_id", "left_anti")
+
+
 def expected_loss_by_month_band(el: DataFrame) -> DataFrame:
     return (el.groupBy("reporting_month", "pd_band")
             .agg(F.count(F.lit(1)).alias("records"), F.avg("pd").alias("avg_pd"),

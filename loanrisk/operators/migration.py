@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.config import DEFAULT_STATE, RISK_STATES
+from loanrisk.operators.portfolio import vintage_year
 
 _N = len(RISK_STATES)
 
@@ -68,8 +69,8 @@ def weighted_transitions(panel: DataFrame, extras: list[str] | None = None) -> D
                     *extras, F.col("p.weight").alias("weight")))
 
 
-def expand_weights(df: DataFrame, weight: str = "weight", chunk: int = 100_000) -> DataFrame:
-    """One output row per unit of weight.
+def expand_weights(df: DataFrame, weight: str = "weight", chunk: int = 100_000, unit: str | None = None) -> DataFrame:
+    """One output row per unit of weight; ``unit`` names a column that numbers the copies of a row.
 
     Light rows explode in place. Rows heavier than ``chunk`` are first cut into
     chunks that are spread over partitions, so one hot run never makes a single
@@ -83,7 +84,8 @@ def expand_weights(df: DataFrame, weight: str = "weight", chunk: int = 100_000)
              .repartition(*keys[:1], "_chunk")
              .drop("_chunk"))
     both = light.unionByName(heavy)
-    return both.withColumn("_unit", F.explode(F.sequence(F.lit(1), F.col(weight).cast("long")))).select(*keys)
+    units = F.explode(F.sequence(F.lit(1), F.col(weight).cast("long")))
+    return both.withColumn(unit or "_unit", units).select(*keys, *([unit] if unit else []))
 
 
 def loan_transitions(panel: DataFrame) -> DataFrame:
@@ -91,9 +93,10 @@ def loan_transitions(panel: DataFrame) -> DataFrame:
     return transitions_from_pairs(weighted_transitions(panel))
 
 
-def transitions_from_pairs(pairs: DataFrame) -> DataFrame:
+def transitions_from_pairs(pairs: DataFrame, unit: str | None = None) -> DataFrame:
     """Expand weighted pairs (``weighted_transitions``) to one row per transition."""
-    return expand_weights(pairs.select("loan_id", "from_month", "to_month", "from_state", "to_state", "weight"))
+    columns = ["loan_id", "from_month", "to_month", "from_state", "to_state", "weight"]
+    return expand_weights(pairs.select(*columns), unit=unit)
 
 
 # ------------------------------------------------------------------ aggregates
@@ -130,6 +133,20 @@ def monthly_roll_rates(panel: DataFrame) -> DataFrame:
     return counts.withColumn("transition_probability", F.col("transition_count") / total)
 
 
+def vintage_roll_rates(panel: DataFrame) -> DataFrame:
+    """Transition counts and probabilities per origination year of the loan.
+
+    A loan's vintage is the least valid origination year of all its records, dated or not; NULL without one.
+    """
+    vintages = panel.groupBy(F.col("loan_id").alias("_loan")).agg(F.min(vintage_year()).alias("vintage_year"))
+    pairs = (weighted_transitions(panel).groupBy("loan_id", "from_state", "to_state").agg(F.sum("weight").alias("weight"))
+             .join(vintages, F.col("loan_id").eqNullSafe(F.col("_loan"))))
+    counts = pairs.groupBy("vintage_year", "from_state", "to_state").agg(F.sum("weight").alias("transition_count"))
+    total = F.sum("transition_count").over(Window.partitionBy("vintage_year", "from_state"))
+    return counts.withColumn("from_state_total", total).withColumn(
+        "transition_probability", F.col("transition_count") / F.col("from_state_total"))
+
+
 def cure_rates_by_score_band(panel: DataFrame) -> DataFrame:
     """Share of delinquent records whose next record is Current, by state and score band."""
     pairs = weighted_transitions(panel, extras=["credit_score_band"])
@@ -256,6 +273,31 @@ def lifetime_default_curve(matrix: DataFrame, months: int = 36, default_state: s
                     F.col("probability").alias("cumulative_default_probability")))
 
 
+def default_forecast_backtest(panel: DataFrame, records: DataFrame, start_month: str, months: int = 6) -> DataFrame:
+    """Default rates forecast from ``start_month`` beside those that the month's loans then had.
+
+    The forecast knows only transitions of ``panel`` that ended by then. ``records`` (one per loan and month)
+    tell which loans were in a state in that month, and when each first reached the default state
+    within the next ``months``. Loans that leave before count as not defaulted.
+    """
+    known = weighted_transitions(panel).where(F.col("to_month") <= start_month)
+    forecast = lifetime_default_curve(matrix_from_pairs(known), months)
+    start = F.to_date(F.lit(f"{start_month}-01"))
+    later = F.months_between(F.to_date(F.concat("reporting_month", F.lit("-01"))), start).cast("int")
+    followed = records.withColumn("_later", later).where(F.col("_later").between(0, months))
+    loans = followed.groupBy("loan_id").agg(
+        F.max(F.when(F.col("_later") == 0, F.col("risk_state"))).alias("start_state"),
+        F.min(F.when((F.col("_later") > 0) & (F.col("risk_state") == DEFAULT_STATE), F.col("_later"))).alias("_defaulted"))
+    # A row per state and month of default: few, whatever the book's size.
+    outcomes = loans.groupBy("start_state", "_defaulted").agg(F.count("*").alias("_loans"))
+    defaulted = F.when(F.col("_defaulted") <= F.col("months"), F.col("_loans")).otherwise(0)
+    return (forecast.join(F.broadcast(outcomes), "start_state", "left")
+            .groupBy("start_state", "months", F.col("cumulative_default_probability").alias("forecast_rate"))
+            .agg(F.coalesce(F.sum("_loans"), F.lit(0)).alias("loans"), F.coalesce(F.sum(defaulted), F.lit(0)).alias("observed_defaults"))
+            .select("start_state", "months", "loans", "observed_defaults",
+                    F.try_divide("observed_defaults", "loans").alias("observed_rate"), "forecast_rate"))
+
+
 def state_counts(panel: DataFrame, month: Column) -> DataFrame:
     """Records per risk state among the panel rows of one month."""
     rows = panel.filter(F.col("reporting_month") == month)

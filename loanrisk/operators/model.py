@@ -122,10 +122,8 @@ def numeric_imputation(rows: DataFrame, features: list[str] | None = None) -> Da
     return spark.createDataFrame(values, "feature string, fill_value double")
 
 
-def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
-    """Indexers, imputer, assembler and logistic regression, unfitted."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+def feature_pipeline() -> list:
+    """Indexers, imputer and assembler, unfitted: raw rows -> ``features`` vector."""
     from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 
     # One multi-column indexer: a single counting pass for all categorical features.
@@ -135,11 +133,38 @@ def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
     imputer = Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="mean")
     assembler = VectorAssembler(inputCols=imputed + [f"{c}_idx" for c in CATEGORICAL_FEATURES],
                                 outputCol="features", handleInvalid="keep")
+    return indexers + [imputer, assembler]
+
+
+def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
+    """Feature steps and logistic regression, unfitted."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                             probabilityCol="probability", regParam=0.0, elasticNetParam=0.0,
                             maxIter=max_iter, tol=tol, fitIntercept=True, standardization=True,
                             family="binomial")
-    return Pipeline(stages=indexers + [imputer, assembler, lr])
+    return Pipeline(stages=feature_pipeline() + [lr])
+
+
+def exact_regression(label: str = LABEL):
+    """Unpenalised logistic regression by reweighted least squares, unfitted.
+
+    Each pass adds up one small matrix over all rows, and a handful of passes reaches the
+    maximum of the likelihood to many digits.
+    """
+    from pyspark.ml.regression import GeneralizedLinearRegression
+
+    return GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol=label,
+                                       predictionCol="class_one", linkPredictionCol="link", maxIter=100, tol=1e-12)
+
+
+def fit_exactly(rows: DataFrame, label: str = LABEL):
+    """The feature steps and coefficients learned on ``rows``, at the maximum of the likelihood."""
+    from pyspark.ml import Pipeline
+
+    return fit_checked(Pipeline(stages=feature_pipeline() + [exact_regression(label)]), rows)
 
 
 def fit_checked(pipeline, rows: DataFrame):
@@ -191,6 +216,12 @@ def feature_vectors(model, rows: DataFrame) -> DataFrame:
                       vector_to_array("features").alias("features"))
 
 
+def fill_values(model) -> dict[str, float]:
+    """What a fitted pipeline puts in for a missing value of each numeric feature."""
+    imputer = next(stage for stage in model.stages if hasattr(stage, "surrogateDF"))
+    return imputer.surrogateDF.first().asDict()
+
+
 def model_coefficients(model) -> DataFrame:
     """Intercept and one coefficient per feature of a fitted pipeline."""
     lr = model.stages[-1]
@@ -212,9 +243,13 @@ def score_with_model(model, rows: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     out = model.transform(rows)
-    return (out.withColumn("raw_score", vector_to_array("rawPrediction").getItem(1))
-               .withColumn("pd", credit.class_one_probability("probability"))
-               .withColumn("pd_band", credit.pd_band("pd")))
+    if model.stages[-1].hasParam("linkPredictionCol"):  # fitted exactly
+        out = out.withColumns({"raw_score": F.col("link"), "pd": F.col("class_one")}).withColumn(
+            "prediction", credit.prediction_from_pd("pd")).drop("link", "class_one")
+    else:
+        out = out.withColumns({"raw_score": vector_to_array("rawPrediction").getItem(1),
+                               "pd": credit.class_one_probability("probability")})
+    return out.withColumn("pd_band", credit.pd_band("pd"))
 
 
 def model_output_columns() -> list[str]:

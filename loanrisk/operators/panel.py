@@ -91,15 +91,15 @@ def duplicate_records(lines: DataFrame) -> DataFrame:
 
 
 def delivery_lateness(lines: DataFrame) -> DataFrame:
-    """Per delivery file: lines, undated lines, and lines older than the delivery's quarter."""
-    typed = tape.typed_fields(lines, keep=["source_file"])
+    """Per delivery file: non-empty lines, undated lines, and lines older than the delivery's quarter."""
+    typed = tape.checked_fields(lines, keep=["source_file"])
     date = bands.reporting_date("monthly_reporting_period")
     month = bands.month_key(date)
     dated = date.isNotNull()
     start = tape.delivery_start_month("source_file")
     return (typed.groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.count_if(~dated).alias("undated_lines"),
+            .agg(F.count_if(F.col("record") != "").alias("line_count"),
+                 F.count_if(~dated & (F.col("record") != "")).alias("undated_lines"),
                  F.count_if(dated & start.isNotNull() & (month < start)).alias("late_lines"),
                  F.min(F.when(dated, month)).alias("earliest_month"),
                  F.max(F.when(dated, month)).alias("latest_month")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.config import DEFAULT_MACRO_YEAR
-from loanrisk.operators import loss, model, panel
+from loanrisk.operators import deliveries, loss, model, panel
 from loanrisk.sources import feed, macro, tables
 
 
@@ -41,6 +41,11 @@ def latest_snapshot(spark: SparkSession, data_dir: str, columns: list[str] | Non
     return panel.latest_loan_snapshot(loan_panel(spark, data_dir, keep=["source_file", "line_number"]), columns)
 
 
+def monthly_records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """One record per loan and month, as restated by the last delivery that has it."""
+    return deliveries.monthly_records(tables.tape_lines(spark, data_dir), columns)
+
+
 def parseable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed feed rows whose payload is one JSON object."""
     raw = feed.with_payload_variant(tables.origination_feed(spark, data_dir))
@@ -126,6 +131,17 @@ tape_fields AS (
   FROM panel_lines
 )"""
 
+# One record per loan and month: the last delivery's, then the highest line.
+MONTHLY_RECORDS_CTE = """
+monthly_records AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY loan_id, reporting_month
+                                 ORDER BY regexp_extract(source_file, '([0-9]{4}Q[1-4]S?)', 1) DESC,
+                                          line_number DESC, source_file DESC) AS version
+    FROM panel_lines WHERE loan_id IS NOT NULL AND reporting_month IS NOT NULL)
+  WHERE version = 1
+)"""
+
 MACRO_CTES = """
 macro_rows AS (
   SELECT DISTINCT series_id, observation_date, obs_value FROM macro_observations

@@ -14,6 +14,8 @@ from loanrisk.operators import evaluation, loss
 from loanrisk.plans import inputs
 from loanrisk.plans.inputs import EVENTS_CTES, PANEL_CTES, SCORECARD_CTES, SCORED_TEMPLATE
 from loanrisk.plans.prepare import DELIVERY_RANK_EXPR
+from loanrisk.session import new_run_folder
+from loanrisk.sources import storage
 
 
 def scorecard_pd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,28 +87,21 @@ def growth_adjusted_loss(book: DataFrame, events: DataFrame) -> DataFrame:
     ``book`` is one row per loan (latest record); ``events`` are parsed feed
     events. A re-sent loan counts once, at its first feed offset.
     """
-    first = (events.filter(F.col("loan_id").isNotNull())
-             .groupBy("loan_id")
-             .agg(F.min_by(F.struct(*[F.col(c) for c in events.columns if c != "loan_id"]),
-                           F.col("feed_offset")).alias("e"))
-             .select("loan_id", "e.*"))
-    new = first.join(book.select("loan_id"), "loan_id", "left_anti")
-    cols = ["pd_band", "ead", "expected_loss"]
-    scored_book = loss.with_expected_loss(loss.score_with_scorecard(book)).select(
-        F.lit("book").alias("portfolio"), *cols)
-    scored_new = loss.with_expected_loss(loss.score_with_scorecard(new)).select(
-        F.lit("new").alias("portfolio"), *cols)
-    both = scored_book.unionByName(scored_new)
-    total = both.withColumn("portfolio", F.lit("total"))
-    return (both.unionByName(total).groupBy("portfolio", "pd_band")
-            .agg(F.count(F.lit(1)).alias("loans"), F.sum("ead").alias("total_ead"),
-                 F.sum("expected_loss").alias("total_expected_loss")))
+    new = loss.new_originations(events, book)
+    both = book.withColumn("portfolio", F.lit("book")).select("portfolio", *BOOK_COLUMNS).unionByName(
+        new.withColumn("portfolio", F.lit("new")).select("portfolio", *BOOK_COLUMNS))
+    sums = loss.with_expected_loss(loss.score_with_scorecard(both)).groupBy("portfolio", "pd_band").agg(
+        F.count("*").alias("loans"), F.sum("ead").alias("total_ead"), F.sum("expected_loss").alias("total_expected_loss"))
+    # The few sums of both portfolios add up to the total.
+    return sums.withColumn("portfolio", F.explode(F.array("portfolio", F.lit("total")))).groupBy("portfolio", "pd_band").agg(
+        *(F.sum(c).alias(c) for c in ("loans", "total_ead", "total_expected_loss")))
 
 
 def growth_adjusted_portfolio_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected loss by PD band of the book, of new originations not in it, and of both together."""
-    book = inputs.latest_snapshot(spark, data_dir, columns=BOOK_COLUMNS)
-    return growth_adjusted_loss(book, inputs.parseable_events(spark, data_dir))
+    path = f"{new_run_folder(spark, 'growth_adjusted_loss')}/book"  # read twice, so the tape is scanned once
+    storage.write_table(inputs.latest_snapshot(spark, data_dir, columns=BOOK_COLUMNS), path)
+    return growth_adjusted_loss(spark.read.parquet(path), inputs.parseable_events(spark, data_dir))
 
 
 # What scoring a loan needs: the scorecard inputs and the two balances.

@@ -10,7 +10,7 @@ from loanrisk.operators import migration
 from loanrisk.plans import inputs
 from loanrisk.session import new_run_folder
 from loanrisk.sources import storage
-from loanrisk.plans.inputs import EVENTS_CTES, TRANSITION_CTES
+from loanrisk.plans.inputs import EVENTS_CTES, MONTHLY_RECORDS_CTE, TRANSITION_CTES
 
 
 def risk_migration_job(panel: DataFrame, out_dir: str) -> DataFrame:
@@ -23,10 +23,10 @@ def risk_migration_job(panel: DataFrame, out_dir: str) -> DataFrame:
     """
     pairs = migration.weighted_transitions(panel).persist(StorageLevel.MEMORY_AND_DISK)
     matrix = migration.matrix_from_pairs(pairs).persist()
-    # Sorted by state pair; the loan and months break ties so the range partitioning
-    # behind the sort can split the few, very unequal state pairs evenly.
-    transitions = migration.transitions_from_pairs(pairs).orderBy("from_state", "to_state", "loan_id",
-                                                                  "from_month", "to_month")
+    # Sorted by state pair; the loan, the months and the number of the copy break ties, so the
+    # range partitioning behind the sort can split even a single transition that has very many copies.
+    transitions = migration.transitions_from_pairs(pairs, unit="copy").orderBy(
+        "from_state", "to_state", "loan_id", "from_month", "to_month", "copy").drop("copy")
     storage.write_csv_report(transitions, f"{out_dir}/transitions", single_file=False)
     storage.write_csv_report(matrix.orderBy("from_state", "to_state"), f"{out_dir}/transition_matrix_long")
     storage.write_csv_report(migration.transition_matrix_wide(matrix), f"{out_dir}/transition_matrix_wide")
@@ -59,6 +59,18 @@ def monthly_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.monthly_roll_rates(inputs.loan_panel(spark, data_dir))
 
 
+def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transition counts and probabilities per origination year, to compare how vintages migrate."""
+    columns = ["loan_id", "origination_date", "reporting_date", "reporting_month", "risk_state"]
+    return migration.vintage_roll_rates(inputs.loan_panel(spark, data_dir).select(*columns))
+
+
+def default_forecast_backtest(spark: SparkSession, data_dir: str, start_month: str = "2025-06") -> DataFrame:
+    """Default rates that the migration matrix would have forecast from a past month, and what those loans then did."""
+    records = inputs.monthly_records(spark, data_dir, ["loan_id", "reporting_month", "risk_state"])
+    return migration.default_forecast_backtest(inputs.loan_panel(spark, data_dir), records, start_month)
+
+
 def cure_rates_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often delinquent records return to Current, by state and credit-score band."""
     return migration.cure_rates_by_score_band(inputs.loan_panel(spark, data_dir))
@@ -197,3 +209,33 @@ v0 AS (SELECT s.state, CASE WHEN s.state = 'Current'
 {_FORECAST[0]}
 SELECT step, risk_state, value AS expected_loans FROM ({_FORECAST[1]})
 """
+
+VINTAGE_ROLL_RATES_SQL = f"""WITH {TRANSITION_CTES},
+vintages AS (
+  SELECT loan_id, MIN(CASE WHEN regexp_full_match(origination_date, '(0[1-9]|1[0-2])[0-9]{{4}}')
+                           THEN CAST(substr(origination_date, 3, 4) AS INTEGER) END) AS vintage_year
+  FROM panel GROUP BY 1
+), counts AS (
+  SELECT v.vintage_year, from_state, to_state, COUNT(*) AS transition_count
+  FROM transitions t JOIN vintages v ON t.loan_id IS NOT DISTINCT FROM v.loan_id GROUP BY 1, 2, 3
+)
+SELECT *, CAST(SUM(transition_count) OVER w AS BIGINT) AS from_state_total,
+       transition_count / SUM(transition_count) OVER w AS transition_probability
+FROM counts WINDOW w AS (PARTITION BY vintage_year, from_state)"""
+
+_UNTIL_START = TRANSITION_CTES.replace("FROM transitions GROUP BY", "FROM transitions WHERE to_month <= '2025-06' GROUP BY")
+
+DEFAULT_FORECAST_BACKTEST_SQL = f"""WITH RECURSIVE {_UNTIL_START}, {MONTHLY_RECORDS_CTE},
+chance(months, state, reached) AS (
+  SELECT 0, state, CASE WHEN state = '90+ DPD' THEN 1.0 ELSE 0.0 END::DOUBLE FROM states
+  UNION ALL
+  SELECT c.months + 1, p.from_state, CASE WHEN p.from_state = '90+ DPD' THEN 1.0 ELSE SUM(p.prob * c.reached) END::DOUBLE
+  FROM chance c JOIN p ON p.to_state = c.state WHERE c.months < 6 GROUP BY 1, 2
+), cohort AS (SELECT loan_id, risk_state FROM monthly_records WHERE reporting_month = '2025-06'),
+defaults AS (SELECT loan_id, reporting_month FROM monthly_records WHERE risk_state = '90+ DPD' AND reporting_month > '2025-06')
+SELECT start_state, months, loans, observed_defaults, observed_defaults / NULLIF(loans, 0) AS observed_rate, forecast_rate
+FROM (SELECT state AS start_state, months, reached AS forecast_rate,
+  (SELECT COUNT(*) FROM cohort WHERE risk_state = state) AS loans,
+  (SELECT COUNT(*) FROM cohort WHERE risk_state = state AND loan_id IN (
+     SELECT loan_id FROM defaults WHERE reporting_month <= strftime(DATE '2025-06-01' + to_months(months), '%Y-%m'))) AS observed_defaults
+  FROM chance WHERE months > 0 AND state <> '90+ DPD')"""

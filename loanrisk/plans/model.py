@@ -1,4 +1,4 @@
-"""Model jobs: training the PD model, its reports, and rescoring the book under scenarios."""
+"""Model jobs: training, storing and validating the PD model, and its reports."""
 
 from __future__ import annotations
 
@@ -8,16 +8,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.config import (
-    CATEGORICAL_FEATURES, LABEL, LGD_METHOD, MACRO_COLUMNS, NUMERIC_FEATURES,
-)
-from loanrisk.operators import evaluation, loss, model, panel
+from loanrisk.config import CATEGORICAL_FEATURES, LABEL, LGD_METHOD, NUMERIC_FEATURES
+from loanrisk.operators import evaluation, loss, model
 from loanrisk.plans import inputs
-from loanrisk.session import new_run_folder
-from loanrisk.sources import storage, tables
+from loanrisk.session import new_run_folder, storage_root
+from loanrisk.sources import storage
 from loanrisk.plans.inputs import BASE_CTES
 
-MODEL_TYPE = "Spark MLlib Logistic Regression"
+MODEL_TYPE = "logistic PD model, no penalty"
 ROW_COLUMNS = ["loan_id", "monthly_reporting_period", "reporting_month", LABEL] + CATEGORICAL_FEATURES
 PREDICTION_COLUMNS = ["loan_id", "reporting_month", LABEL, "prediction", "pd", "pd_band", "expected_loss"]
 
@@ -77,9 +75,21 @@ def pd_model_training_job(spark: SparkSession, base: DataFrame, out_dir: str, fr
             "evaluated_on": evaluated_on, "model": fitted}
 
 
+def _registry(spark: SparkSession) -> str:
+    return f"{storage_root(spark)}/loanrisk/models"
+
+
 def _train(spark: SparkSession, data_dir: str) -> dict:
-    return pd_model_training_job(spark, inputs.modelling_base(spark, data_dir),
-                                 new_run_folder(spark, "pd_model_training"))
+    """Train on a data folder's base and make the result the folder's stored model."""
+    out = pd_model_training_job(spark, inputs.modelling_base(spark, data_dir), new_run_folder(spark, "pd_model_training"))
+    storage.register_model(spark, _registry(spark), data_dir, out["paths"]["model"])
+    return out
+
+
+def stored_pd_model(spark: SparkSession, data_dir: str):
+    """The model that the training job last stored for a data folder. Only a folder without one is trained on."""
+    path = storage.current_model(spark, _registry(spark), data_dir) or _train(spark, data_dir)["paths"]["model"]
+    return storage.load_pipeline_model(path)
 
 
 def pd_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,31 +162,21 @@ def stored_training_rows(spark: SparkSession, data_dir: str, job: str) -> DataFr
     return spark.read.parquet(path)
 
 
-def _feature_model(rows: DataFrame):
-    from pyspark.ml import Pipeline
-
-    return model.fit_checked(Pipeline(stages=model.build_pipeline().getStages()[:-1]), rows)
-
-
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of every labelled row, with indices and fill values learned on all of them."""
-    rows = stored_training_rows(spark, data_dir, "feature_vectors")
-    fitted = _feature_model(rows)
+    from pyspark.ml import Pipeline
     from pyspark.ml.functions import vector_to_array
 
+    rows = stored_training_rows(spark, data_dir, "feature_vectors")
+    fitted = model.fit_checked(Pipeline(stages=model.feature_pipeline()), rows)
     return fitted.transform(rows).select("loan_id", "monthly_reporting_period", LABEL,
                                          vector_to_array("features").alias("features"))
 
 
-# Full-data maximum-likelihood fit: run the solver to convergence, not to a budget.
-MLE_MAX_ITER = 1000
-MLE_TOL = 1e-12
-
-
 def fit_full_model(spark: SparkSession, data_dir: str):
-    """The PD pipeline fitted to convergence on all labelled rows, with those rows."""
+    """The PD model fitted exactly on all labelled rows, with those rows."""
     rows = stored_training_rows(spark, data_dir, "pd_model_full")
-    return rows, model.fit_pd_model(rows, MLE_MAX_ITER, MLE_TOL, row_count=rows.count())
+    return rows, model.fit_exactly(rows)
 
 
 def pd_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,50 +204,24 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return second.select("loan_id", "monthly_reporting_period", "pd_before", F.col("pd").alias("pd_after"))
 
 
-def scenario_shocks(scenarios: DataFrame, max_scenarios: int = 1000) -> list[tuple[str, dict[str, float]]]:
-    """Scenario name -> additive shock per indicator. The table is checked to be small before it is read."""
-    n = scenarios.select("scenario").distinct().count()
-    if n > max_scenarios:
-        raise ValueError(f"{n} scenarios exceed the limit of {max_scenarios}")
-    shocks: dict[str, dict[str, float]] = {}
-    for r in scenarios.distinct().collect():
-        if r["indicator"] not in MACRO_COLUMNS:
-            raise ValueError(f"unknown macro indicator in scenarios: {r['indicator']!r}")
-        shocks.setdefault(r["scenario"], {})
-        shocks[r["scenario"]][r["indicator"]] = shocks[r["scenario"]].get(r["indicator"], 0.0) + float(r["shock"])
-    return sorted(shocks.items())
+def pd_out_of_time_validation(spark: SparkSession, data_dir: str, first_test_month: str = "2025-10") -> DataFrame:
+    """Fit the PD model on the months before ``first_test_month``; compare its PD with what came true in each later one.
 
-
-def rescore_under_scenarios(fitted, book: DataFrame, shocks) -> DataFrame:
-    """Apply each scenario's macro shocks to the book, rescore with the model, total expected loss.
-
-    The book is expanded once by a generator over the (size-checked) scenario
-    list, so one scan and one model pass serve every scenario.
+    Rows without a month take no part. Fails when the earlier months hold one label value only. The
+    model is the validation's own; the stored one stays as it is.
     """
-    variants = F.array(*[
-        F.struct(F.lit(name).alias("scenario"),
-                 *[(F.col(c) + F.lit(s.get(c, 0.0))).alias(c) for c in MACRO_COLUMNS])
-        for name, s in shocks
-    ])
-    others = [c for c in book.columns if c not in MACRO_COLUMNS]
-    expanded = book.select(*others, F.explode(variants).alias("_s")).select(*others, "_s.*")
-    scored = loss.with_expected_loss(model.score_with_model(fitted, expanded))
-    return (scored.groupBy("scenario")
-            .agg(F.count(F.lit(1)).alias("loans"), F.avg("pd").alias("avg_pd"),
-                 F.sum("ead").alias("total_ead"), F.sum("expected_loss").alias("total_expected_loss"))
-            .orderBy("scenario"))
-
-
-def scenario_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current book (latest record per loan, with its month's indicators) under each macro scenario."""
-    trained = _train(spark, data_dir)
-    fitted = storage.load_pipeline_model(trained["paths"]["model"])
-    snapshot = inputs.latest_snapshot(spark, data_dir)
-    book = model.normalize_categories(panel.modelling_base(snapshot, inputs.monthly_macro(spark, data_dir)))
-    shocks = scenario_shocks(tables.stress_scenarios(spark, data_dir))
-    return rescore_under_scenarios(fitted, book, shocks)
-
-
+    rows = stored_training_rows(spark, data_dir, "out_of_time")
+    train = rows.where(F.col("reporting_month") < first_test_month)
+    model.require_two_classes(train)
+    test = model.score_with_model(model.fit_exactly(train), rows.where(F.col("reporting_month") >= first_test_month))
+    path = f"{new_run_folder(spark, 'out_of_time')}/scored"
+    storage.write_table(test.select("reporting_month", LABEL, "pd"), path)
+    scored = spark.read.parquet(path)
+    months = scored.groupBy("reporting_month").agg(
+        F.count("*").alias("records"), F.count_if(F.col(LABEL) == 1).alias("observed_defaults"), F.avg("pd").alias("mean_pd"))
+    # One row per month on both sides.
+    return months.join(F.broadcast(evaluation.roc_auc_by_group(scored, "reporting_month")), "reporting_month").select(
+        "reporting_month", "records", "observed_defaults", "mean_pd", "area_under_curve")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -6,29 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.config import RISK_STATES
 from loanrisk.operators import portfolio
-from loanrisk.plans import inputs
-from loanrisk.sources import storage
-from loanrisk.plans.inputs import BASE_CTES
+from loanrisk.plans import inputs, prepare
+from loanrisk.plans.inputs import BASE_CTES, MONTHLY_RECORDS_CTE, PANEL_CTES
+from loanrisk.session import new_run_folder
+from loanrisk.sources import storage, tables
 
 
-def portfolio_reports(base: DataFrame) -> dict[str, DataFrame]:
-    """Every portfolio report of the base, by report name."""
-    counts = portfolio.risk_state_by_month(base)
-    return {
-        "delinquency_counts": portfolio.delinquency_counts(base),
-        "risk_state_by_month": counts,
-        "risk_state_by_month_wide": portfolio.risk_state_by_month_wide(counts, RISK_STATES),
-        "portfolio_by_state": portfolio.portfolio_by_state(base),
-        "delinquency_by_score_band": portfolio.delinquency_by_band(base, "credit_score_band"),
-        "delinquency_by_ltv_band": portfolio.delinquency_by_band(base, "ltv_band"),
-        "monthly_portfolio_summary": portfolio.monthly_portfolio_summary(base),
-    }
+def publish_portfolio_reports(base: DataFrame, out_dir: str) -> DataFrame:
+    """Write each report as a CSV folder with header, replacing the previous one; return all of them stacked.
 
+    The stored base is read once; the reports come from the few stacked rows.
+    """
+    storage.write_table(portfolio.stacked_reports(base), f"{out_dir}/stacked")
+    stacked = base.sparkSession.read.parquet(f"{out_dir}/stacked")
+    for name in portfolio.REPORTS:
+        storage.write_csv_report(portfolio.single_report(stacked, name), f"{out_dir}/{name}")
+    return stacked
 
-def portfolio_reports_job(base: DataFrame, out_dir: str) -> None:
-    """Write each portfolio report as a one-file CSV with header (all are bounded by their keys)."""
-    for name, df in portfolio_reports(base).items():
-        storage.write_csv_report(df, f"{out_dir}/{name}")
+
+def portfolio_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish six summaries of the stored modelling base and return them as one table."""
+    out = new_run_folder(spark, "portfolio_reports")
+    paths = prepare.prepare_modelling_base_job(spark, tables.tape_lines(spark, data_dir),
+                                               tables.macro_observations(spark, data_dir), out)
+    return publish_portfolio_reports(spark.read.parquet(paths["base"]), f"{out}/reports")
+
+
+def portfolio_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month: opening balance, loans that entered, returned or left, change on the others, closing balance."""
+    columns = ["loan_id", "reporting_month", "current_actual_upb", "original_upb"]
+    return portfolio.portfolio_rollforward(inputs.monthly_records(spark, data_dir, columns))
 
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +173,38 @@ SELECT reporting_month,
   COUNT(*) FILTER (WHERE risk_state = '90+ DPD') AS "90+ DPD",
   COUNT(*) FILTER (WHERE risk_state = 'Missing') AS "Missing"
 FROM base GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+PORTFOLIO_REPORTS_SQL = f"""WITH {BASE_CTES}
+SELECT 'delinquency_counts' AS report, CAST(current_loan_delinquency AS VARCHAR) AS group_value, NULL AS risk_state,
+       COUNT(*) AS loan_records, NULL AS serious_delinquency_rate, NULL AS total_current_upb,
+       NULL AS average_credit_score, NULL AS average_original_ltv FROM base GROUP BY 2
+UNION ALL SELECT 'risk_state_by_month', reporting_month, risk_state, COUNT(*), NULL, NULL, NULL, NULL FROM base GROUP BY 2, 3
+UNION ALL SELECT 'portfolio_by_state', property_state, NULL, COUNT(*), NULL, NULL, NULL, NULL FROM base GROUP BY 2
+UNION ALL SELECT 'delinquency_by_score_band', credit_score_band, NULL, COUNT(*), AVG(is_seriously_delinquent), NULL, NULL, NULL
+FROM base GROUP BY 2
+UNION ALL SELECT 'delinquency_by_ltv_band', ltv_band, NULL, COUNT(*), AVG(is_seriously_delinquent), NULL, NULL, NULL
+FROM base GROUP BY 2
+UNION ALL SELECT 'monthly_portfolio_summary', reporting_month, NULL, COUNT(*), AVG(is_seriously_delinquent),
+       SUM(current_actual_upb), AVG(borrower_credit_score), AVG(original_ltv) FROM base GROUP BY 2"""
+
+PORTFOLIO_ROLLFORWARD_SQL = f"""WITH {PANEL_CTES}, {MONTHLY_RECORDS_CTE},
+r AS (SELECT loan_id, CAST(reporting_month || '-01' AS DATE) AS m, COALESCE(current_actual_upb, original_upb, 0) AS b
+      FROM monthly_records),
+firsts AS (SELECT loan_id, MIN(m) AS first FROM r GROUP BY 1),
+months AS (SELECT DISTINCT m FROM r),
+own AS (
+  SELECT r.m, COUNT(*) AS closing_loans, SUM(r.b) AS closing_balance,
+    COUNT(*) FILTER (WHERE r.m = first) AS entered_loans, COALESCE(SUM(r.b) FILTER (WHERE r.m = first), 0) AS entered_balance,
+    COUNT(*) FILTER (WHERE r.m > first AND o.m IS NULL) AS returned_loans,
+    COALESCE(SUM(r.b) FILTER (WHERE r.m > first AND o.m IS NULL), 0) AS returned_balance,
+    COALESCE(SUM(r.b - o.b), 0) AS change_balance
+  FROM r JOIN firsts USING (loan_id) LEFT JOIN r o ON o.loan_id = r.loan_id AND o.m = r.m - INTERVAL 1 MONTH GROUP BY 1
+), old AS (
+  SELECT months.m, COUNT(o.m) AS opening_loans, COALESCE(SUM(o.b), 0) AS opening_balance,
+    COUNT(o.m) FILTER (WHERE r.m IS NULL) AS left_loans, COALESCE(SUM(o.b) FILTER (WHERE r.m IS NULL), 0) AS left_balance
+  FROM months LEFT JOIN r o ON o.m = months.m - INTERVAL 1 MONTH
+  LEFT JOIN r ON r.loan_id = o.loan_id AND r.m = months.m GROUP BY 1
+)
+SELECT strftime(m, '%Y-%m') AS reporting_month, opening_loans, entered_loans, returned_loans, left_loans, closing_loans,
+  opening_balance, entered_balance, returned_balance, left_balance, change_balance, closing_balance
+FROM own JOIN old USING (m)"""

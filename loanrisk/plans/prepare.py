@@ -22,26 +22,58 @@ def prepare_modelling_base_job(spark: SparkSession, lines: DataFrame, observatio
     The base is built from the stored panel and macro tables, so the tape is
     parsed once.
     """
-    paths = {name: f"{out_dir}/{name}" for name in ("panel", "macro_monthly", "macro_monthly_csv", "base")}
-    storage.write_table(panel.loan_panel(lines), paths["panel"])
-    monthly = macro.macro_for_year(macro.macro_monthly(observations), year)
-    storage.write_table(monthly, paths["macro_monthly"])
-    storage.write_csv_report(spark.read.parquet(paths["macro_monthly"]).orderBy("reporting_month"),
-                             paths["macro_monthly_csv"])
-    stored_panel = spark.read.parquet(paths["panel"]).select(*PANEL_COLUMNS)
-    stored_macro = spark.read.parquet(paths["macro_monthly"])
-    storage.write_table(panel.modelling_base(stored_panel, stored_macro, year), paths["base"])
+    storage.write_table(panel.loan_panel(lines), f"{out_dir}/panel")
+    return {"panel": f"{out_dir}/panel"} | store_modelling_base(spark.read.parquet(f"{out_dir}/panel"), observations,
+                                                                out_dir, year)
+
+
+def store_modelling_base(stored_panel: DataFrame, observations: DataFrame, out_dir: str,
+                         year: str = DEFAULT_MACRO_YEAR) -> dict[str, str]:
+    """Store the year's monthly macro table (also as a CSV report) and the panel joined to it."""
+    spark = stored_panel.sparkSession
+    paths = {name: f"{out_dir}/{name}" for name in ("macro_monthly", "macro_monthly_csv", "base")}
+    storage.write_table(macro.macro_for_year(macro.macro_monthly(observations), year), paths["macro_monthly"])
+    monthly = spark.read.parquet(paths["macro_monthly"])
+    storage.write_csv_report(monthly.orderBy("reporting_month"), paths["macro_monthly_csv"])
+    storage.write_table(panel.modelling_base(stored_panel.select(*PANEL_COLUMNS), monthly, year), paths["base"])
     return paths
 
 
-def prepare_modelling_base_from_files(spark: SparkSession, tape_glob: str, macro_folder: str,
-                                      out_dir: str, year: str = DEFAULT_MACRO_YEAR) -> dict[str, str]:
-    """The same job over delivered files: '|'-separated tape files and one CSV per macro series."""
-    raw = tape.scan_tape_files(spark, tape_glob)
-    lines = raw.select(F.concat_ws("|", F.lit(""), *[F.coalesce(F.col(c), F.lit("")) for c in raw.columns])
-                       .alias("record"))
-    observations = macro.read_series_folder(spark, macro_folder)
-    return prepare_modelling_base_job(spark, lines, observations, out_dir, year)
+def store_checked_lines(lines: DataFrame, path: str) -> tuple[str, str]:
+    """Check and type tape lines in one pass; well-formed ones go to the panel, others to the quarantine.
+
+    Both are tables of their own under ``path``, which earlier lines leave. ``lines`` has ``source_file``,
+    ``record`` and, if known, ``line_number``. Returns the folders of the panel and of the quarantined
+    lines; the latter keep their whole text and the ``reason``.
+    """
+    keep = [c for c in ("source_file", "line_number") if c in lines.columns]
+    rows = panel.add_panel_columns(tape.checked_fields(lines, keep))
+    passed = F.col("reason").isNull()
+    storage.write_table(rows.select(*keep, *PANEL_COLUMNS, "reason", F.when(~passed, F.col("record")).alias("record"),
+                                    F.when(passed, "panel").otherwise("quarantine").alias("table")), path, ["table"])
+    # A table without rows has no folder of its own.
+    for name in ("panel", "quarantine"):
+        if not storage.path_exists(lines.sparkSession, f"{path}/table={name}"):
+            storage.write_table(lines.sparkSession.read.parquet(path).limit(0).drop("table"), f"{path}/table={name}")
+    return f"{path}/table=panel", f"{path}/table=quarantine"
+
+
+def ingest_delivered_files(spark: SparkSession, tape_folder: str, series_folder: str, out_dir: str,
+                           year: str = DEFAULT_MACRO_YEAR) -> DataFrame:
+    """Ingest all tape files of a folder into the modelling base and log what became of their lines.
+
+    Under ``out_dir`` it writes the checked ``lines`` (panel and quarantine), the monthly macro table, the
+    modelling ``base`` and the ``log``; ingesting again replaces them all. The log has a row
+    per file: its ``lines``, empty ones included, and how many went to the panel and the quarantine.
+    """
+    path = f"{out_dir}/lines"
+    stored_panel, _ = store_checked_lines(tape.read_tape_files(spark, tape_folder), path)
+    store_modelling_base(spark.read.parquet(stored_panel), macro.read_series_folder(spark, series_folder), out_dir, year)
+    log = spark.read.parquet(path).groupBy("source_file").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("panel_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("quarantined_lines"))
+    storage.write_table(log, f"{out_dir}/log")
+    return spark.read.parquet(f"{out_dir}/log")
 
 
 # ---------------------------------------------------------------- reports
@@ -112,18 +144,10 @@ def latest_loan_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.latest_snapshot(spark, data_dir)
 
 
-def validate_tape_job(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Quarantine malformed tape lines (text and reason) and return the passing lines."""
-    good, bad = tape.split_valid_lines(lines)
-    storage.write_table(bad.select("source_file", "line_number", "record", "reason"), f"{out_dir}/quarantine")
-    return good
-
-
 def tape_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed tape lines with their first failing check, written to a quarantine table and read back."""
-    out = new_run_folder(spark, "tape_validation")
-    validate_tape_job(tables.tape_lines(spark, data_dir), out)
-    return spark.read.parquet(f"{out}/quarantine").select("source_file", "line_number", "reason")
+    """Malformed tape lines with their first failing check; the other lines go on to a panel table."""
+    _, quarantine = store_checked_lines(tables.tape_lines(spark, data_dir), new_run_folder(spark, "tape_validation"))
+    return spark.read.parquet(quarantine).select("source_file", "line_number", "reason")
 
 
 def panel_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +217,7 @@ WITH {PANEL_CTES}, d AS (
   SELECT source_file, reporting_date, reporting_month,
          regexp_extract(source_file, '([0-9]{{4}}Q[1-4]S?)', 1) AS tok
   FROM panel_lines
-)
+), counted AS (
 SELECT source_file, COUNT(*) AS line_count,
   COUNT(*) FILTER (WHERE reporting_date IS NULL) AS undated_lines,
   COUNT(*) FILTER (WHERE reporting_date IS NOT NULL AND tok <> '' AND reporting_month <
@@ -201,6 +225,10 @@ SELECT source_file, COUNT(*) AS line_count,
     AS late_lines,
   MIN(reporting_month) AS earliest_month, MAX(reporting_month) AS latest_month
 FROM d GROUP BY source_file
+)
+SELECT source_file, COALESCE(line_count, 0) AS line_count, COALESCE(undated_lines, 0) AS undated_lines,
+       COALESCE(late_lines, 0) AS late_lines, earliest_month, latest_month
+FROM (SELECT DISTINCT source_file FROM loan_tape) LEFT JOIN counted USING (source_file)
 """
 
 # The names of deliveries sort in the order of their arrival.

@@ -26,7 +26,8 @@ def storage_root(spark: SparkSession) -> str:
                 "No shared storage configured: set spark.checkpoint.dir to a folder that "
                 "every executor can reach before running loanrisk jobs on a cluster."
             )
-        root = tempfile.mkdtemp(prefix="loanrisk-")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanrisk-"))
+        root = spark.sparkContext.getCheckpointDir()  # what later calls find
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
     return root.rstrip("/")

@@ -8,6 +8,7 @@ one CSV part with a header; large outputs keep their partitioning.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -17,6 +18,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -50,3 +57,17 @@ def load_pipeline_model(path: str, spark: SparkSession | None = None):
     if spark is not None:
         reader = reader.session(spark)
     return reader.load(path)
+
+
+def register_model(spark: SparkSession, registry: str, name: str, path: str) -> None:
+    """Make the saved model at ``path`` the current one called ``name``. Earlier ones stay in the log."""
+    row = spark.createDataFrame([(name, path)], "name string, path string")
+    row.withColumn("saved_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(registry)
+
+
+def current_model(spark: SparkSession, registry: str, name: str) -> str | None:
+    """Path of the model that ``name`` was last registered for, None if it never was."""
+    if not path_exists(spark, registry):
+        return None
+    saved = spark.read.schema("name string, path string, saved_at timestamp").parquet(registry)
+    return saved.where(F.col("name") == name).agg(F.max_by("path", "saved_at")).first()[0]

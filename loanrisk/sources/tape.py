@@ -1,7 +1,7 @@
 """The raw loan-performance tape: reading, typing and validating lines.
 
 A tape line is pipe-delimited text with no header and no quoting; field 0 is
-always empty. Lines arrive either as text files (``scan_tape_files``) or as
+always empty. Lines arrive either as text files (``read_tape_files``) or as
 rows of a lines table with a ``record`` column (``typed_fields``). All parsing
 is done with built-in SQL functions so it stays inside whole-stage codegen.
 """
@@ -10,32 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loanrisk.config import (
-    TAPE_DECLARED_WIDTH, TAPE_FIELD_COUNT, TAPE_FIELDS,
-)
+from loanrisk.config import TAPE_DECLARED_WIDTH, TAPE_FIELD_COUNT, TAPE_FIELDS
 
 _FIELDS = "_fields"
 
 
-def raw_tape_schema(width: int = TAPE_FIELD_COUNT) -> T.StructType:
-    """All-text schema of a delivered tape file: ``_c0`` .. ``_c{width-1}``."""
-    return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
+def read_tape_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``source_file`` and ``record`` of every line of the tape files in ``folder``.
 
-
-def scan_tape_files(spark: SparkSession, path: str, width: int = TAPE_FIELD_COUNT) -> DataFrame:
-    """Read headerless '|'-separated tape files with a declared all-text schema.
-
-    Quoting is switched off, so a quote character stays part of the text. The
-    empty field 0 is dropped.
+    Lines end at a line feed and are taken whole, however many fields they have; quote
+    marks are ordinary text. Empty lines count as lines; a file of no bytes has none.
     """
-    return (spark.read.schema(raw_tape_schema(width))
-            .option("sep", "|").option("header", "false")
-            .option("quote", "\u0000").option("escape", "\u0000")
-            .option("mode", "PERMISSIVE")
-            .csv(path)
-            .drop("_c0"))
+    # Spark gives file names as in a URL.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.option("lineSep", "\n").text(folder).select(name.alias("source_file"), F.col("value").alias("record"))
 
 
 def split_record(record: Column | str = "record") -> Column:
@@ -62,14 +51,28 @@ def typed_fields(lines: DataFrame, record: str = "record", keep: list[str] | Non
     ``keep`` lists input columns (such as source_file) to carry along.
     """
     keep = keep or []
-    cols = [F.col(c) for c in keep]
-    cols += [typed_value(field(F.col(_FIELDS), pos), kind).alias(name) for pos, name, kind in TAPE_FIELDS]
     # The split array comes out of a one-element generator. A filter on any
     # typed column can then be pushed down only as far as the generator, so
     # each line is split exactly once, after the lines are spread over tasks.
     return (lines.filter(F.col(record) != "")
             .select(*keep, F.explode(F.array(split_record(record))).alias(_FIELDS))
-            .select(*cols))
+            .select(*keep, *_typed_columns()))
+
+
+def _typed_columns() -> list[Column]:
+    return [typed_value(field(F.col(_FIELDS), pos), kind).alias(name) for pos, name, kind in TAPE_FIELDS]
+
+
+def checked_fields(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The 26 used fields of every line, empty ones included, with the ``record`` and its ``reason``.
+
+    ``reason`` is the first failing check, in this order: empty, field_count, bad_loan_id, bad_period,
+    bad_number, bad_delinquency; NULL for a well-formed line. Text is checked as delivered, without trimming.
+    """
+    keep = keep or []
+    return (lines.select(*keep, "record", F.explode(F.array(split_record("record"))).alias(_FIELDS))
+            .select(*keep, "record", _reason_of_fields(F.col("record"), F.col(_FIELDS)).alias("reason"),
+                    *_typed_columns()))
 
 
 def tape_profile(lines: DataFrame, record: str = "record") -> DataFrame:
@@ -133,23 +136,3 @@ def _reason_of_fields(r: Column, f: Column) -> Column:
             .when(bad_number, "bad_number")
             .when(~((delinquency == "") | (delinquency == "XX") | delinquency.rlike(DELINQUENCY_PATTERN)),
                   "bad_delinquency"))
-
-
-def validation_reason(record: Column | str = "record") -> Column:
-    """First failing check of a raw tape line, or NULL for a well-formed line.
-
-    Checks, in order: empty, field_count, bad_loan_id, bad_period, bad_number,
-    bad_delinquency. Text is checked as delivered, without trimming. The line
-    is split once and bound to a lambda variable, so the optimizer cannot copy
-    the split into every field check when it pushes a filter on the reason
-    down to the scan.
-    """
-    r = F.col(record) if isinstance(record, str) else record
-    return F.transform(F.array(split_record(r)), lambda f: _reason_of_fields(r, f)).getItem(0)
-
-
-def split_valid_lines(lines: DataFrame, record: str = "record") -> tuple[DataFrame, DataFrame]:
-    """(passing lines, quarantined lines with their reason); one pass of the checks each."""
-    checked = lines.withColumn("reason", validation_reason(record))
-    return (checked.filter(F.col("reason").isNull()).drop("reason"),
-            checked.filter(F.col("reason").isNotNull()))

@@ -95,24 +95,21 @@ def test_validation_reasons_in_order(spark):
         (_line({1: "000000000001", 2: "012025", 39: "XX"}), None),
     ]
     df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "i int, record string")
-    got = {r["i"]: r["reason"] for r in df.select("i", tape.validation_reason("record").alias("reason")).collect()}
+    got = {r["i"]: r["reason"] for r in tape.checked_fields(df, keep=["i"]).collect()}
     assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
-    good, bad = tape.split_valid_lines(df)
-    assert good.count() == 2 and bad.count() == len(cases) - 2
 
 
-def test_tape_files_round_trip(spark):
+def test_tape_files_are_read_line_by_line(spark):
     folder = tempfile.mkdtemp(prefix="tape-files-")
-    lines = [_line({1: "000000000001", 2: "012025", 3: "R", 4: 'Quote "Bank"', 9: "1000.00", 39: "01"}),
-             _line({1: "000000000002", 2: "022025", 39: "XX"})]
-    with open(os.path.join(folder, "loan_perf_2025Q1_000.psv"), "w", encoding="utf-8") as fh:
-        fh.write("\n".join(lines) + "\n")
-    raw = tape.scan_tape_files(spark, os.path.join(folder, "*.psv"))
-    assert len(raw.columns) == 108
-    rows = raw.orderBy("_c1").collect()
-    assert rows[0]["_c4"] == 'Quote "Bank"' and rows[0]["_c39"] == "01" and rows[1]["_c39"] == "XX"
-    profile = tape.tape_profile(spark.createDataFrame([(x,) for x in lines + [""]], "record string")).first()
-    assert profile["row_count"] == 2 and profile["column_count"] == 108
+    lines = [_line({1: "000000000001", 4: 'Quote "Bank', 39: "01"}), "", _line({1: "2"}) + "|more|", 'short "|line\r', ""]
+    for name, text in {"loan perf_2025Q1_000.psv": "\n".join(lines) + "\n", "blank.psv": "\n\n", "none.psv": ""}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    found = {(r.source_file, r.record) for r in tape.read_tape_files(spark, folder).collect()}
+    assert found == {("loan perf_2025Q1_000.psv", line) for line in lines} | {("blank.psv", "")}
+    assert tape.read_tape_files(spark, folder).count() == 7
+    profile = tape.tape_profile(spark.createDataFrame([(x,) for x in lines], "record string")).first()
+    assert profile["row_count"] == 3 and profile["column_count"] == 108
 
 
 def test_delivery_tokens(spark):

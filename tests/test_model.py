@@ -94,6 +94,9 @@ def test_coefficients_maximise_likelihood(spark, sf001):
     ref[1:][keep] = b_std[1:] / sd
     ref[0] = b_std[0] - np.sum(b_std[1:] * mu / sd)
     assert loglik(ours) >= loglik(ref) - 1e-6 * abs(loglik(ref))
+    assert len(ours) == 29
+    for name, mine, other in zip([r.feature for r in coef], ours, ref):
+        assert abs(mine - other) <= max(1e-4 * abs(other), 1e-6), name
     z_ours, z_ref = ours[0] + x @ ours[1:], ref[0] + x @ ref[1:]
     assert np.max(np.abs(1 / (1 + np.exp(-z_ours)) - 1 / (1 + np.exp(-z_ref)))) < 1e-4
 
