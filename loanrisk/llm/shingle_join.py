@@ -123,9 +123,10 @@ def subset_keys(shingles: np.ndarray, common: np.ndarray, density: float = 0.5)
     segments hold some of the set, and let d = size // 4 bound the differences to a partner.
     Each difference changes one segment, so of u > d subsets at least u - d are the partner's
     too, and the first d + 1 in an order that is the same for all sets contain a shared one.
-    If u <= d for both, some segment differs by at most one shingle when 2u > d, which
-    deletions catch; below that, single shingles serve as segments. Sets of less than
-    4 shingles have no similar set but their copies, hence no keys.
+    If u <= d for both, deletions catch a segment that differs by one shingle, and single
+    shingles serve as segments besides: the first d + 1 of both sets contain a shared one. If u <= d
+    for one set, it indexes all its subsets, so the other's first d + 1 contain one of them. Sets of less
+    than 4 shingles have no similar set but their copies, hence no keys.
     """
     size = len(shingles)
     if size < 4:
@@ -144,9 +145,7 @@ def subset_keys(shingles: np.ndarray, common: np.ndarray, density: float = 0.5)
             keys.append(subsets[np.lexsort((subsets, costs))[:differences + 1]])
             continue
         of = np.searchsorted(starts, np.arange(size), "right") - 1
-        keys += [_mix(sums ^ names), _mix(sums[of] - _mix(shingles) ^ names[of])]
-        if 2 * len(starts) <= differences:
-            keys.append(shingles[:differences + 1])
+        keys += [_mix(sums ^ names), _mix(sums[of] - _mix(shingles) ^ names[of]), shingles[:differences + 1]]
     return np.unique(np.concatenate(keys))
 
 
@@ -246,16 +245,19 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
 
     placed = postings.select("key", "a", "size").join(found.withColumnRenamed("id", "a"), "a", "left").select(
         "key", "a", "size", F.coalesce("component", "a").alias("component"))
-    sketches = sets.select(F.col("doc_id").alias("a"), _short("sketch").alias("sketch"))
+    sketches = sets.select(F.col("doc_id").alias("a"), _short("sketch").alias("short"), "sketch")
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_lists = stored(placed.join(mixed.select("key"), "key", "left_semi").join(sketches, "a"), f"{folder}/open")
     others = open_lists.select("key", F.col("a").alias("b"), F.col("component").alias("other"),
-                               F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
+                               F.col("size").alias("other_size"), F.col("short").alias("other_short"),
+                               F.col("sketch").alias("other_sketch"))
     share, whole = SIMILARITY
+    most = (F.col("size") + F.col("other_size")) * (whole - share)
     near = (F.least("size", "other_size") * whole >= F.greatest("size", "other_size") * share) & (
-        _odd_cells("sketch", "other_sketch", 4) * (whole + share) <= (F.col("size") + F.col("other_size")) * (whole - share))
+        _odd_cells("short", "other_short", 4) * (whole + share) <= most) & (
+        _odd_cells("sketch", "other_sketch", (1 << SKETCH_BITS) // 64) * (whole + share) <= most)
     rest = open_lists.join(others, "key").where("component <> other and b < a").where(near).select("a", "b").distinct()
-    rest = stored(plausible(rest, sets), f"{folder}/rest")
+    rest = stored(rest, f"{folder}/rest")
     more = stored(similar(rest, docs), f"{folder}/more")
 
     exact = sets.where("n_shingles > 0").join(copies, ["first", "second"]).select(

@@ -54,6 +54,14 @@ def test_similar_sets_always_share_a_key():
             assert np.intersect1d(*keys).size, (density, size, gone)
 
 
+def test_sets_of_one_and_two_segments_share_a_key():
+    """Twelve shingles in one segment, against the same and three more, of which one has a segment of its own."""
+    common = np.zeros(1 << shingle_join.COUNT_BITS, np.int64)
+    ours = np.arange(12, dtype=np.uint64) + np.uint64(1 << 20)
+    theirs = np.sort(np.concatenate([ours, np.array([5, 6, 2**64 - 9], np.uint64)]))
+    assert np.intersect1d(*(shingle_join.subset_keys(x, common, 0.04) for x in (ours, theirs))).size
+
+
 def test_benchmark_words_are_hit_wherever_a_window_occurs(spark, folder):
     rng = random.Random(5)
     docs = {i: " ".join(rng.choice("aAbBc,d") for _ in range(rng.randrange(60))) if i % 9 else None for i in range(150)}
