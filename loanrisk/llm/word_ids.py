@@ -9,6 +9,8 @@ from __future__ import annotations
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+
 
 class _Index(dict):
     """Numbers words in order of first sight; ``fresh`` lists those without ids yet."""
@@ -28,6 +30,8 @@ class KnownWords:
     dtype = np.uint32
     #: Distinct words a worker remembers before it starts afresh.
     max_words = 200_000
+    #: The worker's coder in use. Workers outlive a stage; the next stage's coder takes the place of the last one's words.
+    in_use: KnownWords | None = None
 
     def __init__(self) -> None:
         self._forget()
@@ -44,6 +48,11 @@ class KnownWords:
 
     def look_up(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The codes of all words of ``texts`` in a row, and the number of codes per text."""
+        if KnownWords.in_use is not self:
+            if KnownWords.in_use:
+                KnownWords.in_use._forget()
+                pa.default_memory_pool().release_unused()
+            KnownWords.in_use = self
         if len(self.index) > self.max_words:
             self._forget()
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
