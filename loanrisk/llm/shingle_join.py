@@ -38,6 +38,8 @@ WORDS = 5
 SIMILARITY = (4, 5)
 #: Bits of a set's sketch: which cells of the universe hold an odd number of its shingles.
 SKETCH_BITS = 11
+#: 64-bit parts of the shorter sketch that members of posting lists carry.
+LIST_SKETCH = 16
 #: Residues of document ids that tell which texts a comparison may need.
 RESIDUES = 1 << 18
 #: Bits of the table that counts shingles of the whole corpus.
@@ -181,7 +183,7 @@ def _odd_cells(sketch: str, other: str, size: int) -> Column:
     return reduce(Column.__add__, (F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other)[i])) for i in range(size)))
 
 
-def _short(sketch: str, size: int = 4) -> Column:
+def _short(sketch: str, size: int) -> Column:
     """The sketch over fewer, larger cells."""
     whole = (1 << SKETCH_BITS) // 64
     return F.array(*(reduce(Column.bitwiseXOR, (F.col(sketch)[i] for i in range(k, whole, size))) for k in range(size)))
@@ -235,29 +237,30 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
     copies = stored(sets.where("n_shingles > 0").groupBy("first", "second").agg(F.min("doc_id").alias("set_id")),
                     f"{folder}/copies")
     keys = sets.join(copies.select(F.col("set_id").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
-        F.explode("keys").alias("key"), F.col("doc_id").alias("a"), F.col("n_shingles").cast("int").alias("size"))
+        F.explode("keys").alias("key"), F.col("doc_id").alias("a"))
     of_key = Window.partitionBy("key")
-    postings = stored(keys.select("key", "a", "size", F.min("a").over(of_key).alias("b"), F.max("a").over(of_key).alias("last")
+    postings = stored(keys.select("key", "a", F.min("a").over(of_key).alias("b"), F.max("a").over(of_key).alias("last")
                                   ).where("b <> last").drop("last"), f"{folder}/postings")
     tried = postings.where("a <> b").select("a", "b").distinct()
     links = stored(similar(stored(plausible(tried, sets), f"{folder}/tried"), docs), f"{folder}/links")
     found = stored(connected_components(links, f"{folder}/near"), f"{folder}/found")
 
-    placed = postings.select("key", "a", "size").join(found.withColumnRenamed("id", "a"), "a", "left").select(
-        "key", "a", "size", F.coalesce("component", "a").alias("component"))
-    sketches = sets.select(F.col("doc_id").alias("a"), _short("sketch").alias("short"), "sketch")
+    placed = postings.select("key", "a").join(found.withColumnRenamed("id", "a"), "a", "left").select(
+        "key", "a", F.coalesce("component", "a").alias("component"))
+    sketches = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").cast("int").alias("size"),
+                           _short("sketch", LIST_SKETCH).alias("sketch"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_lists = stored(placed.join(mixed.select("key"), "key", "left_semi").join(sketches, "a"), f"{folder}/open")
-    others = open_lists.select("key", F.col("a").alias("b"), F.col("component").alias("other"),
-                               F.col("size").alias("other_size"), F.col("short").alias("other_short"),
-                               F.col("sketch").alias("other_sketch"))
+    # Both sides are the same columns under other names, so the lists are shuffled once for both.
+    ours, theirs = (open_lists.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("a", "component", "size", "sketch")))
+                    for side in ("a", "b"))
     share, whole = SIMILARITY
-    most = (F.col("size") + F.col("other_size")) * (whole - share)
-    near = (F.least("size", "other_size") * whole >= F.greatest("size", "other_size") * share) & (
-        _odd_cells("short", "other_short", 4) * (whole + share) <= most) & (
-        _odd_cells("sketch", "other_sketch", (1 << SKETCH_BITS) // 64) * (whole + share) <= most)
-    rest = open_lists.join(others, "key").where("component <> other and b < a").where(near).select("a", "b").distinct()
-    rest = stored(rest, f"{folder}/rest")
+    near = (F.least("size_a", "size_b") * whole >= F.greatest("size_a", "size_b") * share) & (
+        _odd_cells("sketch_a", "sketch_b", LIST_SKETCH) * (whole + share)
+        <= (F.col("size_a") + F.col("size_b")) * (whole - share))
+    rest = ours.join(theirs, "key").where("component_a <> component_b and a_b < a_a").where(near).select(
+        F.col("a_a").alias("a"), F.col("a_b").alias("b")).distinct()
+    rest = stored(plausible(rest, sets), f"{folder}/rest")
     more = stored(similar(rest, docs), f"{folder}/more")
 
     exact = sets.where("n_shingles > 0").join(copies, ["first", "second"]).select(

@@ -31,3 +31,11 @@ def one_row_per_task(spark: SparkSession, rows: list[tuple], schema: str) -> Dat
     if not rows:
         return spark.createDataFrame([], schema)
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), schema)
+
+
+def limit_batches(spark: SparkSession, size: str = "8m") -> None:
+    """Pass at most ``size`` of rows to Python at a time, from here on in this session.
+
+    Each task holds a batch in the JVM and in Python. Spark's default of 64 MB is much for long texts.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
