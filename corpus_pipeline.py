@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.llm import decontamination, pieces, secrets, shingle_join, toxicity
-from loanrisk.llm.storage import stored
+from loanrisk.llm.storage import limit_batches, stored
 from loanrisk.session import new_run_folder
 from loanrisk.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier chain finds toxic; none if the labels are too few to fit it."""
+    limit_batches(spark)
     chain = toxicity.fitted_chain(spark, docs, sf_dir)
     scored = toxicity.with_toxicity(docs, chain, "toxicity_chances")
     return scored.where(~toxicity.is_toxic(chain, "toxicity_chances")).select(*docs.columns)
@@ -21,6 +22,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of similar ones."""
+    limit_batches(spark)
     groups = shingle_join.similar_documents(docs, new_run_folder(spark, "pipeline-copies"))
     copies = groups.where("component_id <> doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
@@ -28,6 +30,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts."""
+    limit_batches(spark)
     return decontamination.remove_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"),
                                                      new_run_folder(spark, "pipeline-benchmark"))
 
@@ -39,6 +42,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts: piece ids, the bytes each piece stands for, and the decoded text."""
+    limit_batches(spark)
     return pieces.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
