@@ -50,6 +50,7 @@ PANEL_COLUMNS = TYPED_COLUMNS + DERIVED_COLUMNS
 
 # Delinquency states, in matrix order.
 RISK_STATES = ["Current", "30 DPD", "60 DPD", "90+ DPD", "Missing"]
+DELINQUENT_STATES = ["30 DPD", "60 DPD", "90+ DPD"]  # from mild to severe
 DEFAULT_STATE = "90+ DPD"
 
 # Credit-score band labels (reports use all six, 'Missing' included).

@@ -28,7 +28,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,41 @@ def monthly_records(lines: DataFrame, columns: list[str]) -> DataFrame:
     return latest_per_key(rows, columns)
 
 
+def delivery_changes(lines: DataFrame) -> DataFrame:
+    """What each delivery changed in the stored panel, per reporting month: loans added and restated, and defaults gained.
+
+    A delivery's lines without a full key change nothing, but still give it a row.
+    """
+    keyed = F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull()
+    status = ["current_loan_delinquency", "is_seriously_delinquent"]
+    # A loan's row of a month within one delivery; a later one of the same month restates it.
+    known = _versioned_rows(lines).withColumn("delivery", tape.delivery_token("_source_file")).groupBy(*_KEY, "delivery").agg(
+        F.max_by(F.struct(*status), F.struct("_line_number", "_source_file")).alias("_now"))
+    before = F.lag("_now").over(Window.partitionBy(*_KEY).orderBy("delivery"))
+    changes = known.withColumn("_before", before).groupBy("delivery", "reporting_month").agg(
+        F.count_if(keyed & F.col("_before").isNull()).alias("added_loans"),
+        F.count_if(keyed & F.col("_before").isNotNull()
+                   & ~F.col("_now.current_loan_delinquency").eqNullSafe(F.col("_before.current_loan_delinquency"))).alias("restated_loans"),
+        F.sum(F.when(keyed, F.col("_now.is_seriously_delinquent")
+                     - F.coalesce("_before.is_seriously_delinquent", F.lit(0))).otherwise(0)).alias("added_defaults"))
+    return changes
+
+
+def delivery_revisions(changes: DataFrame) -> DataFrame:
+    """Loans and defaults of every reporting month as the stored panel had them after each delivery.
+
+    ``changes`` is a stored table of ``delivery_changes``: a row per delivery and month, whatever the book's size.
+    """
+    deliveries = changes.select(F.collect_set("delivery")).scalar()
+    months = changes.where("added_loans > 0").select("reporting_month").distinct()
+    rows = months.withColumn("delivery", F.explode(deliveries)).join(changes, ["delivery", "reporting_month"], "left").fillna(0)
+    so_far = Window.partitionBy("reporting_month").orderBy("delivery")
+    known = rows.withColumns({"loans": F.sum("added_loans").over(so_far), "defaults": F.sum("added_defaults").over(so_far)})
+    return known.where("loans > 0").select(
+        "delivery", "reporting_month", "loans", "defaults", (F.col("defaults") / F.col("loans")).alias("default_rate"),
+        "added_loans", "restated_loans")
+
+
 def apply_deliveries(spark: SparkSession, table: str, lines: DataFrame,
                      deliveries: list[str] | None = None, one_by_one: bool = True,
                      reapply: bool = False) -> DataFrame:

@@ -75,14 +75,18 @@ def roc_auc_exact(scored: DataFrame, score: str = "pd", label: str = LABEL) -> D
 
 
 def roc_auc_by_group(scored: DataFrame, group: str, score: str = "pd", label: str = LABEL) -> DataFrame:
-    """``area_under_curve`` as in ``roc_auc_exact``, for each value of ``group``; NULL for groups of one class.
+    """``area_under_curve`` as in ``roc_auc_exact``, for each value of ``group``; NULL for groups of one class."""
+    return roc_auc_of_counts(scored.groupBy(group, score).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")), group, score)
 
-    Rows are counted per group and score, and the counts dealt over tasks in ranges of both. Running totals are
-    taken within each range and start from the totals of the group's ranges before it, so no task holds a whole group.
+
+def roc_auc_of_counts(counts: DataFrame, group: str, score: str) -> DataFrame:
+    """``roc_auc_by_group`` from the rows of either class, ``pos`` and ``neg``, that a group has at each score.
+
+    The counts are dealt over tasks in ranges of group and score. Running totals are taken within each range
+    and start from the totals of the group's ranges before it, so no task holds a whole group.
     """
-    storage_root(scored.sparkSession)
-    counts = scored.groupBy(group, score).agg(F.count_if(F.col(label) == 1).alias("pos"),
-                                              F.count_if(F.col(label) == 0).alias("neg"))
+    storage_root(counts.sparkSession)
     ranges = counts.repartitionByRange(group, score).withColumn("_range", F.spark_partition_id()).checkpoint()
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.groupBy(group, "_range").agg(F.sum("neg").alias("_n")).select(
@@ -145,3 +149,32 @@ def weighted_precision(scored: DataFrame, label: str = LABEL, prediction: str =
     joined = labelled.join(F.broadcast(predicted), F.col(label).cast("double") == F.col("_class"), "left")
     precision = F.coalesce(F.col("tp") / F.col("predicted"), F.lit(0.0))
     return joined.agg((F.sum(F.col("labelled") * precision) / F.sum("labelled")).alias("weighted_precision"))
+
+
+def feature_screening(rows: DataFrame, numeric: list[str], categorical: list[str], label: str = LABEL) -> DataFrame:
+    """How well each feature alone tells the two label values apart, strongest first.
+
+    A number is its own score; a category's score is the mean label of the rows that share it. NULL and NaN
+    are counted as missing and then left out. Features whose other rows hold one label value have no strength.
+    """
+    def pair(name: str, number: bool):
+        value = F.col(name).cast("double") if number else F.lit(None).cast("double")
+        return F.struct(F.lit(name).alias("feature"), F.nanvl(value, F.lit(None).cast("double")).alias("number"),
+                        (F.lit(None) if number else F.col(name)).cast("string").alias("category"))
+
+    pairs = F.array(*[pair(c, True) for c in numeric], *[pair(c, False) for c in categorical])
+    storage_root(rows.sparkSession)
+    # One row per feature and value from here on.
+    values = rows.select(F.explode(pairs).alias("p"), F.col(label).alias("_label")).groupBy("p.feature", "p.number", "p.category").agg(
+        F.count_if(F.col("_label") == 1).alias("pos"), F.count_if(F.col("_label") == 0).alias("neg")).checkpoint()
+    missing = F.col("number").isNull() & F.col("category").isNull()
+    summary = values.groupBy("feature").agg(
+        F.sum(F.when(missing, F.col("pos") + F.col("neg")).otherwise(0)).alias("missing_records"),
+        F.count_if(~missing).alias("distinct_values"))
+    score = F.coalesce("number", F.col("pos") / (F.col("pos") + F.col("neg")))
+    counts = values.where(~missing).groupBy("feature", score.alias("score")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    areas = roc_auc_of_counts(counts, "feature", "score")
+    return summary.join(F.broadcast(areas), "feature", "left").withColumn(
+        "strength", F.abs(2 * F.col("area_under_curve") - 1)).select(
+        "feature", "missing_records", "distinct_values", "area_under_curve", "strength").orderBy(
+        F.col("strength").desc_nulls_last(), "feature")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanrisk.config import DEFAULT_STATE, RISK_STATES
+from loanrisk.config import DEFAULT_STATE, DELINQUENT_STATES, RISK_STATES
 from loanrisk.operators.portfolio import vintage_year
 
 _N = len(RISK_STATES)
@@ -187,9 +187,9 @@ def _identity() -> str:
             f"c -> IF(r = c, 1D, 0D)))")
 
 
-def matrix_entries(matrix: DataFrame) -> DataFrame:
+def matrix_entries(matrix: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Long entries (kind 'P', i, j, value) of the transition matrix for ``projection_inputs``."""
-    return matrix.select(F.lit("P").alias("kind"), _state_index(F.col("from_state")).alias("i"),
+    return matrix.select(*by, F.lit("P").alias("kind"), _state_index(F.col("from_state")).alias("i"),
                          _state_index(F.col("to_state")).alias("j"),
                          F.col("transition_probability").cast("double").alias("value"))
 
@@ -200,14 +200,15 @@ def vector_entries(shares: DataFrame, state: str = "risk_state", value: str = "n
                          _state_index(F.col(state)).alias("j"), F.col(value).cast("double").alias("value"))
 
 
-def projection_inputs(entries: DataFrame, absorbing: str | None = None, normalize: bool = False) -> DataFrame:
-    """One row with ``P`` (dense 5 x 5, unseen pairs 0) and ``v`` (dense vector).
+def projection_inputs(entries: DataFrame, absorbing: str | None = None, normalize: bool = False,
+                      by: tuple[str, ...] = ()) -> DataFrame:
+    """One row, or one per value of ``by``, with ``P`` (dense 5 x 5, unseen pairs 0) and ``v`` (dense vector).
 
     A state that is never left keeps its whole mass (P[a][a] = 1). With
     ``absorbing``, that state's row is replaced by staying put. With
     ``normalize`` the vector is scaled to sum to one.
     """
-    gathered = entries.agg(
+    gathered = entries.groupBy(*by).agg(
         F.collect_list(F.when(F.col("kind") == "P", F.struct("i", "j", "value"))).alias("pe"),
         F.collect_list(F.when(F.col("kind") == "v", F.struct("j", "value"))).alias("ve"))
     dense = (f"transform(sequence(0, {_N - 1}), r -> transform(sequence(0, {_N - 1}), c -> "
@@ -215,14 +216,14 @@ def projection_inputs(entries: DataFrame, absorbing: str | None = None, normaliz
              f"(acc, x) -> coalesce(acc, 0D) + x.value), 0D)))")
     fill = (f"transform(raw, (row, r) -> IF(aggregate(row, 0D, (s, x) -> s + x) = 0D, "
             f"transform(sequence(0, {_N - 1}), c -> IF(c = r, 1D, 0D)), row))")
-    out = gathered.select(F.expr(dense).alias("raw"), "ve").select(F.expr(fill).alias("P"), "ve")
+    out = gathered.select(*by, F.expr(dense).alias("raw"), "ve").select(*by, F.expr(fill).alias("P"), "ve")
     if absorbing is not None:
         k = RISK_STATES.index(absorbing)
         out = out.withColumn("P", F.expr(
             f"transform(P, (row, r) -> IF(r = {k}, transform(sequence(0, {_N - 1}), c -> IF(c = r, 1D, 0D)), row))"))
     vector = (f"transform(sequence(0, {_N - 1}), c -> coalesce(aggregate(filter(ve, x -> x.j = c), "
               f"CAST(NULL AS DOUBLE), (acc, x) -> coalesce(acc, 0D) + x.value), 0D))")
-    out = out.select("P", F.expr(vector).alias("v"))
+    out = out.select(*by, "P", F.expr(vector).alias("v"))
     if normalize:
         out = out.withColumn("v", F.expr("transform(v, x -> x / aggregate(v, 0D, (s, y) -> s + y))"))
     return out
@@ -239,13 +240,13 @@ def _state_name(i: Column) -> Column:
     return F.element_at(F.array(*[F.lit(s) for s in RISK_STATES]), i + 1)
 
 
-def power_entries(inputs: DataFrame, steps: int) -> DataFrame:
+def power_entries(inputs: DataFrame, steps: int, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows (step, from_state, to_state, probability) of P^1 .. P^steps, zeros included."""
     powered = with_powers(inputs, steps)
-    by_step = powered.select(F.posexplode("powers").alias("step", "mat")).filter(F.col("step") >= 1)
-    by_row = by_step.select("step", F.posexplode("mat").alias("r", "row"))
-    cells = by_row.select("step", "r", F.posexplode("row").alias("c", "probability"))
-    return cells.select(F.col("step").cast("int").alias("step"), _state_name(F.col("r")).alias("from_state"),
+    by_step = powered.select(*by, F.posexplode("powers").alias("step", "mat")).filter(F.col("step") >= 1)
+    by_row = by_step.select(*by, "step", F.posexplode("mat").alias("r", "row"))
+    cells = by_row.select(*by, "step", "r", F.posexplode("row").alias("c", "probability"))
+    return cells.select(*by, F.col("step").cast("int").alias("step"), _state_name(F.col("r")).alias("from_state"),
                         _state_name(F.col("c")).alias("to_state"), "probability")
 
 
@@ -264,12 +265,16 @@ def multi_step_migration(matrix: DataFrame, steps: int = 12) -> DataFrame:
     return power_entries(projection_inputs(matrix_entries(matrix)), steps)
 
 
-def lifetime_default_curve(matrix: DataFrame, months: int = 36, default_state: str = DEFAULT_STATE) -> DataFrame:
-    """Probability of having reached the default state within k months, per start state."""
-    inputs = projection_inputs(matrix_entries(matrix), absorbing=default_state)
-    cells = power_entries(inputs, months)
+def lifetime_default_curve(matrix: DataFrame, months: int = 36, default_state: str = DEFAULT_STATE,
+                           by: tuple[str, ...] = ()) -> DataFrame:
+    """Probability of having reached the default state within k months, per start state.
+
+    ``by`` names columns that tell several matrices apart; each gets a curve of its own.
+    """
+    inputs = projection_inputs(matrix_entries(matrix, by), absorbing=default_state, by=by)
+    cells = power_entries(inputs, months, by)
     return (cells.filter((F.col("to_state") == default_state) & (F.col("from_state") != default_state))
-            .select(F.col("from_state").alias("start_state"), F.col("step").alias("months"),
+            .select(*by, F.col("from_state").alias("start_state"), F.col("step").alias("months"),
                     F.col("probability").alias("cumulative_default_probability")))
 
 
@@ -325,3 +330,31 @@ def new_loan_migration(matrix: DataFrame, new_loans: DataFrame, steps: int = 12)
     start = new_loans.select(F.lit("Current").alias("risk_state"), F.col("loans").alias("n"))
     inputs = projection_inputs(matrix_entries(matrix).unionByName(vector_entries(start, value="n")))
     return projected_vectors(inputs, steps).withColumnRenamed("value", "expected_loans")
+
+
+def delinquency_episodes(records: DataFrame) -> DataFrame:
+    """One row per episode of delinquency: when it began, how far it went, how long it took, and how it ended.
+
+    ``records`` has one row per loan and month. An episode is all that a loan is behind between two 'Current'
+    records; unknown states and skipped months don't end it. One without a later 'Current' record is 'open' while
+    the loan still reports in the last month of all records, else 'left'.
+    """
+    loan = Window.partitionBy("loan_id")
+    before = loan.orderBy("reporting_month").rowsBetween(Window.unboundedPreceding, -1)
+    current = F.col("risk_state") == "Current"
+    behind = F.col("risk_state").isin(DELINQUENT_STATES)
+    # The record that cures an episode carries the episode's number, the records after it the next one.
+    numbered = records.select("*", F.count_if(current).over(before).alias("_episode"),
+                              F.max("reporting_month").over(loan).alias("_last_report"))
+    severity = F.array_position(F.array(*map(F.lit, DELINQUENT_STATES)), F.col("risk_state"))
+    episodes = numbered.groupBy("loan_id", "_episode").agg(
+        F.min(F.when(behind, F.col("reporting_month"))).alias("first_month"),
+        F.max(F.when(behind, F.col("reporting_month"))).alias("last_month"),
+        F.count_if(behind).alias("delinquent_records"), F.max(severity).alias("_worst"),
+        F.max(F.when(current, F.col("reporting_month"))).alias("cured_month"), F.max("_last_report").alias("_last_report"))
+    last_month = records.select(F.max("reporting_month")).scalar()
+    outcome = F.when(F.col("cured_month").isNotNull(), "cured").when(F.col("_last_report") == last_month, "open").otherwise("left")
+    return episodes.where("delinquent_records > 0").select(
+        "loan_id", "first_month", "last_month", "delinquent_records",
+        F.element_at(F.array(*map(F.lit, DELINQUENT_STATES)), F.col("_worst").cast("int")).alias("worst_state"), "cured_month",
+        outcome.alias("outcome"))

@@ -122,15 +122,15 @@ def numeric_imputation(rows: DataFrame, features: list[str] | None = None) -> Da
     return spark.createDataFrame(values, "feature string, fill_value double")
 
 
-def feature_pipeline() -> list:
-    """Indexers, imputer and assembler, unfitted: raw rows -> ``features`` vector."""
+def feature_pipeline(numbers: list[str] = NUMERIC_FEATURES) -> list:
+    """Indexers, imputer and assembler, unfitted: raw rows -> ``features`` vector of ``numbers`` and categories."""
     from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 
     # One multi-column indexer: a single counting pass for all categorical features.
     indexers = [StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
                               handleInvalid="keep", stringOrderType="frequencyDesc")]
-    imputed = [f"{c}_imputed" for c in NUMERIC_FEATURES]
-    imputer = Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="mean")
+    imputed = [f"{c}_imputed" for c in numbers]
+    imputer = Imputer(inputCols=numbers, outputCols=imputed, strategy="mean")
     assembler = VectorAssembler(inputCols=imputed + [f"{c}_idx" for c in CATEGORICAL_FEATURES],
                                 outputCol="features", handleInvalid="keep")
     return indexers + [imputer, assembler]
@@ -160,21 +160,21 @@ def exact_regression(label: str = LABEL):
                                        predictionCol="class_one", linkPredictionCol="link", maxIter=100, tol=1e-12)
 
 
-def fit_exactly(rows: DataFrame, label: str = LABEL):
+def fit_exactly(rows: DataFrame, label: str = LABEL, numbers: list[str] = NUMERIC_FEATURES):
     """The feature steps and coefficients learned on ``rows``, at the maximum of the likelihood."""
     from pyspark.ml import Pipeline
 
-    return fit_checked(Pipeline(stages=feature_pipeline() + [exact_regression(label)]), rows)
+    return fit_checked(Pipeline(stages=feature_pipeline(numbers) + [exact_regression(label)]), rows, numbers)
 
 
-def fit_checked(pipeline, rows: DataFrame):
+def fit_checked(pipeline, rows: DataFrame, numbers: list[str] = NUMERIC_FEATURES):
     """Fit a pipeline; an imputer that finds a feature with no value fails naming the features."""
     try:
         return pipeline.fit(rows)
     except Exception as error:
         if "surrogate cannot be computed" not in str(error):
             raise
-        numeric_imputation(rows)
+        numeric_imputation(rows, numbers)
         raise
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loanrisk.config import DEFAULT_STATE
 from loanrisk.functions import credit
-from loanrisk.operators import loss, migration, model, panel, stress
+from loanrisk.operators import loss, migration, migration_stress, model, originations, stress
 from loanrisk.plans import inputs
-from loanrisk.plans.inputs import TRANSITION_CTES
+from loanrisk.plans.inputs import EVENTS_CTES, PANEL_CTES, TRANSITION_CTES
 from loanrisk.plans.model import stored_pd_model
 from loanrisk.plans.prepare import DELIVERY_RANK_EXPR
 from loanrisk.session import new_run_folder
@@ -64,6 +64,28 @@ def lifetime_expected_loss(spark: SparkSession, data_dir: str, months: int = 12)
                          "expected_loss")
 
 
+def migration_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each macro scenario shifts the transition matrix, and the book's defaults and losses over twelve months then.
+
+    The scenarios' matrices are published as one CSV report.
+    """
+    out = new_run_folder(spark, "migration_stress_test")
+    monthly = macro.macro_for_year(inputs.monthly_macro(spark, data_dir))
+    pairs = migration.weighted_transitions(inputs.loan_panel(spark, data_dir))
+    storage.write_table(migration_stress.unemployment_effects(pairs, monthly), f"{out}/effects")
+    rates = migration_stress.scenario_rates(monthly, tables.stress_scenarios(spark, data_dir))
+    matrices = migration_stress.scenario_matrices(spark.read.parquet(f"{out}/effects"), rates)
+    storage.write_csv_report(matrices.orderBy("scenario", "from_state", "to_state"), f"{out}/transition_matrices")
+    book = inputs.latest_snapshot(spark, data_dir, ["risk_state", "original_ltv", "current_actual_upb", "original_upb"])
+    return migration_stress.stressed_book(book, matrices, rates)
+
+
+def origination_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which newly originated loans have reached the tape, and which terms differ from what the feed reported."""
+    return originations.reconcile_originations(inputs.parsed_feed(spark, data_dir),
+                                               inputs.latest_snapshot(spark, data_dir, originations.TERMS))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -86,3 +108,20 @@ chance(months, state, reached) AS (
 )
 SELECT loan_id, reporting_month, risk_state, reached AS default_probability, lgd, ead, reached * lgd * ead AS expected_loss
 FROM book JOIN chance ON state = risk_state AND months = 12"""
+
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN NULLIF(CAST(e.{c} AS VARCHAR), '') IS DISTINCT FROM NULLIF(CAST(b.{c} AS VARCHAR), '') THEN '{c}' END"
+    for c in originations.TERMS)
+
+ORIGINATION_RECONCILIATION_SQL = f"""WITH {PANEL_CTES}, {EVENTS_CTES},
+book AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY loan_id ORDER BY reporting_date DESC, {DELIVERY_RANK_EXPR} DESC,
+                                              line_number DESC, source_file DESC) AS rn
+                 FROM panel_lines WHERE loan_id IS NOT NULL AND reporting_date IS NOT NULL) WHERE rn = 1
+), fed AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY loan_id ORDER BY feed_offset) AS k FROM events WHERE loan_id IS NOT NULL)
+  WHERE k = 1
+)
+SELECT e.loan_id, e.feed_offset, b.loan_id IS NOT NULL AS on_tape,
+  CASE WHEN b.loan_id IS NOT NULL THEN [x FOR x IN [{_DIFFERENCES}] IF x IS NOT NULL] END AS differing_fields
+FROM fed e LEFT JOIN book b ON b.loan_id = e.loan_id"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loanrisk.config import DEFAULT_MACRO_YEAR
 from loanrisk.operators import deliveries, loss, model, panel
-from loanrisk.sources import feed, macro, tables
+from loanrisk.session import new_run_folder
+from loanrisk.sources import feed, macro, storage, tables
 
 
 def loan_panel(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -46,6 +47,13 @@ def monthly_records(spark: SparkSession, data_dir: str, columns: list[str]) -> D
     return deliveries.monthly_records(tables.tape_lines(spark, data_dir), columns)
 
 
+def stored_monthly_records(spark: SparkSession, data_dir: str, job: str, columns: list[str]) -> DataFrame:
+    """``monthly_records`` written once to a run folder, for jobs that read them several times."""
+    path = f"{new_run_folder(spark, job)}/records"
+    storage.write_table(monthly_records(spark, data_dir, columns), path)
+    return spark.read.parquet(path)
+
+
 def parseable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed feed rows whose payload is one JSON object."""
     raw = feed.with_payload_variant(tables.origination_feed(spark, data_dir))

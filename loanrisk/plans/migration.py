@@ -10,7 +10,7 @@ from loanrisk.operators import migration
 from loanrisk.plans import inputs
 from loanrisk.session import new_run_folder
 from loanrisk.sources import storage
-from loanrisk.plans.inputs import EVENTS_CTES, MONTHLY_RECORDS_CTE, TRANSITION_CTES
+from loanrisk.plans.inputs import EVENTS_CTES, MONTHLY_RECORDS_CTE, PANEL_CTES, TRANSITION_CTES
 
 
 def risk_migration_job(panel: DataFrame, out_dir: str) -> DataFrame:
@@ -71,6 +71,12 @@ def default_forecast_backtest(spark: SparkSession, data_dir: str, start_month: s
     return migration.default_forecast_backtest(inputs.loan_panel(spark, data_dir), records, start_month)
 
 
+def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each loan fell behind, how far, for how long, and whether it cured, is still open or left."""
+    return migration.delinquency_episodes(inputs.stored_monthly_records(
+        spark, data_dir, "delinquency_episodes", ["loan_id", "reporting_month", "risk_state"]))
+
+
 def cure_rates_by_score_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often delinquent records return to Current, by state and credit-score band."""
     return migration.cure_rates_by_score_band(inputs.loan_panel(spark, data_dir))
@@ -239,3 +245,18 @@ FROM (SELECT state AS start_state, months, reached AS forecast_rate,
   (SELECT COUNT(*) FROM cohort WHERE risk_state = state AND loan_id IN (
      SELECT loan_id FROM defaults WHERE reporting_month <= strftime(DATE '2025-06-01' + to_months(months), '%Y-%m'))) AS observed_defaults
   FROM chance WHERE months > 0 AND state <> '90+ DPD')"""
+
+DELINQUENCY_EPISODES_SQL = f"""WITH {PANEL_CTES}, {MONTHLY_RECORDS_CTE},
+late AS (
+  SELECT loan_id, reporting_month, risk_state,
+    (SELECT MIN(c.reporting_month) FROM monthly_records c
+     WHERE c.loan_id = r.loan_id AND c.risk_state = 'Current' AND c.reporting_month > r.reporting_month) AS cured_month
+  FROM monthly_records r WHERE risk_state IN ('30 DPD', '60 DPD', '90+ DPD')
+)
+SELECT loan_id, MIN(reporting_month) AS first_month, MAX(reporting_month) AS last_month, COUNT(*) AS delinquent_records,
+  MAX(risk_state) AS worst_state, cured_month,
+  CASE WHEN cured_month IS NOT NULL THEN 'cured'
+       WHEN loan_id IN (SELECT loan_id FROM monthly_records
+                        WHERE reporting_month = (SELECT MAX(reporting_month) FROM monthly_records)) THEN 'open'
+       ELSE 'left' END AS outcome
+FROM late GROUP BY loan_id, cured_month"""

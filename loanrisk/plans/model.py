@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.config import CATEGORICAL_FEATURES, LABEL, LGD_METHOD, NUMERIC_FEATURES
-from loanrisk.operators import evaluation, loss, model
+from loanrisk.operators import early_warning, evaluation, loss, model
 from loanrisk.plans import inputs
 from loanrisk.session import new_run_folder, storage_root
 from loanrisk.sources import storage
@@ -224,6 +224,32 @@ def pd_out_of_time_validation(spark: SparkSession, data_dir: str, first_test_mon
         "reporting_month", "records", "observed_defaults", "mean_pd", "area_under_curve")
 
 
+def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's features ranked by how well each one alone separates seriously delinquent records from the others."""
+    return evaluation.feature_screening(inputs.training_rows(spark, data_dir), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+
+
+def early_warning_scores(spark: SparkSession, data_dir: str, month: str = "2025-09", horizon: int = 3) -> DataFrame:
+    """Chance that each loan of ``month`` that isn't in default yet will be within ``horizon`` months.
+
+    The model learns from earlier records whose outcome was known by then, and is stored in the job's own folder.
+    ``defaulted`` is what came true, NULL while that isn't known. Fails when all earlier outcomes are alike.
+    """
+    records = model.normalize_categories(
+        inputs.stored_monthly_records(spark, data_dir, "early_warning", early_warning.RECORD_COLUMNS))
+    out = new_run_folder(spark, "early_warning")
+    age = early_warning.month_number(F.lit(month)) - early_warning.month_number("reporting_month")
+    storage.write_table(early_warning.with_outcome(records, horizon).where((age == 0) | (age >= horizon)), f"{out}/loans")
+    loans = spark.read.parquet(f"{out}/loans")
+    train = loans.where(F.col("reporting_month") < month)
+    model.require_two_classes(train, early_warning.OUTCOME)
+    storage.save_model(model.fit_exactly(train, early_warning.OUTCOME, early_warning.NUMBERS), f"{out}/model")
+    fitted = storage.load_pipeline_model(f"{out}/model")
+    known = records.select(F.max(early_warning.month_number("reporting_month"))).scalar() >= early_warning.month_number(F.lit(month)) + horizon
+    scored = model.score_with_model(fitted, loans.where(F.col("reporting_month") == month))
+    return scored.select("loan_id", "risk_state", "pd", F.when(known, F.col(early_warning.OUTCOME)).alias("defaulted"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -256,3 +282,21 @@ _MEANS = " UNION ALL ".join(
 
 NUMERIC_IMPUTATION_SQL = f"""WITH {BASE_CTES}
 {_MEANS}"""
+
+_SCREENED = " UNION ALL ".join(
+    [f"SELECT '{c}' AS feature, CASE WHEN NOT isnan({c}) THEN CAST({c} AS DOUBLE) END AS number, NULL AS category, "
+     "is_seriously_delinquent AS y FROM base" for c in NUMERIC_FEATURES]
+    + [f"SELECT '{c}', NULL, {c}, is_seriously_delinquent FROM normalised" for c in CATEGORICAL_FEATURES])
+
+FEATURE_SCREENING_SQL = f"""WITH {BASE_CTES},
+normalised AS ({NORMALIZED_CATEGORIES_SQL.split('WITH ', 1)[1].split(BASE_CTES, 1)[1]}),
+screened AS ({_SCREENED}),
+scored AS (SELECT feature, y, COALESCE(number, AVG(y) OVER (PARTITION BY feature, category)) AS score
+           FROM screened WHERE number IS NOT NULL OR category IS NOT NULL),
+counts AS (SELECT feature, score, SUM(y) AS pos, SUM(1 - y) AS neg FROM scored GROUP BY 1, 2),
+below AS (SELECT *, SUM(neg) OVER (PARTITION BY feature ORDER BY score) - neg / 2 AS lower FROM counts),
+areas AS (SELECT feature, SUM(pos * lower) / NULLIF(CAST(SUM(pos) AS DOUBLE) * SUM(neg), 0) AS area_under_curve FROM below GROUP BY 1)
+SELECT s.feature, COUNT(*) FILTER (WHERE number IS NULL AND category IS NULL) AS missing_records,
+  COUNT(DISTINCT number) + COUNT(DISTINCT category) AS distinct_values,
+  ANY_VALUE(area_under_curve) AS area_under_curve, ANY_VALUE(abs(2 * area_under_curve - 1)) AS strength
+FROM screened s LEFT JOIN areas a ON a.feature = s.feature GROUP BY 1"""

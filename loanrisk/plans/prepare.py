@@ -91,6 +91,11 @@ def tape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tape.tape_profile(tables.tape_lines(spark, data_dir))
 
 
+def tape_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the tape, those that the panel leaves out included: how often filled, numeric, and with what."""
+    return tape.field_profile(tables.tape_lines(spark, data_dir))
+
+
 def loan_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed loan-month panel: one row per non-empty tape line, repeats kept."""
     return inputs.loan_panel(spark, data_dir)
@@ -161,6 +166,13 @@ def panel_monthly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.apply_deliveries(spark, table, tables.tape_lines(spark, data_dir), one_by_one=False)
 
 
+def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How published default rates were revised: each month's figures as known after every tape delivery."""
+    path = f"{new_run_folder(spark, 'delivery_revisions')}/changes"
+    storage.write_table(deliveries.delivery_changes(tables.tape_lines(spark, data_dir)), path)
+    return deliveries.delivery_revisions(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -289,3 +301,37 @@ LEFT JOIN q ON q.reporting_quarter = CAST(year(b.reporting_date) AS VARCHAR) ||
                                      || CAST(quarter(b.reporting_date) AS VARCHAR)
            AND q.reporting_quarter LIKE '2025%'
 """
+
+TAPE_FIELD_PROFILE_SQL = """
+WITH l AS (SELECT string_split(record, '|') AS f FROM loan_tape WHERE record <> ''),
+texts AS (SELECT UNNEST(range(1, len(f))) AS position, UNNEST(f[2:]) AS text FROM l),
+counts AS (SELECT position, text, COUNT(*) AS n, ROW_NUMBER() OVER (PARTITION BY position ORDER BY COUNT(*) DESC, text) AS place
+           FROM texts WHERE text <> '' GROUP BY 1, 2),
+filled AS (SELECT position, COUNT(*) AS distinct_values, MAX(text) FILTER (WHERE place = 1) AS top_value, MAX(n) AS top_count
+           FROM counts GROUP BY 1)
+SELECT CAST(t.position AS INTEGER) AS position, COUNT(*) AS lines, COUNT(*) FILTER (WHERE text <> '') AS filled_lines,
+  COUNT(*) FILTER (WHERE regexp_full_match(text, '-?[0-9]+(\\.[0-9]+)?')) AS numeric_lines,
+  COALESCE(ANY_VALUE(distinct_values), 0) AS distinct_values, ANY_VALUE(top_value) AS top_value,
+  COALESCE(ANY_VALUE(top_count), 0) AS top_count
+FROM texts t LEFT JOIN filled f ON f.position = t.position GROUP BY t.position
+"""
+
+# The stored panel after each delivery, built anew from all lines delivered until then.
+DELIVERY_REVISIONS_SQL = f"""
+WITH {PANEL_CTES}, lines AS (SELECT *, {DELIVERY_RANK_EXPR} AS token FROM panel_lines),
+deliveries AS (SELECT token AS delivery, LAG(token) OVER (ORDER BY token) AS previous FROM (SELECT DISTINCT token FROM lines)),
+stored AS (
+  SELECT delivery, loan_id, reporting_month, current_loan_delinquency AS late, is_seriously_delinquent AS bad
+  FROM (SELECT d.delivery, l.*, ROW_NUMBER() OVER (PARTITION BY d.delivery, loan_id, reporting_month
+                                                   ORDER BY token DESC, line_number DESC, source_file DESC) AS version
+        FROM deliveries d JOIN lines l ON l.token <= d.delivery
+        WHERE loan_id IS NOT NULL AND reporting_month IS NOT NULL)
+  WHERE version = 1
+)
+SELECT s.delivery, s.reporting_month, COUNT(*) AS loans, CAST(SUM(s.bad) AS BIGINT) AS defaults, SUM(s.bad) / COUNT(*) AS default_rate,
+  COUNT(*) FILTER (WHERE o.loan_id IS NULL) AS added_loans,
+  COUNT(*) FILTER (WHERE o.loan_id IS NOT NULL AND o.late IS DISTINCT FROM s.late) AS restated_loans
+FROM stored s JOIN deliveries d ON d.delivery = s.delivery
+LEFT JOIN stored o ON o.delivery = d.previous AND o.loan_id = s.loan_id AND o.reporting_month = s.reporting_month
+GROUP BY 1, 2
+"""

@@ -82,6 +82,23 @@ def tape_profile(lines: DataFrame, record: str = "record") -> DataFrame:
             .select("row_count", F.lit(TAPE_DECLARED_WIDTH).cast("int").alias("column_count")))
 
 
+def field_profile(lines: DataFrame, record: str = "record") -> DataFrame:
+    """How each field of the non-empty lines is filled: one row per position, counted from 1 after the empty field 0.
+
+    Texts are counted first, so what is left to profile is one row per position and text.
+    """
+    fields = lines.where(F.col(record) != "").select(F.posexplode(split_record(record)).alias("position", "text"))
+    texts = fields.where("position > 0").groupBy("position", "text").agg(F.count("*").alias("n"))
+    filled = F.col("text") != ""
+    numeric = filled & F.col("text").rlike(PLAIN_NUMBER_PATTERN)
+    profile = texts.groupBy("position").agg(
+        F.sum("n").alias("lines"), F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled_lines"),
+        F.sum(F.when(numeric, F.col("n")).otherwise(0)).alias("numeric_lines"), F.count_if(filled).alias("distinct_values"),
+        F.min(F.when(filled, F.struct((-F.col("n")).alias("n"), "text"))).alias("_top"))
+    return profile.select("position", "lines", "filled_lines", "numeric_lines", "distinct_values",
+                          F.col("_top.text").alias("top_value"), F.coalesce(-F.col("_top.n"), F.lit(0)).alias("top_count"))
+
+
 def delivery_token(source_file: Column | str = "source_file") -> Column:
     """Delivery named in a tape file name, e.g. ``2025Q4S`` in ``loan_perf_2025Q4S_000.psv``."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
@@ -106,6 +123,7 @@ def delivery_start_month(source_file: Column | str = "source_file") -> Column:
 
 # Regular expressions of well-formed field text, as the validation rules define them.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 LOAN_ID_PATTERN = r"^[0-9]{12}$"
 PERIOD_PATTERN = r"^(0[1-9]|1[0-2])[0-9]{4}$"

@@ -119,3 +119,16 @@ def test_forecast_and_new_loans_conserve_mass(spark):
     expected = migration.new_loan_migration(matrix, new, 12)
     totals = expected.groupBy("step").agg(F.sum("expected_loans").alias("s")).collect()
     assert all(abs(r.s - 40.0) < 1e-9 for r in totals)
+
+
+def test_delinquency_episodes(spark):
+    records = _rows([
+        ("cured", 1, "30 DPD"), ("cured", 2, "Missing"), ("cured", 4, "90+ DPD"), ("cured", 5, "60 DPD"), ("cured", 6, "Current"),
+        ("cured", 7, "30 DPD"), ("cured", 8, "Missing"),
+        ("left", 1, "Current"), ("left", 2, "60 DPD"), ("fine", 1, "Current"), ("fine", 8, "Missing")])
+    found = migration.delinquency_episodes(spark.createDataFrame(records, SCHEMA)).orderBy("loan_id", "first_month").collect()
+    assert [tuple(r) for r in found] == [
+        ("cured", "2025-01", "2025-05", 3, "90+ DPD", "2025-06", "cured"),
+        ("cured", "2025-07", "2025-07", 1, "30 DPD", None, "open"),
+        ("left", "2025-02", "2025-02", 1, "60 DPD", None, "left")]
+    assert migration.delinquency_episodes(spark.createDataFrame([], SCHEMA)).count() == 0
