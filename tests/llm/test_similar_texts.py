@@ -103,3 +103,23 @@ def test_near_vectors_have_exact_scores_and_high_recall(spark, folder):
         hits += len({r.vec_id for r in mine} & set(best))
     assert hits / 600 >= 0.9
     assert {r.query_id for r in found} == set(range(0, 600, 20))
+
+
+def test_few_vectors_are_all_found(spark, folder, monkeypatch):
+    """Ten vectors of very different lengths: each finds the nine others, also when queries are dealt over blocks."""
+    monkeypatch.setattr(nearest, "QUERY_GROUP", 3)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(10, 8)) * 10.0 ** rng.integers(-3, 4, 10)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(table, table, folder).orderBy("query_id", "rank").collect()
+    scores = vectors @ vectors.T
+    assert [(r.query_id, r.vec_id) for r in found] == [
+        (q, v) for q in range(10) for v in sorted(set(range(10)) - {q}, key=lambda v: -scores[q, v])]
+
+
+def test_a_long_vector_leaves_the_others_cells_apart():
+    vectors = np.random.default_rng(2).normal(size=(2000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    visited = [np.isin(nearest.own_cell(vectors, 0, longest), cells).mean()
+               for longest in (1.0, 20.0) for cells in nearest.visited_cells(vectors[:50], 0)]
+    assert np.mean(visited[50:]) < np.mean(visited[:50]) + 0.05
