@@ -28,6 +28,8 @@ ASSIGNED = rf"(?i)(?:{SECRET_NAMES})[\"']?\s?[=:]\s?[\"']?([^\s\"',;]{{6,}})"
 #: Formats that issuers of keys fix.
 ISSUED = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{36,}|xox[abprs]-[\w-]{10,}|AIza[\w-]{35}|sk_live_\w{16,})$"
 HARMLESS = r"^(?:[0-9]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z]+(?:[-_/][A-Za-z]+)+[-_/]?[0-9]{1,4})$"
+#: What code and prose put after such a name: a call or lookup, a variable, a placeholder, a plain word.
+NO_VALUE = r"^(?:[A-Za-z_]+(?:\.[A-Za-z_]+)*[(\[].*|\$.*|[<{].*|[A-Za-z]?[a-z]+[.!?:)]*)$"
 DICTIONARY = ["example", "sample", "test", "dummy", "change", "value", "your", "here", "name", "user", "data", "file", "page",
               "image", "index", "version", "release", "build", "http", "www", "com", "the", "and", "for", "with"]
 FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "test_path", "secret_word",
@@ -97,9 +99,9 @@ def with_features(findings: DataFrame) -> DataFrame:
 
 
 def rule_label() -> Column:
-    """1 for an issuer's format or a value assigned to a secret-sounding name, 0 for numbers, ids and
-    plain names, NULL for findings that rules can't tell."""
-    harmless = F.col("candidate").rlike(HARMLESS)
+    """1 for an issuer's format or a value assigned to a secret-sounding name, 0 for numbers, ids, plain
+    names and words, calls and placeholders, NULL for findings that rules can't tell."""
+    harmless = F.col("candidate").rlike(HARMLESS) | F.col("candidate").rlike(NO_VALUE)
     named = F.col("before").rlike(rf"(?i)(?:{SECRET_NAMES})[\"']?\s?[=:]\s?[\"']?$")
     return F.when(F.col("candidate").rlike(ISSUED), 1).when(harmless, 0).when(named, 1)
 
@@ -140,17 +142,36 @@ def judged_findings(docs: DataFrame, folder: str, labelled: DataFrame | None = N
     return judge(found, fit_forest(rule_labels(found) if labelled is None else labelled))
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with a mark in place of each of ``spans`` (``start`` from 1, ``candidate``), which are in order and may overlap."""
+    def cut(done: Column, span: Column) -> Column:
+        end = F.greatest(done["next"], span["start"] + F.length(span["candidate"]))
+        before = F.array(F.substring(text, done["next"], span["start"] - done["next"]))
+        return F.struct(end.alias("next"), F.when(span["start"] < done["next"], done["kept"]).otherwise(
+            F.concat(done["kept"], before)).alias("kept"))
+
+    # Rows that repeat an id with another text have other places.
+    found = F.filter(spans, lambda s: F.substring(text, s["start"], F.length(s["candidate"])) == s["candidate"])
+    start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("kept"))
+    return F.aggregate(found, start, cut, lambda done: F.concat_ws(
+        REDACTED, F.concat(done["kept"], F.array(F.substring(text, done["next"], F.length(text))))))
+
+
 def redact_secrets(docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by a mark; all rows and columns stay.
-    Only texts with candidates are moved to meet their findings."""
-    judged = judged_findings(docs, folder).where("probability >= 0.5")
-    secrets = judged.groupBy(F.col("doc_id").alias("secret_doc")).agg(F.collect_set("candidate").alias("found_secrets"))
+    """``docs`` with every secret in ``text`` replaced by a mark; all rows and columns stay, NULL texts too.
+
+    A string that is a secret in one place is cut at each place of the document where it was found as a
+    candidate, and nowhere else. Only texts with candidates are moved to meet their findings.
+    """
+    strings = judged_findings(docs, folder).groupBy("doc_id", "candidate").agg(
+        F.max("probability").alias("probability"), F.collect_set("position").alias("positions")).where("probability >= 0.5")
+    spans = strings.select("doc_id", "candidate", F.explode("positions").alias("start")).groupBy("doc_id").agg(
+        F.array_sort(F.collect_list(F.struct("start", "candidate"))).alias("spans"))
     suspicious = F.size(candidates(F.col("text"))) > 0
-    longest_first = F.array_sort("found_secrets", lambda a, b: F.length(b) - F.length(a))
-    cleaned = F.aggregate(longest_first, F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
-    touched = docs.where(suspicious).join(secrets, F.col("doc_id") == F.col("secret_doc"), "left").withColumn(
-        "text", F.coalesce(cleaned, "text")).select(*docs.columns)
-    return docs.where(~suspicious).union(touched)
+    whole = docs.where(suspicious).select(F.struct("*").alias("doc"))
+    touched = whole.join(spans, F.col("doc.doc_id") == F.col("doc_id"), "left")
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(_without(F.col("doc.text"), F.col("spans")))
+    return docs.where(~suspicious).union(touched.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
