@@ -266,7 +266,8 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
     exact = sets.where("n_shingles > 0").join(copies, ["first", "second"]).select(
         "doc_id", F.col("set_id").alias("id")).where("doc_id <> id")
     if not more.isEmpty():
-        found = stored(connected_components(links.union(more), f"{folder}/far"), f"{folder}/all")
+        # The components found so far stand for their links.
+        found = stored(connected_components(found.toDF("a", "b").union(more), f"{folder}/far"), f"{folder}/all")
     linked = exact.join(found, "id", "left").select("doc_id", F.coalesce("component", "id").alias("component")).union(found)
     smallest = linked.groupBy("doc_id").agg(F.min("component").alias("component_id"))
     return sets.select("doc_id", "n_shingles").join(smallest, "doc_id", "left").select(

@@ -6,8 +6,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from loanrisk.llm import decontamination, nearest, shingle_join
+from loanrisk.llm.components import connected_components
 
 
 def _groups(texts):
@@ -42,6 +44,17 @@ def test_groups_of_similar_documents(spark, made_up, folder):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _groups(texts)
 
 
+@pytest.mark.parametrize("links, found", [
+    ([], {}),
+    ([(4, 4)], {}),
+    ([(2, 1), (3, 1), (3, 1), (7, 5)], {1: 1, 2: 1, 3: 1, 5: 5, 7: 5}),
+    ([(i, i + 1) for i in range(20)] + [(40, 30), (40, 31), (32, 31)], {**dict.fromkeys(range(21), 0), **dict.fromkeys((30, 31, 32, 40), 30)}),
+], ids=["none", "itself", "stars", "chains"])
+def test_components_of_links(spark, folder, links, found):
+    rows = connected_components(spark.createDataFrame(links, "a long, b long"), folder).collect()
+    assert sorted((r.id, r.component) for r in rows) == sorted(found.items())
+
+
 def test_similar_sets_always_share_a_key():
     """Few segments force deletions and single shingles too."""
     rng, common = np.random.default_rng(5), np.zeros(1 << shingle_join.COUNT_BITS, np.int64)
