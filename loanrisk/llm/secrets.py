@@ -2,8 +2,8 @@
 
 Candidates are long strings with digits and values assigned to secret-sounding
 names. The forest judges each by its length, its changes between letters, capitals
-and digits, how much of it dictionary words cover, the document's path and the
-words around it. Everything runs as DataFrame expressions.
+and digits, how much of it frequent words of the corpus cover, the document's path
+and the words around it. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ ISSUED = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{36,}|xox[abprs]-[\w-]{10,}
 HARMLESS = r"^(?:[0-9]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[A-Za-z]+(?:[-_/][A-Za-z]+)+[-_/]?[0-9]{1,4})$"
 #: What code and prose put after such a name: a call or lookup, a variable, a placeholder, a plain word.
 NO_VALUE = r"^(?:[A-Za-z_]+(?:\.[A-Za-z_]+)*[(\[].*|\$.*|[<{].*|[A-Za-z]?[a-z]+[.!?:)]*)$"
-DICTIONARY = ["example", "sample", "test", "dummy", "change", "value", "your", "here", "name", "user", "data", "file", "page",
-              "image", "index", "version", "release", "build", "http", "www", "com", "the", "and", "for", "with"]
+#: How many of the corpus's most frequent words of four letters or more make up the dictionary.
+DICTIONARY_WORDS = 2000
 FEATURES = ["length", "transitions", "digits", "capitals", "distinct", "dictionary", "test_path", "secret_word",
             "assigned", "harmless_word", "quoted"]
 
@@ -81,16 +81,30 @@ def find_candidates(docs: DataFrame) -> DataFrame:
                        ).where(F.col("candidate") != REDACTED)
 
 
-def with_features(findings: DataFrame) -> DataFrame:
+def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
+    """The ``size`` words that most texts of ``docs`` contain, in lower case; none for NULL or empty texts."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
+    counts = docs.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+
+
+def _covered(text: Column, dictionary: list[str]) -> Column:
+    """How many characters of ``text`` belong to words of the ``dictionary``, written apart or in camel case."""
+    words = F.transform(F.regexp_extract_all(text, F.lit("[A-Z]?[a-z]{3,}|[A-Z]{4,}"), F.lit(0)), F.lower)
+    listed = F.lit(f" {' '.join(dictionary)} ")
+    known = F.filter(words, lambda word: listed.contains(F.concat(F.lit(" "), word, F.lit(" "))))
+    return F.length(F.array_join(known, ""))
+
+
+def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     text, size = F.col("candidate"), F.length("candidate")
     changes = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Z])|(?<=[0-9])(?=[^0-9])"
     share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / size
-    uncovered = F.length(F.regexp_replace(F.lower(text), "|".join(DICTIONARY), ""))
     near = F.concat_ws(" ", "before", "after")
     flag = lambda column, pattern: column.rlike(pattern).cast("double")
     return findings.withColumns({
         "length": size.cast("double"), "transitions": share(changes), "digits": share("[0-9]"), "capitals": share("[A-Z]"),
-        "distinct": F.size(F.array_distinct(F.split(text, ""))) / size, "dictionary": 1 - uncovered / size,
+        "distinct": F.size(F.array_distinct(F.split(text, ""))) / size, "dictionary": _covered(text, dictionary) / size,
         "test_path": flag(F.col("path"), "(?i)test|example|sample|fixture|mock|doc"),
         "secret_word": flag(near, rf"(?i){SECRET_NAMES}"),
         "assigned": flag(F.col("before"), "[=:]\\s?[\"']?$"),
@@ -111,13 +125,13 @@ def rule_labels(findings: DataFrame) -> DataFrame:
     return findings.withColumn("label", rule_label()).where("label is not null")
 
 
-def _assembled(findings: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(findings))
+def _assembled(findings: DataFrame, dictionary: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(findings, dictionary))
 
 
-def fit_forest(labelled: DataFrame, max_rows: int = MAX_ROWS) -> RandomForestClassificationModel | None:
+def fit_forest(labelled: DataFrame, dictionary: list[str], max_rows: int = MAX_ROWS) -> RandomForestClassificationModel | None:
     """Grow the forest on labelled findings; None unless both labels occur."""
-    rows = _assembled(bounded_sample(labelled, max_rows)).select("features", "label").coalesce(4).cache()
+    rows = _assembled(bounded_sample(labelled, max_rows), dictionary).select("features", "label").coalesce(4).cache()
     try:
         if rows.select("label").distinct().count() < 2:
             return None
@@ -126,12 +140,12 @@ def fit_forest(labelled: DataFrame, max_rows: int = MAX_ROWS) -> RandomForestCla
         rows.unpersist()
 
 
-def judge(findings: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
+def judge(findings: DataFrame, forest: RandomForestClassificationModel | None, dictionary: list[str]) -> DataFrame:
     """``findings`` with the ``probability`` of being a secret. Without a forest the rules decide, and
     what they can't tell gets 0.5, which still counts as a secret."""
     if forest is None:
         return findings.withColumn("probability", F.coalesce(rule_label().cast("double"), F.lit(0.5)))
-    scored = forest.transform(_assembled(findings))
+    scored = forest.transform(_assembled(findings, dictionary))
     return scored.select(*findings.columns, vector_to_array("probability")[1].alias("probability"))
 
 
@@ -139,7 +153,8 @@ def judged_findings(docs: DataFrame, folder: str, labelled: DataFrame | None = N
     """All candidates of ``docs`` with their probability. ``labelled`` findings (the columns of
     ``find_candidates`` and ``label``) train the forest; without them, rules label some of the found."""
     found = stored(find_candidates(docs), folder)
-    return judge(found, fit_forest(rule_labels(found) if labelled is None else labelled))
+    dictionary = frequent_words(docs)
+    return judge(found, fit_forest(rule_labels(found) if labelled is None else labelled, dictionary), dictionary)
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -4,6 +4,10 @@ Each category has a logistic model over the words and word beginnings of a
 document. Models run in a fixed order, and each one also gets the probabilities
 of the categories before it. In fitting, those are out-of-fold predictions, so a
 later model doesn't trust earlier ones more than it can in use.
+
+Where documents are only labelled toxic or not, the other categories are degrees
+of it, told by how much of the wording that sets toxic documents apart they have.
+So they follow the labelled documents, whatever their language.
 """
 
 from __future__ import annotations
@@ -27,10 +31,7 @@ MAX_ROWS, CANDIDATES, FEATURES = 20_000, 8192, 256
 FOLDS = 3
 #: Chi-square that one feature in a thousand exceeds by chance.
 CHANCE = 10.83
-#: Terms that tell the category of a document labelled toxic.
-CATEGORY_TERMS = {"insult": ["idiot", "moron", "loser", "clown", "scum"],
-                  "contempt": ["stupid", "pathetic", "worthless", "trash", "disgusting"]}
-CATEGORIES = [*CATEGORY_TERMS, "toxic"]
+CATEGORIES = ["severe", "explicit", "toxic"]
 
 
 def word_features(word: bytes) -> set[bytes]:
@@ -94,14 +95,16 @@ class ToxicityChain:
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityChain:
-    """Fit the chain on ``labels`` (``doc_id`` and a 0/1 column per category of ``CATEGORIES``; NULL: unknown).
+    """Fit the chain on ``labels``: ``doc_id`` and a 0/1 column per category of ``CATEGORIES``, or for the
+    last alone. Rows with a NULL category and documents without text teach nothing.
 
     Without labelled documents all probabilities are 0.5.
     """
-    known = reduce(Column.__and__, (F.col(c).isin(0, 1) for c in CATEGORIES))
-    sample = bounded_sample(labels.where(known).select("doc_id", *CATEGORIES), max_rows)
+    given = CATEGORIES if set(CATEGORIES) <= set(labels.columns) else CATEGORIES[-1:]
+    known = reduce(Column.__and__, (F.col(c).isin(0, 1) for c in given))
+    sample = bounded_sample(labels.where(known).select("doc_id", *given), max_rows)
     # The sample has at most about max_rows short rows, so the texts needn't be shuffled.
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", *CATEGORIES)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null").select("text", *given)
 
     def features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in text_slices(batch)):
@@ -119,17 +122,26 @@ def fit_chain(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> T
             packed = np.packbits(words.presence(part.column("text").to_pylist()), axis=1)
             yield part.set_column(0, "text", pa.array([row.tobytes() for row in packed], pa.binary()))
 
-    kinds = ", ".join(f"{c} int" for c in CATEGORIES)
-    found = rows.select("text", *(F.col(c).cast("int") for c in CATEGORIES)).mapInArrow(
+    kinds = ", ".join(f"{c} int" for c in given)
+    found = rows.select("text", *(F.col(c).cast("int") for c in given)).mapInArrow(
         encode, f"text binary, {kinds}").toArrow() if features else None
     if not found:
         return ToxicityChain([], [np.zeros(i + 1) for i in range(len(CATEGORIES))])
     # The driver keeps the table packed: a bit for each document and feature.
     table = np.frombuffer(b"".join(found.column("text").to_pylist()), np.uint8).reshape(found.num_rows, -1)
-    truth = np.column_stack([found.column(c).to_numpy() for c in CATEGORIES])
+    truth = np.column_stack([found.column(c).to_numpy() for c in given])
     chosen = _most_telling(table, truth[:, -1], len(features))
     rows = table[:, chosen >> 3] >> (7 - (chosen & 7)).astype(np.uint8) & 1
-    return ToxicityChain([features[i] for i in chosen], _fit_links(rows, truth))
+    return ToxicityChain([features[i] for i in chosen], _fit_links(rows, truth if len(given) > 1 else _degrees(rows, truth[:, 0])))
+
+
+def _degrees(rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """All categories of documents marked ``toxic`` or not: explicit ones have some of the telling
+    features, severe ones have more of them than half of the explicit ones."""
+    telling = rows.sum(1, dtype=np.int64)
+    explicit = (toxic == 1) & (telling > 0)
+    severe = explicit & (telling > np.median(telling[explicit])) if explicit.any() else explicit
+    return np.column_stack([severe, explicit, toxic]).astype(np.int64)
 
 
 def _occurrences(table: np.ndarray, features: int) -> np.ndarray:
@@ -163,15 +175,6 @@ def _fit_links(rows: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
     return weights
 
 
-def categorised(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Category labels of documents that are only marked toxic or not: a toxic document belongs to
-    the categories whose terms it contains."""
-    marked = bounded_sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), MAX_ROWS)
-    return docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").select("doc_id", *(
-        (F.col("toxic") * F.coalesce(F.col("text").rlike(rf"(?i)\b({'|'.join(terms)})\b"), F.lit(False)).cast("int")).alias(name)
-        for name, terms in CATEGORY_TERMS.items()), "toxic")
-
-
 def with_toxicity(docs: DataFrame, chain: ToxicityChain, column: str = "toxicity") -> DataFrame:
     """``docs`` with the chain's probabilities in the array ``column`` (replaced if it exists)."""
 
@@ -196,7 +199,7 @@ def is_toxic(chain: ToxicityChain, column: str = "toxicity") -> Column:
 
 def fitted_chain(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityChain:
     """The chain fitted on the data folder's labels for ``docs``."""
-    return fit_chain(docs, categorised(docs, read_table(spark, data_dir, "labels")))
+    return fit_chain(docs, read_table(spark, data_dir, "labels").select("doc_id", "toxic"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
