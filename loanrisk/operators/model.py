@@ -13,6 +13,9 @@ so the same input gives the same sample in any partitioning or order.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,23 +151,47 @@ def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
     return Pipeline(stages=feature_pipeline() + [lr])
 
 
-def exact_regression(label: str = LABEL):
-    """Unpenalised logistic regression by reweighted least squares, unfitted.
+def fit_by_least_squares(rows: DataFrame, label: str = LABEL, max_iter: int = 100, tol: float = 1e-12):
+    """Unpenalised logistic regression of ``label`` on ``features``, by reweighted least squares.
 
-    Each pass adds up one small matrix over all rows, and a handful of passes reaches the
-    maximum of the likelihood to many digits.
+    Each pass adds up one small matrix over all rows and starts from the last one's fit, whose prediction is
+    the log-odds. Passes end when no coefficient moves by ``tol``, or when their moves, small by then, shrink
+    no further: what is left is rounding error, which more passes don't lower.
     """
-    from pyspark.ml.regression import GeneralizedLinearRegression
-
-    return GeneralizedLinearRegression(family="binomial", link="logit", featuresCol="features", labelCol=label,
-                                       predictionCol="class_one", linkPredictionCol="link", maxIter=100, tol=1e-12)
+    from pyspark.ml.regression import LinearRegression
+
+    solver = LinearRegression(featuresCol="features", labelCol="_response", weightCol="_weight", predictionCol="link",
+                              solver="normal", regParam=0.0)
+    # Before the first fit every row leans towards its own label, at odds of 3 to 1.
+    scored = rows.withColumn("link", F.when(F.col(label) == 1, math.log(3.0)).otherwise(-math.log(3.0)))
+    known, last_move = None, math.inf
+    for _ in range(max_iter):
+        chance = F.greatest(F.least(1 / (1 + F.exp(-F.col("link"))), F.lit(1 - 1e-15)), F.lit(1e-15))
+        weighted = scored.withColumn("_chance", chance).withColumn("_weight", F.col("_chance") * (1 - F.col("_chance")))
+        response = F.col("link") + (F.col(label) - F.col("_chance")) / F.col("_weight")
+        fitted = solver.fit(weighted.select("features", "_weight", response.alias("_response")))
+        found = [fitted.intercept, *fitted.coefficients]
+        move = max(abs(a - b) for a, b in zip(found, known)) if known else math.inf
+        if move < tol or last_move <= move < 1e-6 * max(map(abs, found)):
+            break
+        known, last_move, scored = found, move, fitted.transform(rows)
+    return fitted
 
 
 def fit_exactly(rows: DataFrame, label: str = LABEL, numbers: list[str] = NUMERIC_FEATURES):
     """The feature steps and coefficients learned on ``rows``, at the maximum of the likelihood."""
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import SQLTransformer
 
-    return fit_checked(Pipeline(stages=feature_pipeline(numbers) + [exact_regression(label)]), rows, numbers)
+    steps = fit_checked(Pipeline(stages=feature_pipeline(numbers)), rows, numbers)
+    # Every pass reads the features; they are worked out once.
+    features = steps.transform(rows).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        regression = fit_by_least_squares(features, label)
+    finally:
+        features.unpersist()
+    chance = SQLTransformer(statement="SELECT *, 1 / (1 + exp(-link)) AS class_one FROM __THIS__")
+    return PipelineModel(stages=[*steps.stages, regression, chance])
 
 
 def fit_checked(pipeline, rows: DataFrame, numbers: list[str] = NUMERIC_FEATURES):
@@ -224,7 +251,7 @@ def fill_values(model) -> dict[str, float]:
 
 def model_coefficients(model) -> DataFrame:
     """Intercept and one coefficient per feature of a fitted pipeline."""
-    lr = model.stages[-1]
+    lr = next(stage for stage in model.stages if hasattr(stage, "coefficients"))
     names = NUMERIC_FEATURES + CATEGORICAL_FEATURES
     rows = [("intercept", -1, float(lr.intercept))]
     rows += [(n, i, float(c)) for i, (n, c) in enumerate(zip(names, lr.coefficients.toArray()))]
@@ -243,7 +270,7 @@ def score_with_model(model, rows: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     out = model.transform(rows)
-    if model.stages[-1].hasParam("linkPredictionCol"):  # fitted exactly
+    if "class_one" in out.columns:  # fitted exactly
         out = out.withColumns({"raw_score": F.col("link"), "pd": F.col("class_one")}).withColumn(
             "prediction", credit.prediction_from_pd("pd")).drop("link", "class_one")
     else:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanrisk.config import LABEL
+from loanrisk.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 from loanrisk.operators import model
 from loanrisk.plans import inputs
 from loanrisk.plans import model as plans
@@ -101,6 +101,26 @@ def test_coefficients_maximise_likelihood(spark, sf001):
     assert np.max(np.abs(1 / (1 + np.exp(-z_ours)) - 1 / (1 + np.exp(-z_ref)))) < 1e-4
 
 
+def test_exact_fit_ends_when_only_rounding_error_is_left(spark):
+    """Features with large, nearly equal values keep the coefficients from settling to the last digit."""
+    def draw(name):
+        return F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(1000)) / 1000
+    rows = spark.range(4000, numPartitions=2).select(
+        *((300 + draw(c)).alias(c) for c in NUMERIC_FEATURES),
+        *(F.when(draw(c) < 0.3, "a").otherwise("b").alias(c) for c in CATEGORICAL_FEATURES),
+        (draw("label") < 0.1 + 0.3 * draw(NUMERIC_FEATURES[0])).cast("int").alias(LABEL)).localCheckpoint()
+    spark.sparkContext.setJobGroup("exact-fit", "fit on made-up rows")
+    try:
+        fitted = model.fit_exactly(rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("exact-fit")) < 60
+    scored = model.score_with_model(fitted, rows)
+    # At the maximum the residuals add up to nothing, also when weighted by a feature.
+    sums = scored.agg(F.sum(F.col(LABEL) - F.col("pd")), F.sum((F.col(LABEL) - F.col("pd")) * F.col(NUMERIC_FEATURES[0]))).first()
+    assert all(abs(x) < 1e-5 for x in sums)
+
+
 def test_model_scoring_formulas_and_store_round_trip(spark, sf0001):
     rows, fitted = plans.fit_full_model(spark, sf0001)
     scored = model.score_with_model(fitted, rows).select("raw_score", "pd", "prediction").collect()
