@@ -151,31 +151,105 @@ def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
     return Pipeline(stages=feature_pipeline() + [lr])
 
 
+def _column_sums():
+    """Adds up a task's rows: their number, and each feature's sum, smallest and largest value."""
+    def add_up(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+                part = np.stack([np.full(x.shape[1], len(x)), x.sum(0), x.min(0), x.max(0)])
+                yield pa.RecordBatch.from_pydict({"part": [part.ravel()]})
+
+    return add_up
+
+
+def _newton_sums(centre, known, label_odds: float):
+    """Adds up a task's rows: the curvature and the slope of the likelihood at the coefficients ``known``."""
+    def add_up(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        total = np.zeros((len(centre) + 1, len(centre) + 2))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = np.ones((batch.num_rows, len(centre) + 1))
+            x[:, 1:] = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1) - centre
+            y = batch.column("label").to_numpy()
+            # Before the first fit every row leans towards its own label.
+            link = np.where(y == 1, label_odds, -label_odds) if known is None else x @ known
+            chance = np.clip(1 / (1 + np.exp(-np.clip(link, -700, 700))), 1e-15, 1 - 1e-15)
+            weight = chance * (1 - chance)
+            slope = y - chance + (weight * link if known is None else 0)
+            total[:, :-1] += (x * weight[:, None]).T @ x
+            total[:, -1] += x.T @ slope
+        yield pa.RecordBatch.from_pydict({"part": [total.ravel()]})
+
+    return add_up
+
+
+def _newton_step(sums):
+    """Solve one pass's equations. Columns are brought to one scale first; one that never varies gets no coefficient."""
+    import numpy as np
+
+    curvature, slope = sums[:, :-1], sums[:, -1]
+    size = np.sqrt(np.diag(curvature))
+    scale = np.divide(1, size, out=np.zeros_like(size), where=size > 0)
+    return scale * np.linalg.lstsq(curvature * np.outer(scale, scale), scale * slope, rcond=1e-13)[0]
+
+
+def _linear_model(spark, intercept: float, coefficients):
+    """An MLlib linear model that puts the log-odds into ``link``: the regression through points of that plane."""
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import LinearRegression
+
+    # Each point lies where its feature moves the log-odds as far as the intercept does, so no coefficient drowns in rounding.
+    steps = [(1 + abs(intercept)) / abs(c) if abs(c) > 1e-30 else 1.0 for c in coefficients]
+    points = [(Vectors.dense([0.0] * len(steps)), float(intercept))]
+    for i, (step, c) in enumerate(zip(steps, coefficients)):
+        points.append((Vectors.dense([step if i == j else 0.0 for j in range(len(steps))]), float(intercept + c * step)))
+    solver = LinearRegression(featuresCol="features", labelCol="_response", predictionCol="link", solver="normal", regParam=0.0)
+    return solver.fit(spark.createDataFrame(points, ["features", "_response"]).coalesce(1))
+
+
 def fit_by_least_squares(rows: DataFrame, label: str = LABEL, max_iter: int = 100, tol: float = 1e-12):
     """Unpenalised logistic regression of ``label`` on ``features``, by reweighted least squares.
 
-    Each pass adds up one small matrix over all rows and starts from the last one's fit, whose prediction is
-    the log-odds. Passes end when no coefficient moves by ``tol``, or when their moves, small by then, shrink
+    Each pass adds up one small matrix over all rows, a batch at a time in every task, and moves on from the
+    last one's fit. Passes end when no coefficient moves by ``tol``, or when their moves, small by then, shrink
     no further: what is left is rounding error, which more passes don't lower.
     """
-    from pyspark.ml.regression import LinearRegression
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+
+    # Every pass reads the features; they are worked out once.
+    numbers = rows.select(vector_to_array("features").alias("features"), F.col(label).cast("double").alias("label"))
+    numbers = numbers.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def parts(add_up):
+        return np.array([r.part for r in numbers.mapInArrow(add_up, "part array<double>").collect()])
 
-    solver = LinearRegression(featuresCol="features", labelCol="_response", weightCol="_weight", predictionCol="link",
-                              solver="normal", regParam=0.0)
-    # Before the first fit every row leans towards its own label, at odds of 3 to 1.
-    scored = rows.withColumn("link", F.when(F.col(label) == 1, math.log(3.0)).otherwise(-math.log(3.0)))
-    known, last_move = None, math.inf
-    for _ in range(max_iter):
-        chance = F.greatest(F.least(1 / (1 + F.exp(-F.col("link"))), F.lit(1 - 1e-15)), F.lit(1e-15))
-        weighted = scored.withColumn("_chance", chance).withColumn("_weight", F.col("_chance") * (1 - F.col("_chance")))
-        response = F.col("link") + (F.col(label) - F.col("_chance")) / F.col("_weight")
-        fitted = solver.fit(weighted.select("features", "_weight", response.alias("_response")))
-        found = [fitted.intercept, *fitted.coefficients]
-        move = max(abs(a - b) for a, b in zip(found, known)) if known else math.inf
-        if move < tol or last_move <= move < 1e-6 * max(map(abs, found)):
-            break
-        known, last_move, scored = found, move, fitted.transform(rows)
-    return fitted
+    try:
+        columns = parts(_column_sums())
+        columns = columns.reshape(len(columns), 4, -1)
+        smallest, largest = columns[:, 2].min(0), columns[:, 3].max(0)
+        centre = np.clip(columns[:, 1].sum(0) / columns[:, 0].sum(0), smallest, largest)
+        known, found, last_move = None, None, math.inf
+        for _ in range(max_iter):
+            sums = parts(_newton_sums(centre, known, math.log(3.0))).sum(0).reshape(len(centre) + 1, -1)
+            step = _newton_step(sums)
+            known = step if known is None else known + step
+            before, found = found, np.array([known[0] - known[1:] @ centre, *known[1:]])
+            move = math.inf if before is None else np.abs(found - before).max()
+            if move < tol or last_move <= move < 1e-6 * np.abs(found).max():
+                break
+            last_move = move
+    finally:
+        numbers.unpersist()
+    return _linear_model(rows.sparkSession, found[0], found[1:])
 
 
 def fit_exactly(rows: DataFrame, label: str = LABEL, numbers: list[str] = NUMERIC_FEATURES):
@@ -184,12 +258,7 @@ def fit_exactly(rows: DataFrame, label: str = LABEL, numbers: list[str] = NUMERI
     from pyspark.ml.feature import SQLTransformer
 
     steps = fit_checked(Pipeline(stages=feature_pipeline(numbers)), rows, numbers)
-    # Every pass reads the features; they are worked out once.
-    features = steps.transform(rows).select("features", label).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        regression = fit_by_least_squares(features, label)
-    finally:
-        features.unpersist()
+    regression = fit_by_least_squares(steps.transform(rows), label)
     chance = SQLTransformer(statement="SELECT *, 1 / (1 + exp(-link)) AS class_one FROM __THIS__")
     return PipelineModel(stages=[*steps.stages, regression, chance])
 

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from loanrisk.config import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
@@ -121,6 +122,25 @@ def test_exact_fit_ends_when_only_rounding_error_is_left(spark):
     assert all(abs(x) < 1e-5 for x in sums)
 
 
+def test_exact_fit_reads_the_rows_once_a_pass(spark):
+    """Also with a feature that never varies: it gets no coefficient."""
+    def draw(name):
+        return F.pmod(F.xxhash64(F.lit(name), "id"), F.lit(1000)) / 1000
+    rows = spark.range(4000, numPartitions=2).select(
+        array_to_vector(F.array(F.lit(6.875), 1e6 * draw("a"), draw("b"))).alias("features"),
+        (draw("label") < 0.1 + 0.3 * draw("a")).cast("int").alias(LABEL)).localCheckpoint()
+    spark.sparkContext.setJobGroup("passes", "fit on made-up rows")
+    try:
+        fitted = model.fit_by_least_squares(rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("passes")) < 15
+    assert abs(fitted.coefficients[0]) < 1e-12
+    left = F.col(LABEL) - 1 / (1 + F.exp(-F.col("link")))
+    sums = fitted.transform(rows).agg(F.sum(left), F.sum(left * vector_to_array("features")[1]), F.sum(left * vector_to_array("features")[2])).first()
+    assert all(abs(x) < 1e-4 for x in sums)
+
+
 def test_model_scoring_formulas_and_store_round_trip(spark, sf0001):
     rows, fitted = plans.fit_full_model(spark, sf0001)
     scored = model.score_with_model(fitted, rows).select("raw_score", "pd", "prediction").collect()
