@@ -151,14 +151,15 @@ def numeric_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_training_rows(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Labelled, normalised base rows written once to the run folder.
+    """Labelled, normalised base rows written once to the run folder, with the columns that models use.
 
     Fitting makes several passes (indexers, imputer, solver iterations); they
     read the stored rows instead of re-deriving them from the raw tape, and the
     lineage is cut at this point.
     """
     path = f"{new_run_folder(spark, job)}/training_rows"
-    storage.write_table(inputs.training_rows(spark, data_dir), path)
+    columns = model.ID_COLUMNS + [LABEL] + NUMERIC_FEATURES + CATEGORICAL_FEATURES
+    storage.write_table(inputs.training_rows(spark, data_dir).select(*columns), path)
     return spark.read.parquet(path)
 
 

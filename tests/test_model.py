@@ -141,6 +141,12 @@ def test_exact_fit_reads_the_rows_once_a_pass(spark):
     assert all(abs(x) < 1e-4 for x in sums)
 
 
+def test_stored_training_rows_hold_what_models_use(spark, sf0001):
+    stored = plans.stored_training_rows(spark, sf0001, "columns-test")
+    assert set(stored.columns) == {*model.ID_COLUMNS, LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES}
+    assert stored.count() == inputs.training_rows(spark, sf0001).count()
+
+
 def test_model_scoring_formulas_and_store_round_trip(spark, sf0001):
     rows, fitted = plans.fit_full_model(spark, sf0001)
     scored = model.score_with_model(fitted, rows).select("raw_score", "pd", "prediction").collect()
