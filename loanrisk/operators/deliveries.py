@@ -27,13 +27,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk.config import PANEL_COLUMNS
-from loanrisk.operators.panel import loan_panel
+from loanrisk.operators.panel import latest_records, loan_panel
 from loanrisk.sources import tape
 from loanrisk.sources.storage import path_exists
 
@@ -85,8 +84,7 @@ def latest_per_key(rows: DataFrame, columns: list[str] = PANEL_COLUMNS + _VERSIO
 
 def monthly_records(lines: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of the rows that the stored panel holds once all deliveries are applied: one per loan and month."""
-    rows = _versioned_rows(lines).where(F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull())
-    return latest_per_key(rows, columns)
+    return latest_records(lines, _KEY, columns).select(*columns)
 
 
 def delivery_changes(lines: DataFrame) -> DataFrame:
@@ -151,17 +149,17 @@ def apply_deliveries(spark: SparkSession, table: str, lines: DataFrame,
 
 def _merge(spark: SparkSession, table: str, batch_lines: DataFrame, step: list[str]) -> None:
     number = last_step(spark, table) + 1
-    # Parse the delivery once; the quarantine, the month list and the merge all reuse it.
-    rows = _versioned_rows(batch_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    # Lines are parsed anew for each use: that takes less than keeping all of them, parsed, in between.
+    rows = loan_panel(batch_lines, keep=["source_file", "line_number", "record"])
     keyed = F.col("loan_id").isNotNull() & F.col("reporting_month").isNotNull()
     quarantine = rows.filter(~keyed).select(
-        F.col("_source_file").alias("source_file"), F.col("_line_number").alias("line_number"),
-        "record", F.lit("incomplete_key").alias("reason"), tape.delivery_token("_source_file").alias("delivery"))
+        "source_file", "line_number", "record", F.lit("incomplete_key").alias("reason"),
+        tape.delivery_token("source_file").alias("delivery"))
     # A delivery applied again replaces its own quarantined lines.
     (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("delivery").parquet(f"{table}/quarantine"))
 
-    incoming = latest_per_key(rows.filter(keyed).drop("record"))
+    incoming = latest_records(batch_lines, _KEY, PANEL_COLUMNS).select(*PANEL_COLUMNS, *_VERSION_COLS)
     staging = f"{table}/staging/step={number}"
     panel_path = f"{table}/panel"
     if path_exists(spark, panel_path):
@@ -180,7 +178,6 @@ def _merge(spark: SparkSession, table: str, batch_lines: DataFrame, step: list[s
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     log = spark.createDataFrame([(d, number, now) for d in step], _LOG_SCHEMA)
     log.write.mode("append").parquet(f"{table}/applied")
-    rows.unpersist()
 
 
 def quarantined_lines(spark: SparkSession, table: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.config import DEFAULT_MACRO_YEAR, MACRO_COLUMNS, PANEL_COLUMNS
+from loanrisk.config import DEFAULT_MACRO_YEAR, MACRO_COLUMNS, PANEL_COLUMNS, TAPE_FIELDS
 from loanrisk.functions import bands
 from loanrisk.sources import tape
 from loanrisk.sources.macro import macro_for_year
@@ -58,21 +58,42 @@ def delivery_order_key() -> F.Column:
                     F.col("line_number"), F.col("source_file"))
 
 
-def latest_loan_snapshot(panel_with_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Each loan's most recent record: the current state of the book.
+# The typed field that each derived column comes from.
+_DERIVED_FROM = {
+    "is_seriously_delinquent": "current_loan_delinquency", "reporting_date": "monthly_reporting_period",
+    "reporting_month": "monthly_reporting_period", "credit_score_band": "borrower_credit_score", "ltv_band": "original_ltv",
+    "dti_band": "dti", "loan_age_band": "loan_age", "upb_band": "current_actual_upb", "risk_state": "current_loan_delinquency",
+}
 
-    Latest reporting_date wins, then the line delivered last. Written as a
-    ``max_by`` aggregation, so partial aggregation collapses a loan's rows
-    before the shuffle and a loan with very many lines never lands whole in one
-    task. ``columns`` (default: all panel columns) limits what the aggregate
-    carries; fields inside an aggregate buffer are not pruned by the optimizer.
+
+def latest_records(lines: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Panel row of the latest line per ``keys`` (loan_id, or loan_id and reporting_month); only ``columns`` are filled.
+
+    Latest reporting_date wins, then the line delivered last; lines without loan or date take no part.
+    ``_delivery``, ``_line_number`` and ``_source_file`` say which line it was. Written as a ``max_by``
+    aggregation, so a key's lines are merged before the shuffle and a key with very many lines never lands
+    whole in one task. The aggregate sorts its rows, so it carries only the typed fields that ``columns``
+    need; bands are derived afterwards, for the lines that are kept.
     """
+    needed = {_DERIVED_FROM.get(c, c) for c in columns} - {"loan_id"}
+    date = bands.reporting_date("monthly_reporting_period")
+    rows = tape.typed_fields(lines, keep=["source_file", "line_number"]).withColumn("_date", date)
+    rows = rows.filter(F.col("loan_id").isNotNull() & F.col("_date").isNotNull())
+    by = [bands.month_key(F.col("_date")).alias(k) if k == "reporting_month" else F.col(k) for k in keys]
+    order = F.struct(F.col("_date"), delivery_order_key().alias("line"))
+    latest = rows.groupBy(*by).agg(F.max_by(F.struct(*sorted(needed)), order).alias("r"), F.max(order).alias("_order"))
+    typed = latest.select(
+        "loan_id", F.col("_order.line.delivery").alias("_delivery"), F.col("_order.line.line_number").alias("_line_number"),
+        F.col("_order.line.source_file").alias("_source_file"),
+        *[(F.col(f"r.{name}") if name in needed else F.lit(None).cast(kind)).alias(name)
+          for _, name, kind in TAPE_FIELDS if name != "loan_id"])
+    return add_panel_columns(typed)
+
+
+def latest_loan_snapshot(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each loan's most recent record: the current state of the book, with ``columns`` (default: all panel columns)."""
     columns = [c for c in (columns or PANEL_COLUMNS) if c != "loan_id"]
-    rows = panel_with_lines.filter(F.col("loan_id").isNotNull() & F.col("reporting_date").isNotNull())
-    order = F.struct(F.col("reporting_date"), delivery_order_key().alias("d"))
-    payload = F.struct(*[F.col(c) for c in columns])
-    latest = rows.groupBy("loan_id").agg(F.max_by(payload, order).alias("r"))
-    return latest.select("loan_id", *[F.col(f"r.{c}").alias(c) for c in columns])
+    return latest_records(lines, ["loan_id"], columns).select("loan_id", *columns)
 
 
 def duplicate_records(lines: DataFrame) -> DataFrame:

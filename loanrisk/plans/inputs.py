@@ -39,7 +39,7 @@ def parsed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return panel.latest_loan_snapshot(loan_panel(spark, data_dir, keep=["source_file", "line_number"]), columns)
+    return panel.latest_loan_snapshot(tables.tape_lines(spark, data_dir), columns)
 
 
 def monthly_records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:

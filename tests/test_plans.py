@@ -26,6 +26,14 @@ def test_each_line_is_split_once_even_under_filters(spark, sf0001):
     assert _optimized(validation).count("split(") <= 2
 
 
+def test_latest_records_carry_no_bands_through_their_aggregate(spark, sf0001):
+    """The aggregate sorts whole splits, so what it carries decides a task's memory."""
+    plan = _optimized(inputs.latest_snapshot(spark, sf0001, ["upb_band", "loan_age_band"]))
+    above, below = plan.split("Aggregate [", 1)
+    assert "500K+" in above and "60+ months" in above
+    assert "500K+" not in below and "60+ months" not in below
+
+
 def test_transition_scan_reads_only_the_record(spark, sf0001):
     spark.catalog.clearCache()
     plan = _physical(migration._matrix(spark, sf0001))
