@@ -151,17 +151,41 @@ def build_pipeline(max_iter: int = 100, tol: float = 1e-6):
     return Pipeline(stages=feature_pipeline() + [lr])
 
 
+def _packed(batches):
+    """Each batch's features and labels as one compressed table, a column after the other, with its number of columns."""
+    import numpy as np
+    import pyarrow as pa
+
+    for batch in batches:
+        if batch.num_rows:
+            features = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+            table = np.vstack([features.T, batch.column("label").to_numpy()])
+            yield pa.RecordBatch.from_pydict({
+                "columns": pa.array([len(table)], pa.int32()), "size": pa.array([table.nbytes], pa.int64()),
+                "packed": [pa.compress(table.tobytes(), codec="lz4", asbytes=True)]})
+
+
+def _unpacked(batches):
+    """The tables that ``_packed`` made."""
+    import numpy as np
+    import pyarrow as pa
+
+    for batch in batches:
+        for row in zip(*(batch.column(c) for c in ("columns", "size", "packed"))):
+            columns, size, packed = row[0].as_py(), row[1].as_py(), row[2].as_buffer()
+            yield np.frombuffer(pa.decompress(packed, size, codec="lz4")).reshape(columns, -1)
+
+
 def _column_sums():
     """Adds up a task's rows: their number, and each feature's sum, smallest and largest value."""
     def add_up(batches):
         import numpy as np
         import pyarrow as pa
 
-        for batch in batches:
-            if batch.num_rows:
-                x = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
-                part = np.stack([np.full(x.shape[1], len(x)), x.sum(0), x.min(0), x.max(0)])
-                yield pa.RecordBatch.from_pydict({"part": [part.ravel()]})
+        for table in _unpacked(batches):
+            x = table[:-1]
+            part = np.stack([np.full(len(x), x.shape[1]), x.sum(1), x.min(1), x.max(1)])
+            yield pa.RecordBatch.from_pydict({"part": [part.ravel()]})
 
     return add_up
 
@@ -173,19 +197,16 @@ def _newton_sums(centre, known, label_odds: float):
         import pyarrow as pa
 
         total = np.zeros((len(centre) + 1, len(centre) + 2))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = np.ones((batch.num_rows, len(centre) + 1))
-            x[:, 1:] = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1) - centre
-            y = batch.column("label").to_numpy()
+        for table in _unpacked(batches):
+            x, y = np.ones(table.shape), table[-1]
+            np.subtract(table[:-1], centre[:, None], out=x[1:])
             # Before the first fit every row leans towards its own label.
-            link = np.where(y == 1, label_odds, -label_odds) if known is None else x @ known
+            link = np.where(y == 1, label_odds, -label_odds) if known is None else known @ x
             chance = np.clip(1 / (1 + np.exp(-np.clip(link, -700, 700))), 1e-15, 1 - 1e-15)
             weight = chance * (1 - chance)
             slope = y - chance + (weight * link if known is None else 0)
-            total[:, :-1] += (x * weight[:, None]).T @ x
-            total[:, -1] += x.T @ slope
+            total[:, :-1] += (x * weight) @ x.T
+            total[:, -1] += x @ slope
         yield pa.RecordBatch.from_pydict({"part": [total.ravel()]})
 
     return add_up
@@ -225,9 +246,9 @@ def fit_by_least_squares(rows: DataFrame, label: str = LABEL, max_iter: int = 10
     import numpy as np
     from pyspark.ml.functions import vector_to_array
 
-    # Every pass reads the features; they are worked out once.
+    # Every pass reads the features; they are worked out and packed once.
     numbers = rows.select(vector_to_array("features").alias("features"), F.col(label).cast("double").alias("label"))
-    numbers = numbers.persist(StorageLevel.MEMORY_AND_DISK)
+    numbers = numbers.mapInArrow(_packed, "columns int, size long, packed binary").persist(StorageLevel.MEMORY_AND_DISK)
 
     def parts(add_up):
         return np.array([r.part for r in numbers.mapInArrow(add_up, "part array<double>").collect()])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
@@ -141,6 +142,17 @@ def test_exact_fit_reads_the_rows_once_a_pass(spark):
     assert all(abs(x) < 1e-4 for x in sums)
 
 
+def test_packed_features_are_whole_and_small():
+    """Passes of the exact fit read the features packed; packing loses nothing, missing numbers included."""
+    rows = [[float(i % 12), 6.875, i / 7, float("nan") if i % 5 else -0.0] for i in range(5000)]
+    labels = [float(i % 3 == 0) for i in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"features": rows, "label": labels})
+    packed = list(model._packed([batch.slice(0, 0), batch.slice(0, 3000), batch.slice(3000)]))
+    assert sum(part.nbytes for part in packed) < batch.nbytes / 2
+    found = np.hstack(list(model._unpacked(packed)))
+    assert found.tobytes() == np.column_stack([rows, labels]).T.tobytes()
+
+
 def test_stored_training_rows_hold_what_models_use(spark, sf0001):
     stored = plans.stored_training_rows(spark, sf0001, "columns-test")
     assert set(stored.columns) == {*model.ID_COLUMNS, LABEL, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES}
