@@ -27,10 +27,13 @@ def read_tape_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(folder).select(name.alias("source_file"), F.col("value").alias("record"))
 
 
-def split_record(record: Column | str = "record") -> Column:
-    """The '|'-separated fields of a tape line, trailing empty fields kept."""
+def split_record(record: Column | str = "record", last: int | None = None) -> Column:
+    """The '|'-separated fields of a tape line, trailing empty fields kept.
+
+    With ``last``, only the fields up to that position are split; one more element holds the rest of the line.
+    """
     r = F.col(record) if isinstance(record, str) else record
-    return F.split(r, r"\|", -1)
+    return F.split(r, r"\|", -1 if last is None else last + 2)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -54,8 +57,10 @@ def typed_fields(lines: DataFrame, record: str = "record", keep: list[str] | Non
     # The split array comes out of a one-element generator. A filter on any
     # typed column can then be pushed down only as far as the generator, so
     # each line is split exactly once, after the lines are spread over tasks.
+    # Most of a line's fields come after the last one used; they stay unsplit.
+    last = max(position for position, _, _ in TAPE_FIELDS)
     return (lines.filter(F.col(record) != "")
-            .select(*keep, F.explode(F.array(split_record(record))).alias(_FIELDS))
+            .select(*keep, F.explode(F.array(split_record(record, last))).alias(_FIELDS))
             .select(*keep, *_typed_columns()))
 
 

@@ -81,6 +81,12 @@ def test_typed_panel_from_made_up_lines(spark):
     assert b["channel"] == "R" and b["original_upb"] is None and b["reporting_month"] == "2025-02"
 
 
+def test_fields_after_the_last_used_one_stay_unsplit(spark):
+    lines = spark.createDataFrame([("|a||c|d||",), ("|a",), ("|a||",)], "record string")
+    found = [r[0] for r in lines.select(tape.split_record("record", last=2)).collect()]
+    assert found == [["", "a", "", "c|d||"], ["", "a"], ["", "a", "", ""]]
+
+
 def test_validation_reasons_in_order(spark):
     ok = _line({1: "000000000001", 2: "012025", 7: "5.", 12: "360", 39: "00"})
     cases = [
